@@ -1,0 +1,20 @@
+"""Curated tables against their SQL statements, at two scales and on odd rows."""
+
+import pytest
+
+from creditlens.plans import filings
+from tests.compare import assert_same_rows
+from tests.conftest import data_root, duck_for
+
+ROOTS = ["sf0.001", "sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("root", ROOTS)
+@pytest.mark.parametrize("query,sql,key", [
+    (filings.curate_filings, filings.CURATE_FILINGS_SQL, ["firm_id", "fiscal_year"]),
+    (filings.latest_analyst_ratings, filings.LATEST_ANALYST_RATINGS_SQL, ["firm_id", "fiscal_year"]),
+    (filings.invalid_filings, filings.INVALID_FILINGS_SQL, ["filing_id", "rule"]),
+])
+def test_matches_sql(spark, root, query, sql, key):
+    path = data_root(root)
+    assert_same_rows(query(spark, path), duck_for(path), sql, key)
