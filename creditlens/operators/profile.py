@@ -181,9 +181,16 @@ def histogram_long(long: DataFrame, keys: list[str], bins=20, bins_from_n=None)
         F.when(const, F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"),
         F.greatest(nb.cast("int"), F.lit(1)).alias("bins"))
     width = (F.col("_hi") - F.col("_lo")) / F.col("bins")
-    idx = F.floor((F.col("value") - F.col("_lo")) / width).cast("int") + 1
-    binned = values.join(bounds, keys).select(
-        *keys, F.least(F.greatest(idx, F.lit(1)), F.col("bins")).alias("bin"))
+    guess = F.least(F.greatest(F.floor((F.col("value") - F.col("_lo")) / width).cast("int") + 1,
+                               F.lit(1)), F.col("bins"))
+    # Settle values that rounding put next to their bin, using the edges as reported.
+    edge_lo = F.col("_lo") + (F.col("_b0") - 1) * width
+    edge_hi = F.col("_lo") + F.col("_b0") * width
+    bin_of = (F.when((F.col("value") < edge_lo) & (F.col("_b0") > 1), F.col("_b0") - 1)
+              .when((F.col("value") >= edge_hi) & (F.col("_b0") < F.col("bins")), F.col("_b0") + 1)
+              .otherwise(F.col("_b0")))
+    binned = (values.join(bounds, keys).withColumn("_b0", guess)
+              .select(*keys, bin_of.alias("bin")))
     counts = binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("count"))
     domain = bounds.select(*keys, "bins", "_lo", "_hi",
                            F.explode(F.sequence(F.lit(1), F.col("bins"))).alias("bin"))
