@@ -4,6 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Runtime SQL settings applied to any session the library reads tables with.
+# Constraint propagation is off: the curated plans carry twenty not-NULL
+# predicates under wide projections, and inferring constraints over them took
+# the optimizer over a minute per query while adding no useful filter.
+RUNTIME_CONF = {
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
+
 # Settings the library relies on: UTC timestamps and adaptive execution
 # (runtime broadcast of small sides, skew splitting, partition coalescing).
 DEFAULT_CONF = {
@@ -14,9 +23,17 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    **RUNTIME_CONF,
 }
 
 
+def apply_runtime_conf(spark: SparkSession) -> None:
+    """Set the library's runtime SQL settings on an existing session."""
+    for key, value in RUNTIME_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
+
 def build_session(master: str | None = None, app_name: str = "creditlens",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's defaults plus `conf`."""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditlens.session import apply_runtime_conf
+
 TABLE_NAMES = ("ratio_filings", "firms", "filing_lines", "analyst_ratings",
                "sectors", "ratio_catalog")
 
@@ -17,6 +19,7 @@ class Tables:
     """Lazy handles on the tables under one folder: `Tables(spark, root).firms`."""
 
     def __init__(self, spark: SparkSession, root: str):
+        apply_runtime_conf(spark)
         self.spark = spark
         self.root = root
 
