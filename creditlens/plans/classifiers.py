@@ -107,11 +107,12 @@ def compare_rating_models(spark: SparkSession, root: str) -> DataFrame:
     return E.model_comparison(preds, "rating", {"rule": "rule", "score_grade": "score_grade", "lda": "lda"})
 
 
-def holdout_class_errors(train: DataFrame, test: DataFrame, label: str = "rating") -> DataFrame:
+def holdout_class_errors(train: DataFrame, test: DataFrame, label: str = "rating",
+                         logit_tol: float = 1e-10, logit_iter: int = 1000) -> DataFrame:
     """Per-class error of LDA and logit fitted on `train`, on train and on `test` rows."""
     lda = fit_lda(train, K_COLUMNS, label)
     scaler = T.fit_scaler(train, K_COLUMNS, ddof=0)
-    logit = fit_logit(scaler.transform(train), K_COLUMNS, label)
+    logit = fit_logit(scaler.transform(train), K_COLUMNS, label, max_iter=logit_iter, tol=logit_tol)
     out = None
     for split, rows in [("train", train), ("holdout", test)]:
         scored = scaler.transform(rows.select(label, *K_COLUMNS, lda.predict().alias("_lda")))

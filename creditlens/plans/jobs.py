@@ -17,6 +17,7 @@ from creditlens.plans.common import current
 from creditlens.plans.factor_models import factor_model_report, factor_score_job
 from creditlens.plans.ratings import Z_COLUMNS, fit_ratings, standardized_complete
 from creditlens.schema import FIRM_YEAR, K_COLUMNS, k_number
+from creditlens.session import cut_lineage
 from creditlens.sources.export import csv_sink, stage_table
 
 
@@ -77,12 +78,14 @@ def rating_classifier_job(spark: SparkSession, root: str, holdout: float = 0.1,
     """Cluster into four ordered ratings, hold out 10% per rating, train LDA and logit,
     and report per-rating errors on the training rows and on the holdout."""
     rows, _ = standardized_complete(spark, root)
-    rated, _ = fit_ratings(rows)
-    data = rated.select(*FIRM_YEAR, *K_COLUMNS, "rating")
-    split = stratified_split(data, "rating", FIRM_YEAR, holdout, seed)
+    rated, _ = fit_ratings(cut_lineage(rows))
+    data = cut_lineage(rated.select(*FIRM_YEAR, *K_COLUMNS, "rating"))
+    split = cut_lineage(stratified_split(data, "rating", FIRM_YEAR, holdout, seed))
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "holdout").drop("split")
-    return holdout_class_errors(train, test)
+    # Cluster labels are well separated, so the penalized logit converges slowly; an
+    # error report needs predictions, not coefficients to ten digits.
+    return holdout_class_errors(train, test, logit_tol=1e-6, logit_iter=200)
 
 
 def run_rating_classifier(spark: SparkSession, root: str, out_dir: str) -> dict:

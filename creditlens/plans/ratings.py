@@ -13,6 +13,7 @@ from creditlens.operators.cluster import kmeans_search, nearest
 from creditlens.operators.prepare import require_rows
 from creditlens.plans.common import complete_current
 from creditlens.schema import FIRM_YEAR, K_COLUMNS
+from creditlens.session import cut_lineage
 
 Z_COLUMNS = [f"z_{c}" for c in K_COLUMNS]
 
@@ -61,14 +62,14 @@ def fit_ratings(rows: DataFrame, k: int = 4, n_init: int = 10, seed: int = 42) -
 def kmeans_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Four k-means rating classes of complete firm-years with the distance to their centre."""
     rows, _ = standardized_complete(spark, root)
-    rated, _ = fit_ratings(rows)
+    rated, _ = fit_ratings(cut_lineage(rows))
     return rated.select(*FIRM_YEAR, "rating", "distance")
 
 
 def kmeans_centres(spark: SparkSession, root: str) -> DataFrame:
     """Centre of each rating class in z units and in original ratio units."""
     rows, _ = standardized_complete(spark, root)
-    rated, _ = fit_ratings(rows)
+    rated, _ = fit_ratings(cut_lineage(rows))
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in K_COLUMNS:
         aggs += [F.avg(f"z_{c}").alias(f"cz_{c}"), F.avg(c).alias(f"c_{c}")]
@@ -82,6 +83,7 @@ def kmeans_centres(spark: SparkSession, root: str) -> DataFrame:
 def kmeans_elbow(spark: SparkSession, root: str, n_init: int = 10, seed: int = 42) -> DataFrame:
     """Best-of-ten k-means++ inertia for k = 1..10 on the z-scored rows."""
     rows, _ = standardized_complete(spark, root)
+    rows = cut_lineage(rows)
     n = require_rows(rows, 10)
     best = kmeans_search(rows, FIRM_YEAR, Z_COLUMNS, list(range(2, 11)), n_init, seed)
     out = [(1, float(n * len(K_COLUMNS)))] + [(k, best[k].inertia) for k in range(2, 11)]

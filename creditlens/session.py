@@ -58,3 +58,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return path.rstrip("/")
+
+
+def cut_lineage(df):
+    """Materialize `df` with a reliable checkpoint under spark.checkpoint.dir.
+
+    Later jobs read the checkpoint files instead of recomputing the plan, and a
+    lost executor costs a re-read rather than a recomputation from the sources.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
+    return df.checkpoint(eager=True)
