@@ -112,7 +112,11 @@ def minres(r: np.ndarray, m: int, lo: float = 0.005, hi: float = 1.0, tol: float
             h2 = new
             break
         h2 = new
-    return loads
+    # A row whose communality passes the bound (a Heywood case) is shrunk onto it.
+    h = (loads ** 2).sum(axis=1)
+    top = 1.0 - lo
+    scale = np.where(h > top, np.sqrt(top / np.where(h > 0, h, 1.0)), 1.0)
+    return loads * scale[:, None]
 
 
 def partial_correlations(r: np.ndarray) -> np.ndarray:
