@@ -46,13 +46,14 @@ def exact_quantiles(values: DataFrame, value: str, probs: list[float],
     least one non-NULL value.
     """
     out_keys = list(keys or [])
-    # Without grouping keys every row belongs to one group; a constant key lets the
-    # per-probability table (exactly len(probs) rows) be broadcast into an equi-join.
-    keys = out_keys or ["_g"]
+    # Group keys travel as one struct so that a NULL group (e.g. an unknown sector) still
+    # matches itself in the equi-joins below.  Without keys every row is one group, and the
+    # per-probability tables (exactly len(probs) rows) are broadcast.
+    gk = F.struct(*[F.col(k) for k in out_keys]) if out_keys else F.lit(0)
+    keys = ["_gk"]
     small = (lambda d: F.broadcast(d)) if not out_keys else (lambda d: d)
     probs = [float(q) for q in probs]
-    src = values if out_keys else values.withColumn("_g", F.lit(0))
-    v = src.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    v = values.select(gk.alias("_gk"), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     margin = 4.0 / accuracy
     bracket = []
     for q in probs:
@@ -117,7 +118,7 @@ def exact_quantiles(values: DataFrame, value: str, probs: list[float],
     v0 = resolve(F.col("_r0"), F.col("_m0"))
     v1 = resolve(F.col("_r1"), F.col("_m1"))
     out = v0 + (v1 - v0) * F.col("_frac")
-    return res.select(*out_keys, "prob", F.col("_n").alias("n"),
+    return res.select(*[F.col("_gk")[k].alias(k) for k in out_keys], "prob", F.col("_n").alias("n"),
                       F.when(F.col("_frac") > 0, out).otherwise(v0).alias("value"))
 
 

@@ -348,7 +348,9 @@ def sector_ratio_medians(spark: SparkSession, root: str) -> DataFrame:
     med = long_quantiles(rows, MEDIAN_COLUMNS, [0.5], ["_sid"])
     wide = med.groupBy("_sid").agg(*[F.max(F.when(F.col("column") == c, F.col("value"))).alias(f"{c}_median")
                                      for c in MEDIAN_COLUMNS])
-    return (counts.join(wide, "_sid", "left")
+    # The unknown sector is a NULL key: join null-safely.
+    wide = wide.withColumnRenamed("_sid", "_wsid")
+    return (counts.join(wide, counts._sid.eqNullSafe(wide._wsid), "left")
             .select(F.col("_sid").cast("int").alias("sector_id"), "sector_code",
                     F.col("filings").cast("bigint"), *[f"{c}_median" for c in MEDIAN_COLUMNS]))
 
