@@ -107,22 +107,36 @@ def quantile_trim_counts(df: DataFrame, columns: list[str], upper: float = 0.99)
         "column", "threshold", F.col("kept").cast("bigint"), F.col("removed").cast("bigint"))
 
 
+def _fitted(frame: DataFrame, name: str) -> dict[str, float | None]:
+    """Per-column values of a `column, value` frame (one row per column)."""
+    return {r["column"]: r["value"] for r in frame.select("column", "value").collect()}
+
+
+def _per_column(values: dict[str, float | None]):
+    """A literal map column -> fitted value, looked up by the `column` of each row."""
+    pairs = [x for c, v in values.items() if v is not None for x in (F.lit(c), F.lit(float(v)))]
+    return F.create_map(*pairs)[F.col("column")] if pairs else F.lit(None).cast("double")
+
+
 def hampel_bounds(df: DataFrame, columns: list[str], factor: float = 6.4) -> DataFrame:
-    """Median +- factor * MAD per column (MAD unscaled), with kept and removed counts."""
+    """Median +- factor * MAD per column (MAD unscaled), with kept and removed counts.
+
+    The medians and then the MADs are fitted (one value per column) and enter
+    the next pass as constants, so each pass is one scan of `df`.
+    """
     long = melt(df, columns).where(F.col("value").isNotNull())
-    med = exact_median(long, "value", ["column"]).select("column", F.col("value").alias("median"))
-    dev = long.join(med, "column").select("column", F.abs(F.col("value") - F.col("median")).alias("dev"))
-    mad = exact_median(dev, "dev", ["column"]).select("column", F.col("value").alias("mad"))
-    bounds = med.join(mad, "column").select(
-        "column", "median", "mad", (F.col("median") - factor * F.col("mad")).alias("lower"),
-        (F.col("median") + factor * F.col("mad")).alias("upper"))
+    med = _fitted(exact_median(long, "value", ["column"]), "median")
+    m = _per_column(med)
+    dev = long.select("column", F.abs(F.col("value") - m).alias("dev"))
+    mad = _fitted(exact_median(dev, "dev", ["column"]), "mad")
+    d = _per_column(mad)
+    lower, upper = m - F.lit(factor) * d, m + F.lit(factor) * d
     x = F.col("value")
-    inside = x.between(F.col("lower"), F.col("upper"))
-    counts = long.join(bounds.select("column", "lower", "upper"), "column").groupBy("column").agg(
-        F.count_if(inside).alias("kept"), F.count_if(~inside).alias("removed"))
-    return bounds.join(counts, "column").select(
-        "column", "median", "mad", "lower", "upper", F.col("kept").cast("bigint"),
-        F.col("removed").cast("bigint"),
+    inside = x.between(lower, upper)
+    counts = long.groupBy("column").agg(F.count_if(inside).alias("kept"), F.count_if(~inside).alias("removed"))
+    return counts.select(
+        "column", m.alias("median"), d.alias("mad"), lower.alias("lower"), upper.alias("upper"),
+        F.col("kept").cast("bigint"), F.col("removed").cast("bigint"),
         (F.col("removed") / (F.col("kept") + F.col("removed"))).alias("removed_share"))
 
 

@@ -12,8 +12,18 @@ task.  Here each requested rank is found in three distributed passes:
    8 * n / accuracy rows, however heavily values repeat -- are ranked with a
    window to read off the exact order statistic.
 
-If a bracket ever misses its rank the group falls back to its full range,
-which is slow but still exact.
+A sliver still grows with n, and each one is ranked in a single task.  While
+any sliver holds more than `max_bracket_rows` rows, the brackets are narrowed:
+one more pass sketches only the rows inside each wide bracket on a fixed grid
+of percentages, takes the grid values around the target ranks as new bounds,
+and recounts.  A narrowed bracket is accepted only if it still holds its
+ranks, so every step keeps the result exact; each step shrinks a sliver about
+400-fold.  If a bracket ever misses its rank the group falls back to its full
+range, which is slow but still exact.
+
+The per-(group, probability) bracket table is checkpointed under
+spark.checkpoint.dir, so the final ranking pass does not recompute the
+sketch and counting passes, and plans that chain quantiles stay small.
 """
 
 from __future__ import annotations
@@ -23,6 +33,15 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditlens.session import cut_lineage
+
+# Rows a single window partition may rank; wider brackets are narrowed first.
+MAX_BRACKET_ROWS = 2_000_000
+# Percentages (0, 1/GRID, ..., 1) sketched inside a bracket when narrowing it.
+NARROW_GRID = 1000
+# Narrowing steps at most; each shrinks a bracket about 400-fold.
+NARROW_STEPS = 6
+
 
 def _rank_targets(n, q: float, method: str):
     """0-based order statistics needed for probability q and the weight of the upper one."""
@@ -37,7 +56,7 @@ def _rank_targets(n, q: float, method: str):
 
 def exact_quantiles(values: DataFrame, value: str, probs: list[float],
                     keys: list[str] | None = None, method: str = "linear",
-                    accuracy: int = 10000) -> DataFrame:
+                    accuracy: int = 10000, max_bracket_rows: int = MAX_BRACKET_ROWS) -> DataFrame:
     """Exact quantiles of `value` per group of `keys`.
 
     method 'linear' interpolates between order statistics at 0-based position
@@ -95,6 +114,7 @@ def exact_quantiles(values: DataFrame, value: str, probs: list[float],
         F.when(inside, F.col("_eq_lo")).otherwise(F.col("_eq_min")).alias("_eq_lo"),
         F.when(inside, F.col("_mid")).otherwise(
             F.col("_n") - F.col("_eq_min") - F.col("_eq_max")).alias("_mid"))
+    bounds = _narrow(v, cut_lineage(bounds), keys, small, accuracy, max_bracket_rows)
 
     # Pass 3: rank the rows strictly inside each bracket.
     need = bounds.select(*keys, "prob", "_lo", "_hi",
@@ -122,6 +142,64 @@ def exact_quantiles(values: DataFrame, value: str, probs: list[float],
                       F.when(F.col("_frac") > 0, out).otherwise(v0).alias("value"))
 
 
+def _clamp(i):
+    """A grid index kept inside the sketched array."""
+    return F.least(F.greatest(i, F.lit(0)), F.lit(NARROW_GRID))
+
+
+def _narrow(v: DataFrame, bounds: DataFrame, keys: list[str], small, accuracy: int,
+            max_rows: int) -> DataFrame:
+    """Shrink brackets holding more than `max_rows` rows until none does.
+
+    `bounds` columns: keys, prob, _n, _r0, _r1, _frac, _lo, _hi, _below (rows
+    < _lo), _eq_lo (rows == _lo) and _mid (rows strictly inside).  Each step
+    reads only the rows inside the wide brackets.
+    """
+    grid = [i / NARROW_GRID for i in range(NARROW_GRID + 1)]
+    margin = 1.0 / NARROW_GRID + 2.0 / accuracy
+    for _ in range(NARROW_STEPS):
+        widest = bounds.agg(F.max("_mid")).first()[0]
+        if widest is None or widest <= max_rows:
+            break
+        wide = bounds.where(F.col("_mid") > max_rows)
+        sliver = v.join(small(wide.select(*keys, "prob", "_lo", "_hi")), keys).where(
+            (F.col("_v") > F.col("_lo")) & (F.col("_v") < F.col("_hi")))
+        sketch = sliver.groupBy(*keys, "prob").agg(F.percentile_approx("_v", grid, accuracy).alias("_g"))
+        # 0-based positions of the two target ranks among the rows inside the bracket.
+        base = F.col("_below") + F.col("_eq_lo")
+        s0, s1, m = F.col("_r0") - base, F.col("_r1") - base, F.col("_mid")
+        i_lo = F.floor((s0 / m - margin) * NARROW_GRID).cast("int")
+        i_hi = F.ceil(((s1 + 1) / m + margin) * NARROW_GRID).cast("int")
+        keep_lo = (s0 < 0) | (i_lo < 0)
+        keep_hi = (s1 >= m) | (i_hi > NARROW_GRID)
+        picked = wide.join(sketch, [*keys, "prob"]).select(
+            *keys, "prob",
+            F.when(keep_lo, F.col("_lo")).otherwise(F.col("_g")[_clamp(i_lo)]).alias("_a"),
+            F.when(keep_hi, F.col("_hi")).otherwise(F.col("_g")[_clamp(i_hi)]).alias("_b"))
+        x, a, b = F.col("_v"), F.col("_a"), F.col("_b")
+        counted = sliver.join(picked, [*keys, "prob"]).groupBy(*keys, "prob").agg(
+            F.first("_a").alias("_a"), F.first("_b").alias("_b"),
+            F.count_if(x < a).alias("_lt_a"), F.count_if(x <= a).alias("_le_a"),
+            F.count_if(x < b).alias("_lt_b"), F.count_if(x <= b).alias("_le_b"))
+        old = bounds.join(counted, [*keys, "prob"], "left")
+        lq = F.col("_below") + F.col("_eq_lo")
+        a_moved = F.col("_a") > F.col("_lo")
+        b_moved = F.col("_b") < F.col("_hi")
+        below2 = F.when(a_moved, lq + F.col("_lt_a")).otherwise(F.col("_below"))
+        le_a2 = F.when(a_moved, lq + F.col("_le_a")).otherwise(lq)
+        lt_b2 = F.when(b_moved, lq + F.col("_lt_b")).otherwise(lq + F.col("_mid"))
+        holds = (F.col("_a").isNotNull() & (below2 <= F.col("_r0"))
+                 & (~b_moved | (F.col("_r1") < lq + F.col("_le_b"))))
+        bounds = cut_lineage(old.select(
+            *keys, "prob", "_n", "_r0", "_r1", "_frac",
+            F.when(holds, F.col("_a")).otherwise(F.col("_lo")).alias("_lo"),
+            F.when(holds, F.col("_b")).otherwise(F.col("_hi")).alias("_hi"),
+            F.when(holds, below2).otherwise(F.col("_below")).alias("_below"),
+            F.when(holds, le_a2 - below2).otherwise(F.col("_eq_lo")).alias("_eq_lo"),
+            F.when(holds, lt_b2 - le_a2).otherwise(F.col("_mid")).alias("_mid")))
+    return bounds
+
+
 def exact_median(values: DataFrame, value: str, keys: list[str] | None = None) -> DataFrame:
     """Median (midpoint of the two middle values for an even count) per group."""
     return exact_quantiles(values, value, [0.5], keys).drop("prob")

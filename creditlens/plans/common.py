@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.operators.curation import complete_rows, current_filings, with_latest_rating
 from creditlens.schema import K_COLUMNS, MEASURE_COLUMNS
+from creditlens.session import cut_lineage
 from creditlens.sources.tables import Tables
 
 
@@ -14,6 +15,20 @@ def current(spark: SparkSession, root: str) -> DataFrame:
     return current_filings(Tables(spark, root).ratio_filings)
 
 
+def staged_current(spark: SparkSession, root: str, columns: list[str],
+                   complete: bool = False) -> DataFrame:
+    """Current filings narrowed to `columns`, written once under spark.checkpoint.dir.
+
+    For analyses that pass over the curated rows several times (each exact
+    quantile makes three passes, a Hampel screen two rounds of them, a score
+    grade fits a scaler and then quantile edges): every pass then reads the
+    written columns instead of repeating the deduplicating shuffle of the
+    deliveries, and a lost executor costs a re-read, not a re-curation.
+    """
+    rows = complete_current(spark, root) if complete else current(spark, root)
+    return cut_lineage(rows.select(*columns))
+
+
 def complete_current(spark: SparkSession, root: str) -> DataFrame:
     """Current filings with all of k1..k20 present: the rows the models use."""
     return complete_rows(current(spark, root), K_COLUMNS)

@@ -10,7 +10,7 @@ from creditlens.operators import prepare, profile
 from creditlens.operators.curation import complete_rows, latest_ratings
 from creditlens.operators.quantiles import long_quantiles
 from creditlens.plans.common import (COMPLETE_CTE, CURRENT_FILINGS_CTE, LATEST_RATINGS_CTE,
-                                     current, labelled, sql_is_nan)
+                                     current, labelled, sql_is_nan, staged_current)
 from creditlens.schema import K_COLUMNS, MEASURE_COLUMNS, RATINGS
 from creditlens.sources.tables import Tables
 
@@ -99,7 +99,9 @@ FROM (SELECT (SELECT count(*) FROM current) AS b, (SELECT count(*) FROM complete
 
 def median_imputation(spark: SparkSession, root: str) -> DataFrame:
     """The median that fills each missing ratio cell."""
-    return prepare.median_fill_cells(current(spark, root), K_COLUMNS, ["firm_id", "fiscal_year"])
+    return prepare.median_fill_cells(
+        staged_current(spark, root, ["firm_id", "fiscal_year", *K_COLUMNS]), K_COLUMNS,
+        ["firm_id", "fiscal_year"])
 
 
 MEDIAN_IMPUTATION_SQL = f"""WITH {CURRENT_FILINGS_CTE}, {_long_cte(K_COLUMNS)},
@@ -111,7 +113,7 @@ SELECT firm_id, fiscal_year, "column", m AS value FROM miss JOIN med USING ("col
 
 def quantile_trim(spark: SparkSession, root: str) -> DataFrame:
     """99th-percentile cut of every measure with the counts it keeps and removes."""
-    return prepare.quantile_trim_counts(current(spark, root), MEASURE_COLUMNS, 0.99)
+    return prepare.quantile_trim_counts(staged_current(spark, root, MEASURE_COLUMNS), MEASURE_COLUMNS, 0.99)
 
 
 QUANTILE_TRIM_SQL = f"""WITH {CURRENT_FILINGS_CTE}, {_long_cte(MEASURE_COLUMNS)},
@@ -123,7 +125,7 @@ FROM long JOIN t USING ("column") GROUP BY "column", threshold"""
 
 def hampel_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Median +- 6.4 MAD screen of every measure."""
-    return prepare.hampel_bounds(current(spark, root), MEASURE_COLUMNS, 6.4)
+    return prepare.hampel_bounds(staged_current(spark, root, MEASURE_COLUMNS), MEASURE_COLUMNS, 6.4)
 
 
 HAMPEL_BOUNDS_SQL = f"""WITH {CURRENT_FILINGS_CTE}, {_long_cte(MEASURE_COLUMNS)},
@@ -140,7 +142,7 @@ FROM long JOIN b USING ("column") GROUP BY ALL"""
 
 def ratio_profile(spark: SparkSession, root: str) -> DataFrame:
     """Counts, spread and interpolated quantiles of every measure."""
-    return profile.profile(current(spark, root), MEASURE_COLUMNS).drop("position")
+    return profile.profile(staged_current(spark, root, MEASURE_COLUMNS), MEASURE_COLUMNS).drop("position")
 
 
 RATIO_PROFILE_SQL = f"""WITH {CURRENT_FILINGS_CTE}, {_long_cte(MEASURE_COLUMNS)}, {_cols_values(MEASURE_COLUMNS)}
@@ -157,7 +159,7 @@ LOWER_PROBS = [0.01, 0.05, 0.95, 0.99]
 
 def lower_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Tail quantiles as observed values (lower order statistic)."""
-    return profile.lower_quantiles(current(spark, root), MEASURE_COLUMNS, LOWER_PROBS)
+    return profile.lower_quantiles(staged_current(spark, root, MEASURE_COLUMNS), MEASURE_COLUMNS, LOWER_PROBS)
 
 
 LOWER_QUANTILES_SQL = f"""WITH {CURRENT_FILINGS_CTE}, {_long_cte(MEASURE_COLUMNS)}, {_cols_values(MEASURE_COLUMNS)},
@@ -185,7 +187,7 @@ SELECT *, CASE WHEN skewness IS NULL THEN NULL WHEN abs(skewness) < 0.2 THEN 'sy
 
 def box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of every measure."""
-    return profile.box_stats(current(spark, root), MEASURE_COLUMNS)
+    return profile.box_stats(staged_current(spark, root, MEASURE_COLUMNS), MEASURE_COLUMNS)
 
 
 BOX_STATS_SQL = f"""WITH {CURRENT_FILINGS_CTE}, {_long_cte(MEASURE_COLUMNS)},

@@ -9,15 +9,16 @@ from creditlens.operators import transforms as T
 from creditlens.operators.prepare import hampel_bounds
 from creditlens.operators.quantiles import melt
 from creditlens.plans.common import (COMPLETE_CTE, CURRENT_FILINGS_CTE, LATEST_RATINGS_CTE,
-                                     complete_current, current)
+                                     current, staged_current)
 from creditlens.schema import FIRM_YEAR, K_COLUMNS
 from creditlens.sources.tables import Tables
 
 
 def scored_rows(spark: SparkSession, root: str) -> DataFrame:
     """Complete current filings with the equal-weight score (mean of population z-scores)."""
-    rows, _ = T.equal_weight_score(complete_current(spark, root), K_COLUMNS)
-    return rows
+    rows = staged_current(spark, root, [*FIRM_YEAR, *K_COLUMNS], complete=True)
+    scored, _ = T.equal_weight_score(rows, K_COLUMNS)
+    return scored
 
 
 def graded_rows(spark: SparkSession, root: str, grades: int = 4) -> DataFrame:

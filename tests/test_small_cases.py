@@ -63,6 +63,29 @@ def test_quantiles_with_nulls_ties_and_one_row(spark):
     assert got[("b", 0.5)] == 1.0 and got[("b", 0.9)] == pytest.approx(np.quantile([1, 1, 1, 2], 0.9))
 
 
+@pytest.mark.parametrize("method", ["linear", "lower"])
+def test_quantiles_when_brackets_are_narrowed(spark, method):
+    """Brackets wider than a few rows are narrowed; results still equal numpy's."""
+    rng = np.random.default_rng(7)
+    big = np.round(rng.lognormal(0.0, 2.0, 6000), 2)          # many repeated values
+    big[:1500] = 3.0                                            # one value holds a quarter
+    rows = [("hot", float(v)) for v in big] + [("hot", None)] * 40
+    rows += [("flat", 2.5)] * 300 + [("one", -1.0)]
+    rows += [("wide", float(v)) for v in rng.normal(0, 1e6, 2000)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(5)
+    probs = [0.0, 0.01, 0.25, 0.5, 0.9, 0.999, 1.0]
+    got = {(r["g"], r["prob"]): (r["n"], r["value"])
+           for r in exact_quantiles(df, "x", probs, ["g"], method=method, accuracy=100,
+                                    max_bracket_rows=5).collect()}
+    np_method = "linear" if method == "linear" else "lower"
+    for g in ("hot", "flat", "one", "wide"):
+        vals = np.array([v for k, v in rows if k == g and v is not None])
+        for q in probs:
+            n, value = got[(g, q)]
+            assert n == len(vals)
+            assert value == pytest.approx(float(np.quantile(vals, q, method=np_method)), rel=1e-12)
+
+
 def test_correlation_test_and_trend_line(spark):
     df = spark.createDataFrame([(1.0, 1.0), (2.0, 3.0), (3.0, 2.0), (4.0, 4.0)], "x double, y double")
     t = correlation_tests(df, ["x", "y"]).first()
