@@ -2,10 +2,13 @@
 
 All candidate runs -- every requested k times every restart -- advance together:
 one Spark pass per k-means++ seeding step and one per Lloyd step, whatever the
-number of candidates.  Each pass is a `mapInPandas` over the cached feature rows
-that emits per-partition partial sums (a few rows per candidate and cluster),
-merged by a grouped sum; only centres (candidates x k x p numbers) return to the
-driver.  Seeding draws each new centre with probability proportional to D^2 by
+number of candidates.  Each pass is a single stage: a `mapInPandas` over the
+cached feature rows, read through `coalesce(defaultParallelism)` so that one
+Python worker per core streams several cached partitions and emits one set of
+partial sums (a row per candidate and cluster).  The driver adds those up, so it
+receives at most cores x candidates x k rows of p + 2 numbers per step -- a bound
+set by the cluster and the model, never by the row count -- and no shuffle
+stage is paid per step.  Seeding draws each new centre with probability proportional to D^2 by
 an exponential race keyed on a hash of (seed, candidate, step, row key), so the
 result does not depend on partitioning.
 """
@@ -54,6 +57,12 @@ def _sq_dist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
     return np.maximum((x * x).sum(1)[:, None] - 2.0 * x @ c.T + (c * c).sum(1)[None, :], 0.0)
 
 
+def _per_core(rows: DataFrame) -> DataFrame:
+    """The cached rows read as one partition group per core (a narrow coalesce)."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(cores) if rows.rdd.getNumPartitions() > cores else rows
+
+
 def _seed(rows: DataFrame, keys: list[str], cols: list[str], runs: list[Run], seed: int) -> None:
     p = len(cols)
     kmax = max(r.k for r in runs)
@@ -84,11 +93,13 @@ def _seed(rows: DataFrame, keys: list[str], cols: list[str], runs: list[Run], se
                     yield pd.DataFrame({"run": [i], "race": [race], **{f"x{j}": [x[j]] for j in range(p)}})
 
         schema = "run int, race double, " + ", ".join(f"x{j} double" for j in range(p))
-        chosen = (rows.mapInPandas(pick, schema).groupBy("run")
-                  .agg(F.min_by(F.struct(*[f"x{j}" for j in range(p)]), "race").alias("c")).collect())
-        for r in chosen:
-            run = runs[r["run"]]
-            run.centres = np.vstack([run.centres, np.array(list(r["c"]), dtype=float)[None, :]])
+        winners: dict[int, tuple[float, list[float]]] = {}
+        for r in rows.mapInPandas(pick, schema).collect():
+            if r["run"] not in winners or r["race"] < winners[r["run"]][0]:
+                winners[r["run"]] = (r["race"], [r[f"x{j}"] for j in range(p)])
+        for i, (_, x) in winners.items():
+            run = runs[i]
+            run.centres = np.vstack([run.centres, np.array(x, dtype=float)[None, :]])
 
 
 def _lloyd(rows: DataFrame, cols: list[str], runs: list[Run], max_iter: int, tol: float) -> None:
@@ -109,8 +120,9 @@ def _lloyd(rows: DataFrame, cols: list[str], runs: list[Run], max_iter: int, tol
                     d = _sq_dist(x, c)
                     lab = np.argmin(d, axis=1)
                     a = acc[i]
-                    a[0] += np.bincount(lab, minlength=c.shape[0])
-                    np.add.at(a[1], lab, x)
+                    onehot = (lab[:, None] == np.arange(c.shape[0])[None, :]).astype(float)
+                    a[0] += onehot.sum(axis=0)
+                    a[1] += onehot.T @ x
                     a[2] += float(d[np.arange(len(x)), lab].sum())
             for i, (cnt, sums, sse) in acc.items():
                 yield pd.DataFrame({"run": i, "cluster": np.arange(len(cnt), dtype="int32"), "n": cnt,
@@ -118,19 +130,18 @@ def _lloyd(rows: DataFrame, cols: list[str], runs: list[Run], max_iter: int, tol
                                     **{f"s{j}": sums[:, j] for j in range(p)}})
 
         schema = "run int, cluster int, n double, sse double, " + ", ".join(f"s{j} double" for j in range(p))
-        merged = (rows.mapInPandas(step, schema).groupBy("run", "cluster")
-                  .agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"),
-                       *[F.sum(f"s{j}").alias(f"s{j}") for j in range(p)]).collect())
-        by_run: dict[int, list] = {}
-        for r in merged:
-            by_run.setdefault(r["run"], []).append(r)
-        for i, parts in by_run.items():
+        totals = {i: [np.zeros(c.shape[0]), np.zeros(c.shape), 0.0] for i, c in centres.items()}
+        for r in rows.mapInPandas(step, schema).collect():
+            t = totals[r["run"]]
+            t[0][r["cluster"]] += r["n"]
+            t[1][r["cluster"]] += np.array([r[f"s{j}"] for j in range(p)])
+            t[2] += r["sse"]
+        for i, (cnt, sums, sse) in totals.items():
             run = runs[i]
             new = run.centres.copy()
-            for r in parts:
-                if r["n"] > 0:
-                    new[r["cluster"]] = np.array([r[f"s{j}"] for j in range(p)]) / r["n"]
-            run.inertia = float(sum(r["sse"] for r in parts))
+            filled = cnt > 0
+            new[filled] = sums[filled] / cnt[filled][:, None]
+            run.inertia = float(sse)
             run.iterations += 1
             shift = float(((new - run.centres) ** 2).sum())
             run.centres = new
@@ -143,10 +154,11 @@ def kmeans_search(rows: DataFrame, keys: list[str], cols: list[str], ks: list[in
     """Best of `n_init` k-means++ runs for every k in `ks`, by final inertia."""
     data = rows.select(*keys, *cols).persist(StorageLevel.MEMORY_AND_DISK)
     runs = [Run(k, r, np.zeros((0, len(cols)))) for k in ks for r in range(n_init)]
-    _seed(data, keys, cols, runs, seed)
+    per_core = _per_core(data)
+    _seed(per_core, keys, cols, runs, seed)
     # A run stops when an update no longer moves its centres beyond rounding, i.e. the
     # assignment is stable: a Lloyd fixed point.  Its last inertia is then exact.
-    _lloyd(data, cols, runs, max_iter, tol)
+    _lloyd(per_core, cols, runs, max_iter, tol)
     best: dict[int, Run] = {}
     for r in runs:
         if r.k not in best or r.inertia < best[r.k].inertia:
