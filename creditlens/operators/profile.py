@@ -97,18 +97,29 @@ def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     return row.select(F.inline(F.array(*cells)))
 
 
+def _per_column_agg(df: DataFrame, columns: list[str], aggs: list[Column]) -> DataFrame:
+    """`aggs` of `value` per column of the melted rows, with the column's 1-based position.
+
+    One small aggregate grouped by column name (partial on the map side, one
+    group per column) instead of one wide aggregate with an expression per
+    column and statistic: the wide form's generated code grows past what the
+    JIT compiles, and runs several times slower.
+    """
+    positions = F.create_map(*[x for i, c in enumerate(columns) for x in (F.lit(c), F.lit(i + 1))])
+    per = melt(df, columns).groupBy("column").agg(*aggs)
+    # Columns with no rows at all still get their row (with NULL statistics).
+    grid = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    return F.broadcast(grid).join(per, "column", "left").withColumn("position", positions[F.col("column")])
+
+
 def moments(df: DataFrame, columns: list[str]) -> DataFrame:
     """Count, min, max, range, mean, sample variance and std per column (NULLs skipped)."""
-    aggs = []
-    for c in columns:
-        x = F.col(c)
-        aggs += [F.count(x).alias(f"count__{c}"), F.min(x).alias(f"min__{c}"),
-                 F.max(x).alias(f"max__{c}"), F.avg(x).alias(f"mean__{c}"),
-                 F.var_samp(x).alias(f"variance__{c}"), F.stddev_samp(x).alias(f"std__{c}")]
-    fields = {"count": "bigint", "min": "double", "max": "double", "mean": "double",
-              "variance": "double", "std": "double"}
-    out = _unpivot_one_row(df.agg(*aggs), columns, fields)
-    return out.withColumn("range", F.col("max") - F.col("min"))
+    x = F.col("value")
+    out = _per_column_agg(df, columns, [
+        F.count(x).alias("count"), F.min(x).alias("min"), F.max(x).alias("max"), F.avg(x).alias("mean"),
+        F.var_samp(x).alias("variance"), F.stddev_samp(x).alias("std")])
+    return out.select("column", "position", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
+                      "min", "max", "mean", "variance", "std", (F.col("max") - F.col("min")).alias("range"))
 
 
 PROFILE_PROBS = {"q01": 0.01, "q05": 0.05, "q25": 0.25, "median": 0.5,
@@ -144,13 +155,10 @@ def lower_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> Da
 
 def shape_stats(df: DataFrame, columns: list[str], symmetric_below: float = 0.2) -> DataFrame:
     """Bias-corrected skewness and excess kurtosis per column, with a symmetry verdict."""
-    aggs = []
-    for c in columns:
-        x = F.col(c)
-        aggs += [F.count(x).alias(f"n__{c}"), F.skewness(x).alias(f"g1__{c}"),
-                 F.kurtosis(x).alias(f"g2__{c}"), F.var_pop(x).alias(f"m2__{c}")]
-    fields = {"n": "bigint", "g1": "double", "g2": "double", "m2": "double"}
-    raw = _unpivot_one_row(df.agg(*aggs), columns, fields)
+    x = F.col("value")
+    raw = _per_column_agg(df, columns, [
+        F.count(x).alias("n"), F.skewness(x).alias("g1"), F.kurtosis(x).alias("g2"),
+        F.var_pop(x).alias("m2")]).withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
     n = F.col("n").cast("double")
     const = F.col("m2") == 0
     skew = (F.when(F.col("n") < 3, F.lit(None).cast("double")).when(const, F.lit(0.0))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.operators.quantiles import collect_quantiles
+from creditlens.operators.quantiles import collect_quantiles, melt
 
 
 @dataclass(frozen=True)
@@ -40,13 +40,13 @@ class Scaler:
 def fit_scaler(df: DataFrame, columns: list[str], ddof: int = 0) -> Scaler:
     """Mean and standard deviation (divisor n - ddof) of each column's non-NULL values."""
     std = F.stddev_pop if ddof == 0 else F.stddev_samp
-    aggs = []
-    for c in columns:
-        aggs += [F.avg(c).alias(f"m_{c}"), std(c).alias(f"s_{c}")]
-    row = df.agg(*aggs).first()
+    # One aggregate grouped by column over the melted rows (one result row per
+    # column) rather than a wide aggregate whose generated code grows with p.
+    fitted = {r["column"]: (r["m"], r["s"]) for r in melt(df, columns).groupBy("column").agg(
+        F.avg("value").alias("m"), std("value").alias("s")).collect()}
     means, stds = [], []
     for c in columns:
-        m, s = row[f"m_{c}"], row[f"s_{c}"]
+        m, s = fitted.get(c, (None, None))
         means.append(float(m) if m is not None else 0.0)
         stds.append(float(s) if s not in (None, 0.0) and s == s else 1.0)
     return Scaler(tuple(columns), tuple(means), tuple(stds))
