@@ -24,32 +24,52 @@ def nan_to_null(column: str) -> Column:
 
 
 def clean_filing_values(filings: DataFrame) -> DataFrame:
-    """NaN -> NULL in the measures and `channel` trimmed and lower-cased."""
-    others = [c for c in filings.columns if c not in MEASURE_COLUMNS and c != "channel"]
-    return filings.select(*others, F.lower(F.trim("channel")).alias("channel"),
-                          *[nan_to_null(c) for c in MEASURE_COLUMNS])
+    """NaN -> NULL in the measures present and `channel` trimmed and lower-cased."""
+    def cleaned(c: str) -> Column:
+        if c == "channel":
+            return F.lower(F.trim("channel")).alias("channel")
+        return nan_to_null(c) if c in MEASURE_COLUMNS else F.col(c)
+    return filings.select(*[cleaned(c) for c in filings.columns])
+
+
+# Order among reports of one firm-year: revision, then arrival, then delivery id.
+PRECEDENCE_COLUMNS = ["revision", "submitted_at", "filing_id"]
 
 
 def filing_precedence() -> Column:
     """Order among reports of one firm-year: revision, then arrival, then delivery id."""
-    return F.struct("revision", "submitted_at", "filing_id")
+    return F.struct(*PRECEDENCE_COLUMNS)
 
 
-def reduce_to_current(filings: DataFrame) -> DataFrame:
+def reduce_to_current(filings: DataFrame, payload: list[str] | None = None) -> DataFrame:
     """One row per (firm_id, fiscal_year): the report that takes precedence.
 
     Repeated deliveries are whole-row copies, so they cannot change the winner.
+    The winner depends only on the precedence columns, so `payload` (default:
+    every filing column) may be any subset and still yields the same rows.
     """
-    payload = [c for c in FILING_COLUMNS if c not in FIRM_YEAR]
+    payload = payload or [c for c in FILING_COLUMNS if c not in FIRM_YEAR]
     winner = F.max_by(F.struct(*payload), filing_precedence()).alias("w")
     return (filings.groupBy(*FIRM_YEAR).agg(winner)
             .select(*FIRM_YEAR, *[F.col(f"w.{c}").alias(c) for c in payload]))
 
 
-def current_filings(ratio_filings: DataFrame) -> DataFrame:
-    """Current filings: valid fiscal years, latest correction per firm-year, NaN as NULL."""
+def current_filings(ratio_filings: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Current filings: valid fiscal years, latest correction per firm-year, NaN as NULL.
+
+    `columns` names the filing columns to keep besides the key (default: all).
+    Only those and the precedence columns are carried through the reduction, so
+    the parquet scan reads just them: an aggregate over a struct of every column
+    would otherwise keep every column alive.
+    """
+    if columns is None:
+        keep = FILING_COLUMNS
+    else:
+        fixed = FIRM_YEAR + PRECEDENCE_COLUMNS
+        keep = [c for c in FILING_COLUMNS if c in fixed or c in columns]
     valid = ratio_filings.where(F.col("fiscal_year").between(FIRST_FISCAL_YEAR, LAST_FISCAL_YEAR))
-    return reduce_to_current(clean_filing_values(valid).select(*FILING_COLUMNS))
+    return reduce_to_current(clean_filing_values(valid.select(*keep)),
+                             [c for c in keep if c not in FIRM_YEAR])
 
 
 def merge_current(existing: DataFrame, deliveries: DataFrame) -> DataFrame:

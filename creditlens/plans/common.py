@@ -10,9 +10,12 @@ from creditlens.session import cut_lineage
 from creditlens.sources.tables import Tables
 
 
-def current(spark: SparkSession, root: str) -> DataFrame:
-    """Current filings of the delivered ratio_filings under `root`."""
-    return current_filings(Tables(spark, root).ratio_filings)
+def current(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Current filings of the delivered ratio_filings under `root`.
+
+    `columns` limits the filing columns kept (and read) besides the key.
+    """
+    return current_filings(Tables(spark, root).ratio_filings, columns)
 
 
 def staged_current(spark: SparkSession, root: str, columns: list[str],
@@ -25,13 +28,14 @@ def staged_current(spark: SparkSession, root: str, columns: list[str],
     written columns instead of repeating the deduplicating shuffle of the
     deliveries, and a lost executor costs a re-read, not a re-curation.
     """
-    rows = complete_current(spark, root) if complete else current(spark, root)
+    rows = complete_current(spark, root, columns) if complete else current(spark, root, columns)
     return cut_lineage(rows.select(*columns))
 
 
-def complete_current(spark: SparkSession, root: str) -> DataFrame:
+def complete_current(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     """Current filings with all of k1..k20 present: the rows the models use."""
-    return complete_rows(current(spark, root), K_COLUMNS)
+    keep = None if columns is None else list(dict.fromkeys([*columns, *K_COLUMNS]))
+    return complete_rows(current(spark, root, keep), K_COLUMNS)
 
 
 def labelled(spark: SparkSession, root: str, complete: bool = True) -> DataFrame:

@@ -38,7 +38,7 @@ _R_SQL = ("CASE WHEN coalesce(s.n, 0) < 2 OR s.xa = 0 OR s.xb = 0 THEN NULL "
 
 def ratio_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Pairwise-complete Pearson matrix of k1..k20, all ordered pairs."""
-    return C.correlation_matrix(current(spark, root), K_COLUMNS).select("ratio_a", "ratio_b", "n", "r")
+    return C.correlation_matrix(current(spark, root, K_COLUMNS), K_COLUMNS).select("ratio_a", "ratio_b", "n", "r")
 
 
 RATIO_CORRELATIONS_SQL = f"""WITH {CURRENT_FILINGS_CTE}, {_grid_sql()}, {_pairs_sql("current")}
@@ -48,8 +48,8 @@ FROM grid g LEFT JOIN stats s USING (ratio_a, ratio_b)"""
 
 def correlation_listwise(spark: SparkSession, root: str) -> DataFrame:
     """Pearson matrix on complete rows only, and on mean-filled values."""
-    rows = current(spark, root)
-    listwise = C.correlation_matrix(complete_current(spark, root), K_COLUMNS)
+    rows = current(spark, root, K_COLUMNS)
+    listwise = C.correlation_matrix(complete_current(spark, root, K_COLUMNS), K_COLUMNS)
     filled = C.correlation_matrix(C.mean_filled(rows, K_COLUMNS), K_COLUMNS)
     return (listwise.select(F.lit("listwise").alias("policy"), "ratio_a", "ratio_b", "r")
             .unionByName(filled.select(F.lit("mean_filled").alias("policy"), "ratio_a", "ratio_b", "r")))
@@ -66,19 +66,19 @@ SELECT 'mean_filled', g.ratio_a, g.ratio_b, {_R_SQL} FROM grid g LEFT JOIN stats
 
 def correlation_tests(spark: SparkSession, root: str) -> DataFrame:
     """t-test and strength of every unordered ratio pair."""
-    return C.correlation_tests(current(spark, root), K_COLUMNS).drop("ia", "ib")
+    return C.correlation_tests(current(spark, root, K_COLUMNS), K_COLUMNS).drop("ia", "ib")
 
 
 def strong_ratio_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Significant pairs with |r| > 0.7, strongest first."""
-    tests = C.correlation_tests(current(spark, root), K_COLUMNS)
+    tests = C.correlation_tests(current(spark, root, K_COLUMNS), K_COLUMNS)
     return C.ranked_pairs(tests, 0.7, inclusive=False, alpha=0.05).select(
         "rank", "ratio_a", "ratio_b", "r", "p_value")
 
 
 def correlation_screen(spark: SparkSession, root: str) -> DataFrame:
     """The ten strongest significant correlations among the continuous ratios."""
-    rows = current(spark, root)
+    rows = current(spark, root, K_COLUMNS)
     kept = [r["column"] for r in high_cardinality(rows, K_COLUMNS, 10).where("kept").collect()]
     kept.sort(key=k_number)
     tests = C.correlation_tests(rows, kept)
@@ -88,7 +88,7 @@ def correlation_screen(spark: SparkSession, root: str) -> DataFrame:
 
 def run_correlation_screen(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write the full profile and pairwise correlation tables, return the top-ten screen."""
-    rows = current(spark, root)
+    rows = current(spark, root, MEASURE_COLUMNS)
     profile(rows, MEASURE_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/profile")
     C.correlation_tests(rows, K_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/correlations")
     return correlation_screen(spark, root)
@@ -99,7 +99,7 @@ TREND_PAIRS = [("k1", "k3"), ("k1", "k2"), ("k19", "k20")]
 
 def liquidity_trend_line(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares lines k3 on k1, k2 on k1 and k20 on k19."""
-    rows = current(spark, root)
+    rows = current(spark, root, K_COLUMNS)
     out = None
     for x, y in TREND_PAIRS:
         line = C.trend_line(rows, x, y)
@@ -131,7 +131,7 @@ SELECT "column", r, CAST(row_number() OVER (ORDER BY r ASC NULLS LAST, kn) AS IN
 def pair_density(spark: SparkSession, root: str) -> DataFrame:
     """20 x 20 counts of k1 against k8, overall rating 0 and per analyst rating."""
     from creditlens.operators.curation import latest_ratings
-    rows = current(spark, root).where(F.col("k1").isNotNull() & F.col("k8").isNotNull())
+    rows = current(spark, root, K_COLUMNS).where(F.col("k1").isNotNull() & F.col("k8").isNotNull())
     labels = latest_ratings(Tables(spark, root).analyst_ratings).select("firm_id", "fiscal_year", "rating")
     rated = rows.join(labels, ["firm_id", "fiscal_year"], "left").withColumn(
         "rating", F.coalesce(F.col("rating"), F.lit(0)))
@@ -161,5 +161,5 @@ GROUP BY ALL"""
 
 def correlation_report_text(spark: SparkSession, root: str) -> DataFrame:
     """Pairwise correlations as two-decimal text, |r| < 0.3 blanked."""
-    m = C.correlation_matrix(current(spark, root), K_COLUMNS)
+    m = C.correlation_matrix(current(spark, root, K_COLUMNS), K_COLUMNS)
     return m.select("ratio_a", "ratio_b", T.fixed_point_text(F.col("r"), 2, 0.3).alias("cell"))

@@ -58,7 +58,7 @@ def ratio_feature_list(spark: SparkSession, root: str) -> DataFrame:
 
 def constant_columns(spark: SparkSession, root: str) -> DataFrame:
     """Measures that hold at most one value (NULL counted as a value)."""
-    return prepare.constant_columns(current(spark, root), MEASURE_COLUMNS)
+    return prepare.constant_columns(current(spark, root, MEASURE_COLUMNS), MEASURE_COLUMNS)
 
 
 CONSTANT_COLUMNS_SQL = f"""WITH {CURRENT_FILINGS_CTE}, {_long_cte(MEASURE_COLUMNS)}
@@ -68,7 +68,7 @@ SELECT "column", d AS distinct_values, d <= 1 AS constant FROM (
 
 def high_cardinality_columns(spark: SparkSession, root: str) -> DataFrame:
     """Measures with more than ten distinct non-NULL values."""
-    return prepare.high_cardinality(current(spark, root), MEASURE_COLUMNS)
+    return prepare.high_cardinality(current(spark, root, MEASURE_COLUMNS), MEASURE_COLUMNS)
 
 
 HIGH_CARDINALITY_COLUMNS_SQL = f"""WITH {CURRENT_FILINGS_CTE}
@@ -78,7 +78,7 @@ SELECT "column", d AS distinct_values, d > 10 AS kept FROM (
 
 def top_variance_features(spark: SparkSession, root: str) -> DataFrame:
     """The twelve ratios with the largest raw sample variance."""
-    return prepare.top_variance(current(spark, root), K_COLUMNS, 12)
+    return prepare.top_variance(current(spark, root, K_COLUMNS), K_COLUMNS, 12)
 
 
 TOP_VARIANCE_FEATURES_SQL = f"""WITH {CURRENT_FILINGS_CTE}, v AS (
@@ -89,7 +89,7 @@ SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY variance DESC NULLS LAST,
 
 def complete_case_count(spark: SparkSession, root: str) -> DataFrame:
     """Firm-years that survive listwise deletion on k1..k20."""
-    return prepare.complete_case_summary(current(spark, root), K_COLUMNS, 10)
+    return prepare.complete_case_summary(current(spark, root, K_COLUMNS), K_COLUMNS, 10)
 
 
 COMPLETE_CASE_COUNT_SQL = f"""WITH {CURRENT_FILINGS_CTE}, {COMPLETE_CTE}
@@ -172,7 +172,7 @@ LEFT JOIN r ON r."column" = c."column" AND r.pos = CAST(floor((r.n - 1) * p.prob
 
 def shape_stats(spark: SparkSession, root: str) -> DataFrame:
     """Skewness, excess kurtosis and symmetry verdict of every measure."""
-    return profile.shape_stats(current(spark, root), MEASURE_COLUMNS)
+    return profile.shape_stats(current(spark, root, MEASURE_COLUMNS), MEASURE_COLUMNS)
 
 
 SHAPE_STATS_SQL = f"""WITH {CURRENT_FILINGS_CTE}, {_long_cte(MEASURE_COLUMNS)}, {_cols_values(MEASURE_COLUMNS)},
@@ -203,7 +203,7 @@ FROM long JOIN f USING ("column") GROUP BY "column", q1, median, q3"""
 def approx_ratio_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Sketch percentiles of every measure (rank error at most n / 10000)."""
     probs = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
-    return profile.approx_quantiles(current(spark, root), MEASURE_COLUMNS, probs, 10000)
+    return profile.approx_quantiles(current(spark, root, MEASURE_COLUMNS), MEASURE_COLUMNS, probs, 10000)
 
 
 # ---------------------------------------------------------------- histograms
@@ -228,7 +228,7 @@ GROUP BY ALL"""
 
 def ratio_histograms(spark: SparkSession, root: str) -> DataFrame:
     """Twenty-bin histograms of every measure."""
-    return profile.histograms(current(spark, root), MEASURE_COLUMNS, 20).drop("bins")
+    return profile.histograms(current(spark, root, MEASURE_COLUMNS), MEASURE_COLUMNS, 20).drop("bins")
 
 
 RATIO_HISTOGRAMS_SQL = f"WITH {CURRENT_FILINGS_CTE}, {_histogram_sql(MEASURE_COLUMNS, '20')}"
@@ -236,7 +236,7 @@ RATIO_HISTOGRAMS_SQL = f"WITH {CURRENT_FILINGS_CTE}, {_histogram_sql(MEASURE_COL
 
 def ratio_histograms_auto(spark: SparkSession, root: str) -> DataFrame:
     """Histograms with Sturges' bin count per measure."""
-    return profile.histograms(current(spark, root), MEASURE_COLUMNS,
+    return profile.histograms(current(spark, root, MEASURE_COLUMNS), MEASURE_COLUMNS,
                               bins_from_n=profile.sturges_bins)
 
 
@@ -302,11 +302,11 @@ FROM ratings r CROSS JOIN cols c LEFT JOIN long l ON l.rating = r.rating AND l."
 GROUP BY ALL"""
 
 
-def _sector_of_filing(spark: SparkSession, root: str) -> DataFrame:
+def _sector_of_filing(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
     """Current filings with the effective sector: own sector_id, else the firm's."""
     t = Tables(spark, root)
     firms = t.firms.select("firm_id", F.col("sector_id").alias("_firm_sector"))
-    rows = current(spark, root).join(firms, "firm_id", "left")
+    rows = current(spark, root, ["sector_id", *columns]).join(firms, "firm_id", "left")
     return rows.withColumn("_sector", F.coalesce("sector_id", "_firm_sector"))
 
 
@@ -314,7 +314,7 @@ def employment_by_sector(spark: SparkSession, root: str) -> DataFrame:
     """Headcount per industry section and its share of all headcount."""
     # sectors is a fixed 34-row reference table, so broadcasting it is safe.
     sectors = F.broadcast(Tables(spark, root).sectors)
-    rows = _sector_of_filing(spark, root)
+    rows = _sector_of_filing(spark, root, ["empl_num"])
     sec = sectors.select(F.col("sector_id").alias("_sector"),
                          F.coalesce("parent_id", "sector_id").alias("section_id"))
     codes = sectors.select(F.col("sector_id").alias("section_id"), F.col("sector_code").alias("section_code"))
@@ -343,7 +343,7 @@ def sector_ratio_medians(spark: SparkSession, root: str) -> DataFrame:
     """Filings and medians of k1, k8, k15 and k19 per non-financial sector."""
     sectors = F.broadcast(Tables(spark, root).sectors.select(
         F.col("sector_id").alias("_sector"), F.col("sector_id").alias("sid"), "sector_code", "is_financial"))
-    rows = (_sector_of_filing(spark, root).join(sectors, "_sector", "left")
+    rows = (_sector_of_filing(spark, root, MEDIAN_COLUMNS).join(sectors, "_sector", "left")
             .where(~F.coalesce(F.col("is_financial"), F.lit(False)))
             .withColumnRenamed("sid", "_sid"))
     counts = rows.groupBy("_sid").agg(F.count(F.lit(1)).alias("filings"), F.first("sector_code").alias("sector_code"))

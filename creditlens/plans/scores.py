@@ -41,7 +41,7 @@ graded AS (SELECT s.*, CASE WHEN score <= e1 THEN 1 WHEN score <= e2 THEN 2 WHEN
 
 def standardized_ratios(spark: SparkSession, root: str) -> DataFrame:
     """Z-score of every present ratio cell, by the column's population mean and std."""
-    rows = current(spark, root)
+    rows = current(spark, root, K_COLUMNS)
     scaler = T.fit_scaler(rows, K_COLUMNS, ddof=0)
     long = melt(scaler.transform(rows), K_COLUMNS, FIRM_YEAR, value="z")
     return long.where(F.col("z").isNotNull())
@@ -109,7 +109,7 @@ FROM graded g LEFT JOIN firms f USING (firm_id) WHERE fiscal_year = 2011 ORDER B
 
 def overdue_share_score(spark: SparkSession, root: str) -> DataFrame:
     """Hampel-screened, clipped overdue payables share turned into a 0..1 score."""
-    rows = current(spark, root).where(F.col("k7").isNotNull())
+    rows = current(spark, root, ["k7"]).where(F.col("k7").isNotNull())
     b = hampel_bounds(rows, ["k7"]).first()
     kept = rows.where(F.col("k7").between(float(b["lower"]), float(b["upper"])))
     clipped = T.censor(F.col("k7"), 0.0, 0.3)
@@ -166,7 +166,7 @@ FROM s1, q"""
 
 def rule_based_rating(spark: SparkSession, root: str) -> DataFrame:
     """Expert rule rating of every current filing."""
-    return current(spark, root).select(*FIRM_YEAR, T.rule_rating().alias("rating"))
+    return current(spark, root, ["k1", "k5", "k15"]).select(*FIRM_YEAR, T.rule_rating().alias("rating"))
 
 
 RULE_RATING_SQL_EXPR = """CASE WHEN k1 > 1.5 AND k5 > 0.3 AND k15 > 15 THEN 1
