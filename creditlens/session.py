@@ -13,14 +13,18 @@ RUNTIME_CONF = {
 }
 
 
-# Settings the library relies on: UTC timestamps and adaptive execution
-# (runtime broadcast of small sides, skew splitting, partition coalescing).
+# Settings the library relies on: UTC timestamps, adaptive execution (runtime
+# broadcast of small sides, skew splitting, partition coalescing) and cleanup of
+# checkpoint files no longer referenced.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpoints cut lineage between passes; let Spark delete a checkpoint's files once
+    # the DataFrame that wrote them is gone, so the shared folder does not fill up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     **RUNTIME_CONF,
