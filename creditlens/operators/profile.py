@@ -79,11 +79,23 @@ def distinct_counts(df: DataFrame, columns: list[str], null_is_value: bool) -> D
 
 
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts of present (non-NULL, non-NaN) values per column."""
+    """HyperLogLog++ distinct counts of present (non-NULL, non-NaN) values per column.
+
+    Each row emits one (column, 64-bit hash of the value) pair per column, and one
+    sketch per column is kept by an aggregate grouped by column name.  A sketch's
+    registers are aggregation buffer fields (about 2,700 words at rsd 0.01), so one
+    sketch per column in a single wide aggregate would generate code for tens of
+    thousands of fields.  Equal values hash equally and distinct ones collide with
+    negligible probability, so the estimate is of the same distinct count.
+    """
     columns = df.columns
-    aggs = [F.approx_count_distinct(F.when(present(df, c), F.col(c)), rsd).alias(f"approx_distinct__{c}")
-            for c in columns]
-    return _unpivot_one_row(df.agg(*aggs), columns, {"approx_distinct": "bigint"}).drop("position")
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"),
+                               F.when(present(df, c), F.xxhash64(F.col(c))).alias("h")) for c in columns])
+    per = (df.select(F.inline(pairs)).groupBy("column")
+           .agg(F.approx_count_distinct("h", rsd).alias("approx_distinct")))
+    grid = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    return F.broadcast(grid).join(per, "column", "left").select(
+        "column", F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("bigint").alias("approx_distinct"))
 
 
 def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float],
