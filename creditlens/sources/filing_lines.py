@@ -72,18 +72,31 @@ def _field(name: str) -> Column:
     return F.when(pos > 0, F.element_at(F.col("_f"), pos.cast("int")))
 
 
+def _keep(reason_is: Column, row: Column) -> Column:
+    """Rows where `reason_is` holds, as a generator rather than a filter.
+
+    A filter on the rejection reason is pushed below the projection that splits
+    and cleans each line, so the split would run once for the filter and once for
+    the output; an inline of a one-element array (NULL when the row is dropped)
+    keeps one evaluation.
+    """
+    return F.inline(F.when(reason_is, F.array(row)))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Valid data lines as typed rows: upload_id, line_no, empl_num, k1..k20, year."""
-    ok = classify_lines(lines).where(F.col("reason").isNull())
     values = [_field(c).cast("double").alias(c) for c in MEASURE_COLUMNS]
-    return ok.select(F.col("upload_id").cast("bigint"), F.col("line_no").cast("int"), *values,
-                     _field("year").cast("int").alias("year"))
+    row = F.struct(F.col("upload_id").cast("bigint").alias("upload_id"),
+                   F.col("line_no").cast("int").alias("line_no"), *values,
+                   _field("year").cast("int").alias("year"))
+    return classify_lines(lines).select(_keep(F.col("reason").isNull(), row))
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Rejected data lines with the reason and their original text."""
-    bad = classify_lines(lines).where(F.col("reason").isNotNull())
-    return bad.select(F.col("upload_id").cast("bigint"), F.col("line_no").cast("int"), "reason", "line")
+    row = F.struct(F.col("upload_id").cast("bigint").alias("upload_id"),
+                   F.col("line_no").cast("int").alias("line_no"), "reason", "line")
+    return classify_lines(lines).select(_keep(F.col("reason").isNotNull(), row))
 
 
 def _done_uploads(spark: SparkSession, path: str) -> DataFrame | None:
