@@ -2,9 +2,14 @@
 multinomial logit.
 
 LDA is fitted from one grouped moments pass (per-class counts, means and
-scatter); the p x p solve runs on the driver.  The logit is MLlib's
-`LogisticRegression`, whose optimizer aggregates gradients over the cluster.
-Both score rows with column expressions built from their coefficients.
+scatter); the p x p solve runs on the driver.  The logit is fitted by damped
+Newton steps, as Spark's own IRLS solver fits generalized linear models: each
+step is one pass over the cached rows that sums the log-loss, its gradient and
+its Hessian (K(p+1) numbers and their pairwise products, formed per task with
+numpy and merged by a grouped sum); the K(p+1)-sized solve runs on the driver.
+The ridge penalty keeps the Hessian well conditioned, so about ten passes reach
+the optimum where a first-order method needs hundreds.  Both models score rows
+with column expressions built from their coefficients.
 """
 
 from __future__ import annotations
@@ -12,12 +17,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.operators.moments import grouped_moments, pooled
+from creditlens.operators.moments import grouped_moments, per_core_partitions, pooled
 
 
 def _linear(cols: list[str], w: np.ndarray, b: float) -> Column:
@@ -126,23 +131,99 @@ class LogitModel:
         return F.array(*[(by_label[lab] / total) if lab in by_label else F.lit(0.0) for lab in all_labels])
 
 
+def _loss_terms(rows: DataFrame, columns: list[str], k: int, theta: np.ndarray):
+    """Multinomial log-loss, gradient and Hessian at `theta`, summed over `rows`.
+
+    `theta` holds, per class, the p weights then the intercept.  Rows carry the
+    features and `_y`, the class position.  Returns (loss, gradient, Hessian).
+    """
+    d = len(columns) + 1
+    size = k * d
+    upper = np.triu_indices(size)
+    params = theta.reshape(k, d)
+
+    def partial(batches):
+        loss = 0.0
+        grad = np.zeros((k, d))
+        hess = np.zeros((size, size))
+        for b in batches:
+            if len(b) == 0:
+                continue
+            x = np.hstack([b[columns].to_numpy(dtype=float), np.ones((len(b), 1))])
+            y = b["_y"].to_numpy().astype(int)
+            rows_idx = np.arange(len(y))
+            s = x @ params.T
+            top = s.max(axis=1, keepdims=True)
+            e = np.exp(s - top)
+            z = e.sum(axis=1, keepdims=True)
+            prob = e / z
+            loss += float((np.log(z[:, 0]) + top[:, 0] - s[rows_idx, y]).sum())
+            resid = prob.copy()
+            resid[rows_idx, y] -= 1.0
+            grad += resid.T @ x
+            for a in range(k):
+                for c in range(a, k):
+                    weight = prob[:, a] * ((1.0 if a == c else 0.0) - prob[:, c])
+                    hess[a * d:(a + 1) * d, c * d:(c + 1) * d] += (x * weight[:, None]).T @ x
+        values = np.concatenate([[loss], grad.ravel(), hess[upper]])
+        yield pd.DataFrame({"slot": np.arange(len(values), dtype="int32"), "value": values})
+
+    merged = (rows.mapInPandas(partial, "slot int, value double")
+              .groupBy("slot").agg(F.sum("value").alias("value")).collect())
+    values = np.zeros(1 + size + len(upper[0]))
+    for r in merged:
+        values[r["slot"]] = r["value"]
+    hess = np.zeros((size, size))
+    hess[upper] = values[1 + size:]
+    hess = hess + np.triu(hess, 1).T
+    return float(values[0]), values[1:1 + size], hess
+
+
 def fit_logit(df: DataFrame, columns: list[str], label: str, c: float = 1.0,
-              max_iter: int = 1000, tol: float = 1e-10) -> LogitModel:
+              max_iter: int = 100, tol: float = 1e-10) -> LogitModel:
     """Multinomial logit minimizing total log-loss + ||W||^2 / (2C), intercepts free.
 
-    MLlib minimizes mean log-loss + regParam ||W||^2 / 2, so regParam = 1 / (C n).
-    Labels are encoded as 0..K-1 in sorted order first (MLlib needs dense labels).
+    Intercepts are identified by fixing the last class's at 0 while fitting and
+    centring them to sum 0 afterwards (only their differences matter).  Each
+    Newton step is damped by halving until the objective decreases enough
+    (Armijo); the fit stops when half the Newton decrement falls below
+    `tol` * max(1, objective), or after `max_iter` steps.  Rows must be complete.
     """
     labels = sorted(r[0] for r in df.select(label).distinct().collect())
-    n = df.count()
-    code = F.create_map(*[x for i, lab in enumerate(labels) for x in (F.lit(lab), F.lit(float(i)))])
-    data = VectorAssembler(inputCols=columns, outputCol="_features").transform(
-        df.select(*columns, code[F.col(label)].alias("_label")))
-    lr = LogisticRegression(featuresCol="_features", labelCol="_label", family="multinomial",
-                            regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False,
-                            fitIntercept=True, maxIter=max_iter, tol=tol)
-    model = lr.fit(data)
-    coef = model.coefficientMatrix.toArray()
-    const = model.interceptVector.toArray()
-    const = const - const.mean()
-    return LogitModel(list(columns), labels, coef, const, model.summary.totalIterations)
+    k, p = len(labels), len(columns)
+    d = p + 1
+    code = F.create_map(*[x for i, lab in enumerate(labels) for x in (F.lit(lab), F.lit(i))])
+    data = df.select(*[F.col(col).cast("double").alias(col) for col in columns],
+                     code[F.col(label)].alias("_y")).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = per_core_partitions(data)
+    weights = np.array([j % d < p for j in range(k * d)])
+    free = np.arange(k * d) != k * d - 1
+
+    def objective(theta):
+        loss, grad, hess = _loss_terms(rows, columns, k, theta)
+        penalty = theta * weights / c
+        return (loss + 0.5 * float(theta @ penalty), grad + penalty,
+                hess + np.diag(weights / c))
+
+    theta = np.zeros(k * d)
+    value, grad, hess = objective(theta)
+    steps = 0
+    for _ in range(max_iter):
+        step = np.zeros(k * d)
+        step[free] = -np.linalg.solve(hess[np.ix_(free, free)], grad[free])
+        decrement = -float(grad @ step)
+        if decrement / 2 <= tol * max(1.0, abs(value)):
+            break
+        t = 1.0
+        while True:
+            cand = theta + t * step
+            cand_value, cand_grad, cand_hess = objective(cand)
+            if cand_value <= value - 1e-4 * t * decrement or t < 1e-10:
+                break
+            t /= 2
+        theta, value, grad, hess = cand, cand_value, cand_grad, cand_hess
+        steps += 1
+    data.unpersist()
+    params = theta.reshape(k, d)
+    const = params[:, p] - params[:, p].mean()
+    return LogitModel(list(columns), labels, params[:, :p].copy(), const, steps)

@@ -23,6 +23,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditlens.operators.moments import per_core_partitions
+
 _MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -57,12 +59,6 @@ def _sq_dist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
     return np.maximum((x * x).sum(1)[:, None] - 2.0 * x @ c.T + (c * c).sum(1)[None, :], 0.0)
 
 
-def _per_core(rows: DataFrame) -> DataFrame:
-    """The cached rows read as one partition group per core (a narrow coalesce)."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(cores) if rows.rdd.getNumPartitions() > cores else rows
-
-
 def _seed(rows: DataFrame, keys: list[str], cols: list[str], runs: list[Run], seed: int) -> None:
     p = len(cols)
     kmax = max(r.k for r in runs)
@@ -154,7 +150,7 @@ def kmeans_search(rows: DataFrame, keys: list[str], cols: list[str], ks: list[in
     """Best of `n_init` k-means++ runs for every k in `ks`, by final inertia."""
     data = rows.select(*keys, *cols).persist(StorageLevel.MEMORY_AND_DISK)
     runs = [Run(k, r, np.zeros((0, len(cols)))) for k in ks for r in range(n_init)]
-    per_core = _per_core(data)
+    per_core = per_core_partitions(data)
     _seed(per_core, keys, cols, runs, seed)
     # A run stops when an update no longer moves its centres beyond rounding, i.e. the
     # assignment is stable: a Lloyd fixed point.  Its last inertia is then exact.

@@ -83,8 +83,7 @@ def rating_classifier_job(spark: SparkSession, root: str, holdout: float = 0.1,
     split = cut_lineage(stratified_split(data, "rating", FIRM_YEAR, holdout, seed))
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "holdout").drop("split")
-    # Cluster labels are well separated, so the penalized logit converges slowly; an
-    # error report needs predictions, not coefficients to ten digits.
+    # An error report needs predictions, not coefficients to ten digits.
     return holdout_class_errors(train, test, logit_tol=1e-6, logit_iter=200)
 
 
