@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.operators.curation import complete_rows, current_filings, with_latest_rating
-from creditlens.schema import K_COLUMNS, MEASURE_COLUMNS
+from creditlens.schema import FIRM_YEAR, K_COLUMNS, MEASURE_COLUMNS
 from creditlens.session import cut_lineage
 from creditlens.sources.tables import Tables
 
@@ -39,9 +39,17 @@ def complete_current(spark: SparkSession, root: str, columns: list[str] | None =
 
 
 def labelled(spark: SparkSession, root: str, complete: bool = True) -> DataFrame:
-    """Current filings joined to their latest analyst rating."""
-    rows = complete_current(spark, root) if complete else current(spark, root)
-    return with_latest_rating(rows, Tables(spark, root).analyst_ratings)
+    """Current filings joined to their latest analyst rating.
+
+    The complete rows (key, k1..k20, rating) feed the classifiers, which pass
+    over them many times (moments, scaler, one pass per Newton step, scoring),
+    so they are written once under spark.checkpoint.dir.
+    """
+    ratings = Tables(spark, root).analyst_ratings
+    if complete:
+        rows = with_latest_rating(complete_current(spark, root, K_COLUMNS), ratings)
+        return cut_lineage(rows.select(*FIRM_YEAR, *K_COLUMNS, "rating"))
+    return with_latest_rating(current(spark, root), ratings)
 
 
 def sql_is_nan(c: str) -> str:

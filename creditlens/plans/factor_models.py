@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from creditlens.functions import linalg
 from creditlens.operators.factors import (FactorModel, fit_factor_model, loadings_frame,
                                           noise_eigenvalues)
-from creditlens.plans.common import complete_current, current
+from creditlens.plans.common import current, staged_current
 from creditlens.schema import FIRM_YEAR, K_COLUMNS
 
 
 def fitted(spark: SparkSession, root: str) -> tuple[DataFrame, FactorModel]:
     """Complete current filings and the factor model of their k1..k20."""
-    rows = complete_current(spark, root)
+    # The moments take two passes and every query then scores the rows again.
+    rows = staged_current(spark, root, [*FIRM_YEAR, *K_COLUMNS], complete=True)
     return rows, fit_factor_model(rows, K_COLUMNS)
 
 
@@ -156,7 +157,8 @@ def factor_score_job(spark: SparkSession, root: str) -> DataFrame:
     complete = F.lit(True)
     for c in K_COLUMNS:
         complete = complete & F.col(c).isNotNull()
-    return current(spark, root).select(*FIRM_YEAR, F.when(complete, fm.projection(folded)).alias("score"))
+    return current(spark, root, K_COLUMNS).select(
+        *FIRM_YEAR, F.when(complete, fm.projection(folded)).alias("score"))
 
 
 def factor_model_report(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -170,7 +172,7 @@ def factor_model_report(spark: SparkSession, root: str) -> tuple[DataFrame, Data
 def factor_model_summary(spark: SparkSession, root: str) -> DataFrame:
     """One-row summary: sample, KMO, Bartlett p, factors, variance explained, score range."""
     rows, fm = fitted(spark, root)
-    before = current(spark, root).count()
+    before = current(spark, root, []).count()
     kmo, _ = linalg.kmo(fm.corr)
     _, _, p_value = linalg.bartlett(fm.corr, fm.n)
     _, folded = fm.composite_weights()

@@ -13,7 +13,7 @@ from creditlens.operators.factors import fit_factor_model
 from creditlens.operators.prepare import require_rows, top_variance
 from creditlens.operators.sampling import stratified_split
 from creditlens.plans.classifiers import holdout_class_errors
-from creditlens.plans.common import current
+from creditlens.plans.common import staged_current
 from creditlens.plans.factor_models import factor_model_report, factor_score_job
 from creditlens.plans.ratings import Z_COLUMNS, fit_ratings, standardized_complete
 from creditlens.schema import FIRM_YEAR, K_COLUMNS, k_number
@@ -36,7 +36,8 @@ def pca_score_model(rows: DataFrame, features: list[str]) -> dict:
 
 
 def score_and_grade(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
-    rows = current(spark, root)
+    # About nine passes follow (variances, count, moments, range, grade edges, scores).
+    rows = staged_current(spark, root, [*FIRM_YEAR, *K_COLUMNS])
     top = top_variance(rows, K_COLUMNS, 12).collect()
     features = sorted((r["column"] for r in top), key=k_number)
     scored_rows = complete_rows(rows, features)
