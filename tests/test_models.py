@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from creditlens.operators.classify import fit_logit
 from creditlens.plans import classifiers, factor_models, ratings, samples
+from creditlens.plans.common import complete_current
 from creditlens.schema import K_COLUMNS
 from tests.conftest import data_root
 
@@ -57,9 +58,13 @@ def test_minres_uniqueness_bounds(spark, root):
 
 def test_parallel_analysis_noise_near_marchenko_pastur(spark, root):
     pa = factor_models.parallel_analysis(spark, root, reps=100).orderBy("component").collect()
-    n = classifiers.labelled(spark, root, complete=False).count()  # noqa: F841
+    # The noise has one row per complete firm-year; its largest correlation eigenvalue
+    # sits near the Marchenko-Pastur edge (1 + sqrt(p / n))^2.
+    n = complete_current(spark, root).count()
+    edge = (1 + np.sqrt(len(K_COLUMNS) / n)) ** 2
     first = pa[0]
     assert 1.0 < first["noise_q95"] < 1.5
+    assert 0.95 * edge < first["noise_q95"] < 1.15 * edge
     assert all(r["m"] == pa[0]["m"] for r in pa)
 
 
