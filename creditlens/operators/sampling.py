@@ -5,6 +5,11 @@ each class in one window (one task per class), rows are counted per class and
 hash bucket (the top bits of the hash); whole buckets below the quota boundary
 are taken, and only the one boundary bucket per class is ranked.  Bucket bits
 are chosen so a boundary bucket holds about a thousand rows.
+
+The boundary bucket is found in two levels so that no count table grows with
+the data on the driver: counts per class and coarse bucket (at most 2^12 per
+class) locate the boundary coarse bucket, then counts of the fine buckets inside
+it alone locate the boundary bucket.
 """
 
 from __future__ import annotations
@@ -31,35 +36,66 @@ def class_counts(df: DataFrame, label: str) -> dict:
     return {r[label]: int(r["n"]) for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
+def _boundaries(counts: list, label: str, bucket: str, quotas: dict) -> dict:
+    """Per class: (boundary bucket, rows still needed inside it) from bucket counts.
+
+    `quotas` maps each class to the rows to take from the buckets counted; a class
+    with nothing to take gets (-1, 0).
+    """
+    by_class: dict = {}
+    for r in counts:
+        by_class.setdefault(r[label], []).append((r[bucket], r["_n"]))
+    out = {}
+    for cls, q in quotas.items():
+        out[cls] = (-1, 0)
+        if q <= 0:
+            continue
+        taken = 0
+        for b, n in sorted(by_class.get(cls, [])):
+            if taken + n >= q:
+                out[cls] = (b, q - taken)
+                break
+            taken += n
+    return out
+
+
+def _lookup(values: dict, label: str) -> Column:
+    """A literal class -> value map looked up by the row's class (-1 if absent)."""
+    pairs = [x for c, v in values.items() for x in (F.lit(c), F.lit(int(v)))]
+    return F.coalesce(F.create_map(*pairs)[F.col(label)], F.lit(-1)) if pairs else F.lit(-1)
+
+
 def select_exact(df: DataFrame, label: str, keys: list[str], quotas: dict, seed: int,
-                 flag: str = "_chosen") -> DataFrame:
+                 flag: str = "_chosen", bucket_rows: int = 1000, level_bits: int = 12) -> DataFrame:
     """All rows of `df` with `flag` true for exactly quotas[class] rows of each class,
     the ones with the smallest seeded key hash (ties by key)."""
     largest = max(quotas.values()) if quotas else 0
-    bits = min(24, max(0, math.ceil(math.log2(max(1, largest) / 1000.0)))) if largest > 1000 else 0
+    bits = (min(24, max(0, math.ceil(math.log2(max(1, largest) / float(bucket_rows)))))
+            if largest > bucket_rows else 0)
+    coarse_bits = min(bits, level_bits)
+    fine_bits = bits - coarse_bits
     h = key_hash(keys, seed)
     bucket = F.shiftrightunsigned(h, 64 - bits) if bits else F.lit(0).cast("long")
     rows = df.withColumn("_h", h).withColumn("_bucket", bucket)
-    counts = rows.groupBy(label, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # Class x bucket counts: a small aggregated table.
-    w = Window.partitionBy(label).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.withColumn("_cum", F.sum("_n").over(w)).collect()
-    boundary = {}
-    for cls, q in quotas.items():
-        prev = 0
-        chosen = None
-        for r in sorted((r for r in cum if r[label] == cls), key=lambda r: r["_bucket"]):
-            if r["_cum"] >= q:
-                chosen = (r["_bucket"], q - prev)
-                break
-            prev = r["_cum"]
-        boundary[cls] = chosen if q > 0 and chosen else (-1, 0)
-    cut = F.create_map(*[x for c, (b, _) in boundary.items() for x in (F.lit(c), F.lit(int(b)))])
-    need = F.create_map(*[x for c, (_, k) in boundary.items() for x in (F.lit(c), F.lit(int(k)))])
-    b_cls = F.coalesce(cut[F.col(label)], F.lit(-1))
+    coarse = F.shiftrightunsigned(F.col("_bucket"), fine_bits) if fine_bits else F.col("_bucket")
+    # Level 1: counts per class and coarse bucket (at most 2^level_bits rows per class).
+    level1 = (rows.groupBy(label, coarse.alias("_coarse")).agg(F.count(F.lit(1)).alias("_n"))
+              .collect())
+    first = _boundaries(level1, label, "_coarse", quotas)
+    if fine_bits:
+        # Level 2: fine buckets inside each class's boundary coarse bucket only.
+        in_edge = coarse == _lookup({c: b for c, (b, _) in first.items()}, label)
+        level2 = (rows.where(in_edge).groupBy(label, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+                  .collect())
+        second = _boundaries(level2, label, "_bucket", {c: k for c, (_, k) in first.items()})
+        boundary = {c: (second[c] if first[c][0] >= 0 else (-1, 0)) for c in quotas}
+    else:
+        boundary = first
+    b_cls = _lookup({c: b for c, (b, _) in boundary.items()}, label)
+    need = _lookup({c: k for c, (_, k) in boundary.items()}, label)
     inside = rows.where(F.col("_bucket") == b_cls)
     rank = F.row_number().over(Window.partitionBy(label, "_bucket").orderBy("_h", *keys))
-    edge = inside.withColumn(flag, rank <= need[F.col(label)])
+    edge = inside.withColumn(flag, rank <= need)
     rest = rows.where(F.col("_bucket") != b_cls).withColumn(flag, F.col("_bucket") < b_cls)
     return rest.unionByName(edge).drop("_h", "_bucket")
 

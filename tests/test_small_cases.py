@@ -182,3 +182,25 @@ def test_fixed_point_text(spark):
     df = spark.createDataFrame([(0.876,), (-0.994,), (1.0,), (-0.001,), (0.2,), (None,)], "r double")
     got = [r[0] for r in df.select(T.fixed_point_text(F.col("r"), 2, 0.3)).collect()]
     assert got == ["0.88", "-0.99", "1.00", "", "", None]
+
+
+def test_exact_selection_with_two_level_buckets_matches_brute_force(spark):
+    """Tiny buckets force both bucket levels; the chosen rows are still the smallest hashes."""
+    from creditlens.operators.sampling import key_hash, select_exact
+    rows = [(i, "hot" if i % 3 else ("a" if i % 2 else "b"), i % 7) for i in range(3000)]
+    rows += [(i, "none", 0) for i in range(3000, 3005)]
+    df = spark.createDataFrame(rows, "id long, cls string, other int").repartition(7)
+    quotas = {"hot": 1234, "a": 77, "b": 1, "none": 0}
+    got = select_exact(df, "cls", ["id"], quotas, seed=5, bucket_rows=2, level_bits=2)
+    chosen = {r["id"] for r in got.where("_chosen").collect()}
+    assert got.count() == len(rows)
+    pdf = df.withColumn("_h", key_hash(["id"], 5)).toPandas()
+    # Rows are taken in unsigned order of the 64-bit hash (buckets are its top bits).
+    pdf["_u"] = pdf["_h"].astype("int64").to_numpy().view("uint64")
+    want = set()
+    for cls, q in quotas.items():
+        part = pdf[pdf["cls"] == cls].sort_values(["_u", "id"])
+        want |= set(part["id"].head(q))
+    assert chosen == want
+    default = {r["id"] for r in select_exact(df, "cls", ["id"], quotas, seed=5).where("_chosen").collect()}
+    assert default == want
