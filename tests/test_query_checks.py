@@ -121,3 +121,69 @@ def test_logit_probabilities_sum_to_one_and_predict_the_argmax(spark):
         assert math.isclose(pr.sum(), 1.0, rel_tol=1e-9)
         assert (pr >= 0).all()
         assert r["predicted"] == int(np.argmax(pr)) + 1
+
+
+def _labelled(root: str, complete: bool) -> pd.DataFrame:
+    from creditlens.plans.common import LATEST_RATINGS_CTE
+    source = "complete" if complete else "current"
+    sql = (f"WITH {CURRENT_FILINGS_CTE}, {COMPLETE_CTE}, {LATEST_RATINGS_CTE} "
+           f"SELECT s.*, l.rating FROM {source} s JOIN latest l USING (firm_id, fiscal_year)")
+    return duck_for(data_root(root)).execute(sql).df()
+
+
+def test_lda_coefficients_match_numpy(spark):
+    rows = _labelled("sf0.01", complete=True)
+    x = rows[K_COLUMNS].to_numpy(dtype=float)
+    y = rows["rating"].to_numpy()
+    classes = sorted(set(y))
+    n, mu = len(y), x.mean(0)
+    means = {k: x[y == k].mean(0) for k in classes}
+    within = sum((x[y == k] - means[k]).T @ (x[y == k] - means[k]) for k in classes) / (n - len(classes))
+    got = {(r["rating"], r["term"]): r["coefficient"]
+           for r in classifiers.lda_coefficients(spark, data_root("sf0.01")).collect()}
+    assert len(got) == len(classes) * (len(K_COLUMNS) + 1)
+    for k in classes:
+        w = np.linalg.solve(within, means[k] - mu)
+        b = np.log((y == k).mean()) - 0.5 * (means[k] + mu) @ w
+        for i, c in enumerate(K_COLUMNS):
+            assert got[(k, c)] == pytest.approx(w[i], rel=1e-6, abs=1e-9)
+        assert got[(k, "const")] == pytest.approx(b, rel=1e-6, abs=1e-9)
+
+
+def test_rule_rating_report_matches_pandas(spark):
+    rows = _labelled("sf0.01", complete=False)
+
+    def rule(r):
+        for rating, a, b, c in [(1, 1.5, 0.3, 15.0), (2, 1.0, 0.2, 10.0), (3, 0.0, 0.1, 5.0)]:
+            if r["k1"] > a and r["k5"] > b and r["k15"] > c:
+                return rating
+        return 4
+
+    actual = rows["rating"].to_numpy()
+    # A missing ratio fails its comparison, as -inf does.
+    ratios = rows[["k1", "k5", "k15"]].astype(float).fillna(-np.inf)
+    pred = np.array([rule(r) for _, r in ratios.iterrows()])
+    labels = sorted(set(actual) | set(pred))
+    got = {r["label"]: r for r in _rule_report(spark)}
+    per = []
+    for k in labels:
+        tp = int(((pred == k) & (actual == k)).sum())
+        npred, support = int((pred == k).sum()), int((actual == k).sum())
+        precision = tp / npred if npred else 0.0
+        recall = tp / support if support else 0.0
+        f1 = 2 * precision * recall / (precision + recall) if precision + recall else 0.0
+        per.append((precision, recall, f1, support))
+        row = got[str(k)]
+        assert (row["precision"], row["recall"], row["f1"], row["support"]) == pytest.approx(
+            (precision, recall, f1, support))
+    acc = float((pred == actual).mean())
+    assert got["accuracy"]["precision"] == pytest.approx(acc)
+    assert got["accuracy"]["support"] == len(actual)
+    arr = np.array(per)
+    assert got["macro avg"]["f1"] == pytest.approx(arr[:, 2].mean())
+    assert got["weighted avg"]["recall"] == pytest.approx((arr[:, 1] * arr[:, 3]).sum() / arr[:, 3].sum())
+
+
+def _rule_report(spark):
+    from creditlens.plans.rule_rating import rule_rating_report
+    return rule_rating_report(spark, data_root("sf0.01")).collect()
