@@ -187,3 +187,34 @@ def test_rule_rating_report_matches_pandas(spark):
 def _rule_report(spark):
     from creditlens.plans.rule_rating import rule_rating_report
     return rule_rating_report(spark, data_root("sf0.01")).collect()
+
+
+def test_score_and_grade_firms_matches_numpy(spark):
+    from creditlens.plans.jobs import score_and_grade_firms
+    cur = _curated("sf0.01")
+    var = cur[K_COLUMNS].astype(float).var(ddof=1)
+    features = sorted(sorted(K_COLUMNS, key=lambda c: (-var[c], int(c[1:])))[:12], key=lambda c: int(c[1:]))
+    scored = cur.dropna(subset=features)
+    x = scored[features].to_numpy(dtype=float)
+    z = (x - x.mean(0)) / x.std(0)
+    lam, vec = np.linalg.eigh(np.corrcoef(z, rowvar=False))
+    lam, vec = lam[::-1], vec[:, ::-1]
+    m = max(1, int((lam > 1).sum()))
+    vec = vec[:, :m] * np.where(vec[:, :m].sum(0) < 0, -1.0, 1.0)
+    raw = (z @ vec) @ (lam[:m] / lam[:m].sum())
+    score = 1000 * (raw - raw.min()) / (raw.max() - raw.min())
+    edges = np.quantile(score, [0.2, 0.4, 0.6, 0.8])
+    grade = 1 + (score[:, None] > edges[None, :]).sum(1)
+    want = {k: (s, g, np.abs(s - edges).min())
+            for k, s, g in zip(zip(scored["firm_id"], scored["fiscal_year"]), score, grade)}
+    got = score_and_grade_firms(spark, data_root("sf0.01")).collect()
+    assert len(got) == len(cur)
+    for r in got:
+        k = (r["firm_id"], r["fiscal_year"])
+        if k not in want:
+            assert r["score"] is None and r["grade"] is None
+            continue
+        s, g, to_edge = want[k]
+        assert r["score"] == pytest.approx(s, rel=1e-6, abs=1e-6)
+        if to_edge > 1e-6:
+            assert r["grade"] == g
