@@ -104,7 +104,7 @@ def noise_eigenvalues(keys: DataFrame, key_cols: list[str], p: int, reps: int, s
         acc_n = 0
         acc_s = np.zeros((reps, p))
         acc_ss = np.zeros((reps, p, p))
-        cols = np.arange(p, dtype=np.uint64)
+        pairs = np.arange((p + 1) // 2, dtype=np.uint64)
         for b in batches:
             if len(b) == 0:
                 continue
@@ -114,34 +114,45 @@ def noise_eigenvalues(keys: DataFrame, key_cols: list[str], p: int, reps: int, s
                     base = mix(base ^ b[c].to_numpy().astype(np.int64).view(np.uint64))
                 base = mix(base ^ np.uint64(seed))
                 for r in range(reps):
-                    h = mix(base[:, None] ^ mix(np.uint64(r) * np.uint64(1 << 20) + cols)[None, :])
+                    # One Box-Muller pair (two normals) per pair of columns.
+                    h = mix(base[:, None] ^ mix(np.uint64(r) * np.uint64(1 << 20) + pairs)[None, :])
                     h2 = mix(h ^ np.uint64(0xD6E8FEB86659FD93))
                     u1 = ((h >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
                     u2 = ((h2 >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
-                    x = np.sqrt(-2.0 * np.log(u1)) * np.cos(2.0 * np.pi * u2)
+                    radius, angle = np.sqrt(-2.0 * np.log(u1)), 2.0 * np.pi * u2
+                    x = np.hstack([radius * np.cos(angle), radius * np.sin(angle)])[:, :p]
                     acc_s[r] += x.sum(axis=0)
                     acc_ss[r] += x.T @ x
             acc_n += len(b)
         if acc_n == 0:
             return
-        for r in range(reps):
-            yield pd.DataFrame({"rep": np.full(len(ia), r, dtype="int32"), "ia": ia.astype("int32"),
-                                "ib": ib.astype("int32"), "n": float(acc_n),
-                                "si": acc_s[r][ia], "sj": acc_s[r][ib], "sij": acc_ss[r][ia, ib]})
+        # One frame for all replicates: reps x p(p+1)/2 rows of partial sums.
+        yield pd.DataFrame({"rep": np.repeat(np.arange(reps, dtype="int32"), len(ia)),
+                            "ia": np.tile(ia.astype("int32"), reps), "ib": np.tile(ib.astype("int32"), reps),
+                            "n": float(acc_n), "si": acc_s[:, ia].ravel(), "sj": acc_s[:, ib].ravel(),
+                            "sij": acc_ss[:, ia, ib].ravel()})
 
     schema = "rep int, ia int, ib int, n double, si double, sj double, sij double"
-    sums = (keys.select(*key_cols).mapInPandas(partial, schema)
+    # Generating reps x p normals per row is compute-bound: give every core rows to work
+    # on (a round-robin shuffle of the key columns, only when partitions are fewer than
+    # cores; the noise is keyed by row, so the result does not depend on it).
+    ids = keys.select(*key_cols)
+    cores = keys.sparkSession.sparkContext.defaultParallelism
+    if ids.rdd.getNumPartitions() < cores:
+        ids = ids.repartition(cores)
+    sums = (ids.mapInPandas(partial, schema)
             .groupBy("rep", "ia", "ib").agg(F.sum("n").alias("n"), F.sum("si").alias("si"),
                                             F.sum("sj").alias("sj"), F.sum("sij").alias("sij")))
 
     def eig(pdf: pd.DataFrame) -> pd.DataFrame:
         n = pdf["n"].iloc[0]
+        a, b = pdf["ia"].to_numpy(), pdf["ib"].to_numpy()
         c = np.zeros((p, p))
+        c[a, b] = pdf["sij"].to_numpy()
+        c[b, a] = pdf["sij"].to_numpy()
         s = np.zeros(p)
-        for row in pdf.itertuples(index=False):
-            c[row.ia, row.ib] = c[row.ib, row.ia] = row.sij
-            if row.ia == row.ib:
-                s[row.ia] = row.si
+        diag = a == b
+        s[a[diag]] = pdf["si"].to_numpy()[diag]
         mean = s / n
         cov = c - n * np.outer(mean, mean)
         d = np.sqrt(np.diag(cov))

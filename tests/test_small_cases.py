@@ -204,3 +204,20 @@ def test_exact_selection_with_two_level_buckets_matches_brute_force(spark):
     assert chosen == want
     default = {r["id"] for r in select_exact(df, "cls", ["id"], quotas, seed=5).where("_chosen").collect()}
     assert default == want
+
+
+def test_noise_eigenvalues_do_not_depend_on_partitioning(spark):
+    from creditlens.operators.factors import noise_eigenvalues
+    keys = spark.range(0, 400).withColumnRenamed("id", "firm_id").withColumn("fiscal_year", F.lit(2008))
+
+    def eig(parts):
+        df = noise_eigenvalues(keys.repartition(parts), ["firm_id", "fiscal_year"], 5, 7, seed=3)
+        return {(r["rep"], r["component"]): r["eigenvalue"] for r in df.collect()}
+
+    a, b = eig(3), eig(11)
+    assert set(a) == set(b) and len(a) == 7 * 5
+    for k in a:
+        assert a[k] == pytest.approx(b[k], rel=1e-9)
+    # Eigenvalues of a 5 x 5 correlation matrix sum to 5.
+    for r in range(7):
+        assert sum(a[(r, c)] for c in range(1, 6)) == pytest.approx(5.0)
