@@ -214,11 +214,15 @@ def fit_logit(df: DataFrame, columns: list[str], label: str, c: float = 1.0,
         decrement = -float(grad @ step)
         if decrement / 2 <= tol * max(1.0, abs(value)):
             break
+        # Sums over partitions carry rounding of about 1e-12 of the objective, so the
+        # sufficient-decrease test allows that much; otherwise steps near the optimum
+        # could be halved on noise, one pass over the rows per halving.
+        slack = 1e-12 * max(1.0, abs(value))
         t = 1.0
         while True:
             cand = theta + t * step
             cand_value, cand_grad, cand_hess = objective(cand)
-            if cand_value <= value - 1e-4 * t * decrement or t < 1e-10:
+            if cand_value <= value - 1e-4 * t * decrement + slack or t < 1e-10:
                 break
             t /= 2
         theta, value, grad, hess = cand, cand_value, cand_grad, cand_hess
