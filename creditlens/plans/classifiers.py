@@ -13,6 +13,7 @@ from creditlens.operators.classify import fit_lda, fit_logit
 from creditlens.operators.sampling import stratified_split
 from creditlens.plans.common import complete_current, labelled
 from creditlens.schema import FIRM_YEAR, K_COLUMNS, RATINGS
+from creditlens.session import cut_lineage
 
 
 def _coef_frame(spark, labels, coef, const) -> DataFrame:
@@ -129,7 +130,8 @@ def holdout_class_errors(train: DataFrame, test: DataFrame, label: str = "rating
 def train_holdout_class_errors(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Per-rating LDA and logit errors on training rows against a stratified 20% holdout."""
     rows = labelled(spark, root)
-    split = stratified_split(rows, "rating", FIRM_YEAR, 0.2, seed)
+    # Both models and both evaluations read the split: write it once.
+    split = cut_lineage(stratified_split(rows, "rating", FIRM_YEAR, 0.2, seed))
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "holdout").drop("split")
     return holdout_class_errors(train, test)
