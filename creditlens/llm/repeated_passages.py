@@ -52,6 +52,14 @@ def _span_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return (out * _FACTOR).view(np.int64)
 
 
+def _anchor_hashes(words: np.ndarray) -> np.ndarray:
+    """Hashes of all spans of anchor length.
+
+    An anchor only nominates windows, so 48 bits do and make the shuffle smaller.
+    """
+    return _span_hashes(words, ANCHOR) & (2**48 - 1)
+
+
 def _split(text: bytes | None, hashes: _WordHashes) -> tuple[list[bytes], np.ndarray]:
     words = (text or b"").split()
     return words, np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
@@ -108,7 +116,7 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         docs, keys = [], []
         for doc, text in zip(b.column(0).to_pylist(), b.column(1).cast(pa.binary()).to_pylist()):
-            spans = _span_hashes(_split(text, hashes)[1], ANCHOR)
+            spans = _anchor_hashes(_split(text, hashes)[1])
             if doc is not None and len(spans) >= PERIOD:
                 docs.append(doc)
                 keys.append(spans[_covered(len(spans))])
@@ -121,8 +129,10 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         docs, keys = [], []
         for doc, text, shared in zip(b.column(0).to_pylist(), b.column(1).cast(pa.binary()).to_pylist(), b.column(2)):
+            if not shared.is_valid:
+                continue
             words = _split(text, hashes)[1]
-            spans, windows = _span_hashes(words, ANCHOR), _span_hashes(words, WINDOW)
+            spans, windows = _anchor_hashes(words), _span_hashes(words, WINDOW)
             if not len(windows):
                 continue
             places = _covered(len(spans))
@@ -173,7 +183,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     holder = "key long, spread int, doc_id long"
     anchors = _shared_keys(rows.mapInArrow(_anchor_rows, holder), earlier=False)
-    windows = (rows.join(anchors, "doc_id").select("doc_id", "text", "keys")
+    # Both joins keep all documents on the left, so Spark shuffles their texts once for the two.
+    windows = (rows.join(anchors, "doc_id", "left").select("doc_id", "text", "keys")
                .mapInArrow(_window_rows, holder))
     return (rows.join(_shared_keys(windows, earlier=True), "doc_id", "left").select("doc_id", "text", "keys")
             .mapInArrow(_cut_rows, "doc_id long, n_words long, n_removed long, kept_text string"))
