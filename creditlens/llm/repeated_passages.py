@@ -87,10 +87,11 @@ def _holders(keys: list[np.ndarray], docs: list[int], earlier: bool) -> Iterator
     fresh[1:] = (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])
     key, doc = key[fresh], doc[fresh]
     first = np.r_[True, key[1:] != key[:-1]][:len(key)]
+    shared = first & np.r_[~first[1:], False][:len(key)]
     spread = np.where(first, 0, 1 + doc % 1021).astype(np.int32)
-    yield record_batch(HOLDERS, key, spread, doc)
+    by_doc = np.argsort(doc, kind="stable")  # equal ids in a row compress well in the shuffle
+    yield record_batch(HOLDERS, key[by_doc], spread[by_doc], doc[by_doc])
     if not earlier:
-        shared = first & np.r_[~first[1:], False][:len(key)]
         yield record_batch(HOLDERS, key[shared], 1 + doc[shared] % 1021, doc[shared])
 
 
