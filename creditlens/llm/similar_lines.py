@@ -2,9 +2,9 @@
 
 Two lines match when their distinct words have a Jaccard similarity of 0.8 or more.  Words
 are ordered by rarity over the whole corpus.  Lines that match must share one of their first
-n - ceil(0.8 n) + 1 words in that order, so only these prefixes meet; the lengths of the two
-lines and the places of the shared word rule out most pairs, and the rest are verified on
-all their words.  Equal lines form a class first, so a line with very many copies takes part
+n - ceil(0.8 n) + 1 words in that order, so only these prefixes meet.  The lengths of the two
+lines and the number of words their prefixes share (places behind the prefixes can't make up
+for too few) rule out most pairs, and the rest are verified on all their words.  Equal lines form a class first, so a line with very many copies takes part
 once.
 
 Rarity needs no join: a table of 2**20 counters, whatever the size of the corpus, holds how
@@ -55,13 +55,20 @@ def _enough(a: str, b: str) -> Column:
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs (key, other) of classes that pass the prefix, length and position filters."""
-    marks = classes.select("key", "n", F.posexplode("prefix").alias("i", "word"))
-    other = marks.select(F.col("key").alias("other"), F.col("n").alias("m"), F.col("i").alias("j"), "word")
-    left = F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j"))
-    return (marks.join(other, "word").where((F.col("key") < F.col("other")) & (left >= _enough("n", "m"))
-                                            & (F.least("n", "m") >= SIMILARITY * F.greatest("n", "m") - 1e-9))
-            .select("key", "other").distinct())
+    """Pairs (key, other) of classes that pass the prefix, length and overlap filters.
+
+    Of two prefixes, the one that ends with the rarer word is followed by ceil(0.8 n) - 1
+    words.  Only these can be shared beyond the ones counted here.
+    """
+    marks = classes.select("key", "n", F.explode("prefix").alias("word"))
+    a, b = marks.alias("a"), marks.alias("b")  # equal sides: Spark shuffles them once
+    n, m = F.col("n"), F.col("m")
+    return (a.join(b, F.col("a.word") == F.col("b.word")).where("a.key < b.key")
+            .where(F.least("a.n", "b.n") >= SIMILARITY * F.greatest("a.n", "b.n") - 1e-9)
+            .groupBy(F.col("a.key").alias("key"), F.col("b.key").alias("other"), F.col("a.n").alias("n"),
+                     F.col("b.n").alias("m")).agg(F.count("*").alias("shared"))
+            .where(F.col("shared") + F.ceil(SIMILARITY * F.greatest(n, m) - 1e-9) - 1 >= _enough("n", "m"))
+            .select("key", "other"))
 
 
 def remove_similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
