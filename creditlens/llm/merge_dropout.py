@@ -257,17 +257,18 @@ def encode_with_dropout(docs: DataFrame, model: bytes, dropout: float = 0.1, see
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges = Merges(model)
         for batch in batches:
-            sizes = np.cumsum(batch.column(3).to_numpy())
-            cuts = np.unique(np.searchsorted(sizes, np.arange(0, sizes[-1] + BATCH_CHARS, BATCH_CHARS))) if len(
-                sizes) else []
-            for a, b in zip(cuts, [*cuts[1:], len(sizes)]):
+            if not batch.num_rows:
+                continue
+            part_of = np.cumsum(batch.column(3).to_numpy()) // BATCH_CHARS
+            cuts = np.flatnonzero(np.r_[True, part_of[1:] != part_of[:-1]])
+            for a, b in zip(cuts, [*cuts[1:], batch.num_rows]):
                 part = batch.slice(a, b - a)
                 texts = part.column(1).to_pylist()
                 ids, counts = encode_texts(merges, texts, part.column(2).to_numpy(), dropout, seed)
                 ends = np.r_[0, np.cumsum(counts)]
                 whole = [decode_ids(merges, ids[s:e].tolist()) == t for s, e, t in zip(ends, ends[1:], texts)]
                 yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
-                                       pa.array(counts, pa.int64()), pa.array(whole)],
+                                       pa.array(counts, pa.int64()), pa.array(whole, pa.bool_())],
                                       names=["doc_id", "token_ids", "n_tokens", "lossless"])
 
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))

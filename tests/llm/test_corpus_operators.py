@@ -1,6 +1,7 @@
 """Small tables with odd rows, compared with brute-force versions of each operator."""
 
 import math
+import os
 import random
 
 import pytest
@@ -8,11 +9,13 @@ import pytest
 from creditlens.llm.chat_format import format_conversations, read_back
 from creditlens.llm.decontamination import benchmark_leaks
 from creditlens.llm.html_text import extract_main_text
+from creditlens.llm.merge_dropout import encode_with_dropout
 from creditlens.llm.quality_rules import judge_documents
 from creditlens.llm.repeated_bytes import remove_repeated_bytes
 from creditlens.llm.repeated_passages import remove_repeated_passages
 from creditlens.llm.similar_lines import remove_similar_lines
 from creditlens.llm.simhash_groups import fingerprint, fingerprint_links, simhash_groups
+from creditlens.llm.token_counts import load_model, token_counts
 
 SCHEMA = "doc_id long, text string, lang string, keys string, hash int"
 
@@ -135,6 +138,14 @@ def test_event_log_is_folded(spark):
         1: (2, 2), None: (1, 0)}
 
 
+def test_encoding_with_dropout_is_lossless(docs, texts):
+    model = load_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rows = encode_with_dropout(docs, model, dropout=0.2, seed=3).collect()
+    assert len(rows) == len(texts) and all(r.lossless and r.n_tokens == len(r.token_ids) for r in rows)
+    counts = {r.doc_id: (r.n_bytes, r.n_tokens) for r in token_counts(docs, model).collect()}
+    assert counts[0] == counts[1] == (0, 0) and all(counts[r.doc_id][1] <= r.n_tokens for r in rows)
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     for operator in (remove_repeated_passages, remove_repeated_bytes, remove_similar_lines, simhash_groups):
