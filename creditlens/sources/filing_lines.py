@@ -48,7 +48,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Every non-blank data line with its parsed fields and a rejection reason (NULL if valid)."""
     data = lines.where(F.col("line_no") > 1).withColumn("_t", _strip_cr(F.col("line")))
     data = data.where(F.trim(F.col("_t")) != "")
-    joined = data.join(headers(lines), "upload_id")
+    joined = data.join(headers(lines), "upload_id", "left")
 
     def clean(x: Column) -> Column:
         v = F.regexp_replace(F.trim(x), '^"(.*)"$', "$1")
@@ -60,10 +60,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     year_pos = F.array_position(F.col("_names"), "year")
     ok_value = F.forall(
         F.arrays_zip(F.col("_f").alias("v"), F.sequence(F.lit(1), F.size("_f")).alias("i")),
-        lambda e: e["v"].isNull() | F.when(e["i"] == year_pos, e["v"].rlike(INTEGER))
+        lambda e: e["v"].isNull() | F.when(e["i"] == year_pos, e["v"].rlike(INTEGER) & e["v"].try_cast("int").isNotNull())
         .otherwise(e["v"].rlike(DECIMAL)))
     count_ok = F.size("_f") == F.size("_names")
-    reason = F.when(~count_ok, F.lit("field_count")).when(~ok_value, F.lit("bad_value"))
+    # Without a header line the fields have no names to be counted against.
+    reason = F.when(F.col("_names").isNull() | ~count_ok, F.lit("field_count")).when(~ok_value, F.lit("bad_value"))
     return parsed.withColumn("reason", reason)
 
 
@@ -88,7 +89,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     values = [_field(c).cast("double").alias(c) for c in MEASURE_COLUMNS]
     row = F.struct(F.col("upload_id").cast("bigint").alias("upload_id"),
                    F.col("line_no").cast("int").alias("line_no"), *values,
-                   _field("year").cast("int").alias("year"))
+                   _field("year").try_cast("int").alias("year"))
     return classify_lines(lines).select(_keep(F.col("reason").isNull(), row))
 
 
