@@ -11,20 +11,24 @@ from creditlens.streaming.monitor import run_monitor
 from creditlens.streaming.upsert import run_upsert
 
 
-# The deliveries are the ratio_filings parquet file(s) in the data folder.
-DELIVERY_GLOB = "ratio_filings.parquet"
+def _deliveries(root: str) -> str:
+    """The table's own path, be it one file or a folder of part files.
+
+    Spark takes a plain path for a folder; as a pattern (in braces) it may also be a file.
+    """
+    return f"{root.rstrip('/')}/{{ratio_filings.parquet}}"
 
 
 def stream_filing_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Run the upsert stream over all delivered filings and return the current table."""
     schema = Tables(spark, root).ratio_filings.schema
-    return run_upsert(spark, root, schema, glob=DELIVERY_GLOB)
+    return run_upsert(spark, _deliveries(root), schema)
 
 
 def stream_ratio_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Run the ratio monitor stream over all deliveries and return its result."""
     schema = Tables(spark, root).ratio_filings.schema
-    return run_monitor(spark, root, schema, glob=DELIVERY_GLOB)
+    return run_monitor(spark, _deliveries(root), schema)
 
 
 STREAM_FILING_UPSERT_SQL = f"""WITH {CURRENT_FILINGS_CTE}
