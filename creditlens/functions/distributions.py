@@ -31,8 +31,8 @@ def _betacf(a: float, b: float, x: float) -> float:
         delta = d * c
         h *= delta
         if abs(delta - 1.0) < _EPS:
-            break
-    return h
+            return h
+    raise ArithmeticError(f"incomplete beta function did not converge for a={a}, b={b}, x={x}")
 
 
 def betainc(a: float, b: float, x: float) -> float:

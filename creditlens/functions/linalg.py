@@ -64,6 +64,8 @@ def orthomax(loadings: np.ndarray, gamma: float, normalize: bool, tol: float = 1
         if new <= crit * (1.0 + tol):
             break
         crit = new
+    else:
+        raise ArithmeticError(f"rotation did not settle within {max_iter} steps")
     b = a @ rot
     if normalize:
         b = b * h[:, None]
@@ -90,33 +92,44 @@ def principal_loadings(eigenvalues: np.ndarray, vectors: np.ndarray, m: int) ->
     return vectors[:, :m] * np.sqrt(np.maximum(eigenvalues[:m], 0.0))
 
 
-def minres(r: np.ndarray, m: int, lo: float = 0.005, hi: float = 1.0, tol: float = 1e-12,
-           max_iter: int = 20000) -> np.ndarray:
+def _bounded_least_squares(a: np.ndarray, b: np.ndarray, top: float) -> np.ndarray:
+    """The x with x'x <= top that minimizes x'ax - 2b'x, for a positive semi-definite `a`."""
+    w, v = np.linalg.eigh(a)
+    w, c = np.maximum(w, 1e-12 * max(w[-1], 1e-300)), v.T @ b
+    shift = 0.0
+    while True:
+        x = c / (w + shift)
+        size = float(np.sqrt(x @ x))
+        if size <= np.sqrt(top) * (1 + 1e-14):
+            return v @ x
+        # Newton's step for 1/|x| = 1/sqrt(top) approaches the multiplier from below.
+        step = size * size / float((x * x / (w + shift)).sum()) * (size / np.sqrt(top) - 1)
+        if shift + step == shift:
+            return v @ x * (np.sqrt(top) / size)
+        shift += step
+
+
+def minres(r: np.ndarray, m: int, lo: float = 0.005, tol: float = 1e-10, max_iter: int = 200000) -> np.ndarray:
     """Common-factor loadings minimizing the off-diagonal residuals of R.
 
-    Iterated principal axes from squared multiple correlations; at a fixed point the
-    off-diagonal least-squares (minimum residual) conditions hold.  Uniquenesses are
-    kept within [lo, hi].
+    Each variable's uniqueness stays at `lo` or above.  One row of loadings at a time is
+    replaced by its best value given the others, a small least-squares problem inside a
+    ball, until no row moves.  The start is one principal-axes step from the squared
+    multiple correlations.
     """
-    p = r.shape[0]
-    smc = 1.0 - 1.0 / np.diag(np.linalg.pinv(r))
-    h2 = np.clip(smc, 1.0 - hi, 1.0 - lo)
-    loads = np.zeros((p, m))
+    start = r.copy()
+    np.fill_diagonal(start, 1.0 - 1.0 / np.diag(np.linalg.pinv(r)))
+    w, v = eigh_desc(start)
+    loads = principal_loadings(w, v, m)
+    rows = np.arange(len(r))
     for _ in range(max_iter):
-        rr = r.copy()
-        np.fill_diagonal(rr, h2)
-        w, v = eigh_desc(rr)
-        loads = v[:, :m] * np.sqrt(np.maximum(w[:m], 0.0))
-        new = np.clip((loads ** 2).sum(axis=1), 1.0 - hi, 1.0 - lo)
-        if np.max(np.abs(new - h2)) < tol:
-            h2 = new
-            break
-        h2 = new
-    # A row whose communality passes the bound (a Heywood case) is shrunk onto it.
-    h = (loads ** 2).sum(axis=1)
-    top = 1.0 - lo
-    scale = np.where(h > top, np.sqrt(top / np.where(h > 0, h, 1.0)), 1.0)
-    return loads * scale[:, None]
+        before = loads.copy()
+        for i in rows:
+            others = loads[rows != i]
+            loads[i] = _bounded_least_squares(others.T @ others, others.T @ r[rows != i, i], 1.0 - lo)
+        if np.abs(loads - before).max() < tol:
+            return loads
+    raise ArithmeticError(f"minimum residual loadings did not settle within {max_iter} sweeps")
 
 
 def partial_correlations(r: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.operators.moments import grouped_moments, per_core_partitions, pooled
+from creditlens.operators.moments import grouped_moments, pooled
 
 
 def _linear(cols: list[str], w: np.ndarray, b: float) -> Column:
@@ -187,7 +187,8 @@ def fit_logit(df: DataFrame, columns: list[str], label: str, c: float = 1.0,
     centring them to sum 0 afterwards (only their differences matter).  Each
     Newton step is damped by halving until the objective decreases enough
     (Armijo); the fit stops when half the Newton decrement falls below
-    `tol` * max(1, objective), or after `max_iter` steps.  Rows must be complete.
+    `tol` * max(1, objective) and raises if `max_iter` steps do not get there.  Rows must
+    be complete.
     """
     labels = sorted(r[0] for r in df.select(label).distinct().collect())
     k, p = len(labels), len(columns)
@@ -195,12 +196,11 @@ def fit_logit(df: DataFrame, columns: list[str], label: str, c: float = 1.0,
     code = F.create_map(*[x for i, lab in enumerate(labels) for x in (F.lit(lab), F.lit(i))])
     data = df.select(*[F.col(col).cast("double").alias(col) for col in columns],
                      code[F.col(label)].alias("_y")).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = per_core_partitions(data)
     weights = np.array([j % d < p for j in range(k * d)])
     free = np.arange(k * d) != k * d - 1
 
     def objective(theta):
-        loss, grad, hess = _loss_terms(rows, columns, k, theta)
+        loss, grad, hess = _loss_terms(data, columns, k, theta)
         penalty = theta * weights / c
         return (loss + 0.5 * float(theta @ penalty), grad + penalty,
                 hess + np.diag(weights / c))
@@ -222,11 +222,15 @@ def fit_logit(df: DataFrame, columns: list[str], label: str, c: float = 1.0,
         while True:
             cand = theta + t * step
             cand_value, cand_grad, cand_hess = objective(cand)
-            if cand_value <= value - 1e-4 * t * decrement + slack or t < 1e-10:
+            if cand_value <= value - 1e-4 * t * decrement + slack:
                 break
             t /= 2
+            if t < 1e-10:
+                raise ArithmeticError("no Newton step lowers the logit's objective")
         theta, value, grad, hess = cand, cand_value, cand_grad, cand_hess
         steps += 1
+    else:
+        raise ArithmeticError(f"the logit did not converge within {max_iter} steps")
     data.unpersist()
     params = theta.reshape(k, d)
     const = params[:, p] - params[:, p].mean()

@@ -2,15 +2,11 @@
 
 All candidate runs -- every requested k times every restart -- advance together:
 one Spark pass per k-means++ seeding step and one per Lloyd step, whatever the
-number of candidates.  Each pass is a single stage: a `mapInPandas` over the
-cached feature rows, read through `coalesce(defaultParallelism)` so that one
-Python worker per core streams several cached partitions and emits one set of
-partial sums (a row per candidate and cluster).  The driver adds those up, so it
-receives at most cores x candidates x k rows of p + 2 numbers per step -- a bound
-set by the cluster and the model, never by the row count -- and no shuffle
-stage is paid per step.  Seeding draws each new centre with probability proportional to D^2 by
-an exponential race keyed on a hash of (seed, candidate, step, row key), so the
-result does not depend on partitioning.
+number of candidates.  Each task turns its cached rows into one set of partial
+sums, and a grouped sum merges them, so the driver receives candidates x k rows
+however many tasks there are.  Seeding draws each new centre with probability
+proportional to D^2 by an exponential race keyed on a hash of (seed, candidate,
+step, row key), so the result does not depend on partitioning.
 """
 
 from __future__ import annotations
@@ -23,8 +19,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.operators.moments import per_core_partitions
-
 _MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -89,21 +83,22 @@ def _seed(rows: DataFrame, keys: list[str], cols: list[str], runs: list[Run], se
                     yield pd.DataFrame({"run": [i], "race": [race], **{f"x{j}": [x[j]] for j in range(p)}})
 
         schema = "run int, race double, " + ", ".join(f"x{j} double" for j in range(p))
-        winners: dict[int, tuple[float, list[float]]] = {}
-        for r in rows.mapInPandas(pick, schema).collect():
-            if r["run"] not in winners or r["race"] < winners[r["run"]][0]:
-                winners[r["run"]] = (r["race"], [r[f"x{j}"] for j in range(p)])
-        for i, (_, x) in winners.items():
-            run = runs[i]
-            run.centres = np.vstack([run.centres, np.array(x, dtype=float)[None, :]])
+        drawn = rows.mapInPandas(pick, schema).groupBy("run").agg(
+            F.min_by(F.array(*[f"x{j}" for j in range(p)]), "race").alias("x"))
+        for i, x in drawn.collect():
+            runs[i].centres = np.vstack([runs[i].centres, x])
+
 
+def _lloyd(rows: DataFrame, cols: list[str], runs: list[Run], steps: int | None = None, tol: float = 1e-18) -> None:
+    """Advance all runs by `steps`, or until each has settled.
 
-def _lloyd(rows: DataFrame, cols: list[str], runs: list[Run], max_iter: int, tol: float) -> None:
+    A run has settled when an update no longer moves its centres beyond rounding, i.e. the
+    assignment is stable.  Its last inertia is then exact.
+    """
     p = len(cols)
-    for _ in range(max_iter):
-        active = [i for i, r in enumerate(runs) if not r.converged]
-        if not active:
-            break
+    done = 0
+    while (active := [i for i, r in enumerate(runs) if not r.converged]) and done != steps:
+        done += 1
         centres = {i: runs[i].centres for i in active}
 
         def step(batches, centres=centres):
@@ -127,7 +122,9 @@ def _lloyd(rows: DataFrame, cols: list[str], runs: list[Run], max_iter: int, tol
 
         schema = "run int, cluster int, n double, sse double, " + ", ".join(f"s{j} double" for j in range(p))
         totals = {i: [np.zeros(c.shape[0]), np.zeros(c.shape), 0.0] for i, c in centres.items()}
-        for r in rows.mapInPandas(step, schema).collect():
+        merged = rows.mapInPandas(step, schema).groupBy("run", "cluster").agg(
+            *[F.sum(c).alias(c) for c in ("n", "sse", *[f"s{j}" for j in range(p)])])
+        for r in merged.collect():
             t = totals[r["run"]]
             t[0][r["cluster"]] += r["n"]
             t[1][r["cluster"]] += np.array([r[f"s{j}"] for j in range(p)])
@@ -145,22 +142,50 @@ def _lloyd(rows: DataFrame, cols: list[str], runs: list[Run], max_iter: int, tol
                 run.converged = True
 
 
+def _best(runs: list[Run]) -> dict[int, Run]:
+    """The run with the lowest inertia for every k."""
+    return {r.k: r for r in sorted(runs, key=lambda r: -r.inertia)}
+
+
+def _improve(rows: DataFrame, keys: list[str], cols: list[str], best: dict[int, Run], seed: int) -> dict[int, Run]:
+    """Better runs found from those of neighbouring k.
+
+    Every k starts again from the best run for k - 1 with a newly drawn centre (five draws)
+    and from the one for k + 1 without one of its centres, until no inertia falls by more
+    than a thousandth.  Ten steps tell which starts are worth settling.
+    """
+    while True:
+        seed += 1
+        runs = []
+        for k in best:
+            if k - 1 in best:
+                runs += [Run(k, i, best[k - 1].centres) for i in range(5)]
+            if k + 1 in best:
+                runs += [Run(k, i, np.delete(best[k + 1].centres, i, axis=0)) for i in range(k + 1)]
+        _seed(rows, keys, cols, runs, seed)
+        _lloyd(rows, cols, runs, steps=10)
+        better = {k: r for k, r in _best(runs).items() if r.inertia < 0.999 * best[k].inertia}
+        if not better:
+            return best
+        best = best | better
+
+
 def kmeans_search(rows: DataFrame, keys: list[str], cols: list[str], ks: list[int], n_init: int = 10,
-                  seed: int = 42, max_iter: int = 300, tol: float = 1e-18) -> dict[int, Run]:
-    """Best of `n_init` k-means++ runs for every k in `ks`, by final inertia."""
+                  seed: int = 42) -> dict[int, Run]:
+    """Best of `n_init` k-means++ runs for every k in `ks`, by final inertia.
+
+    With several k, the runs of neighbouring k also improve each other.  All returned runs
+    have settled.
+    """
     data = rows.select(*keys, *cols).persist(StorageLevel.MEMORY_AND_DISK)
     runs = [Run(k, r, np.zeros((0, len(cols)))) for k in ks for r in range(n_init)]
-    per_core = per_core_partitions(data)
-    _seed(per_core, keys, cols, runs, seed)
-    # A run stops when an update no longer moves its centres beyond rounding, i.e. the
-    # assignment is stable: a Lloyd fixed point.  Its last inertia is then exact.
-    _lloyd(per_core, cols, runs, max_iter, tol)
-    best: dict[int, Run] = {}
-    for r in runs:
-        if r.k not in best or r.inertia < best[r.k].inertia:
-            best[r.k] = r
+    _seed(data, keys, cols, runs, seed)
+    if len(ks) > 1:
+        _lloyd(data, cols, runs, steps=10)
+        runs = list(_improve(data, keys, cols, _best(runs), seed).values())
+    _lloyd(data, cols, runs)
     data.unpersist()
-    return best
+    return _best(runs)
 
 
 def nearest(cols: list[str], centres: np.ndarray) -> tuple[Column, Column]:

@@ -114,7 +114,7 @@ def rule_breaks(ratio_filings: DataFrame, firms: DataFrame, sectors: DataFrame)
     semi-joins against the key sets, which Spark broadcasts when they are small.
     """
     rows = ratio_filings.select("filing_id", "firm_id", "fiscal_year", "sector_id",
-                                nan_to_null("empl_num"), nan_to_null("k8")).dropDuplicates()
+                                nan_to_null("empl_num"), nan_to_null("k8"))
     known_firm = firms.select(F.col("firm_id").alias("_firm"), F.lit(True).alias("_has_firm")).distinct()
     known_sector = sectors.select(F.col("sector_id").alias("_sector"), F.lit(True).alias("_has_sector"))
     flagged = (rows.join(known_firm, rows.firm_id == known_firm._firm, "left")

@@ -99,15 +99,14 @@ def deviations(df: DataFrame, y: str, pred: str, span: int = 3) -> DataFrame:
 
 def deviation_summary(df: DataFrame, y: str, pred: str, good_above: float = 0.95) -> DataFrame:
     """Exact share, within-one share, mean and median deviation, and the verdict."""
-    from creditlens.operators.quantiles import exact_median
-    d = df.select((F.col(pred) - F.col(y)).cast("double").alias("d"))
-    row = d.agg(F.avg((F.col("d") == 0).cast("double")).alias("exact_share"),
-                F.avg((F.abs("d") <= 1).cast("double")).alias("within_one_share"),
-                F.avg("d").alias("mean_deviation"))
-    med = exact_median(d, "d").select(F.col("value").alias("median_deviation"))
-    both = row.withColumn("_g", F.lit(0)).join(F.broadcast(med.withColumn("_g", F.lit(0))), "_g", "left")
-    return both.select("exact_share", "within_one_share", "mean_deviation", "median_deviation",
-                       (F.col("within_one_share") > good_above).alias("good"))
+    d, n = F.col("d"), F.col("n")
+    counts = (df.groupBy((F.col(pred) - F.col(y)).cast("double").alias("d")).agg(F.count("*").alias("n"))
+              .where(d.isNotNull()))  # one row per deviation that occurs
+    row = counts.agg((F.sum(F.when(d == 0, n).otherwise(0)) / F.sum(n)).alias("exact_share"),
+                     (F.sum(F.when(F.abs(d) <= 1, n).otherwise(0)) / F.sum(n)).alias("within_one_share"),
+                     (F.sum(d * n) / F.sum(n)).alias("mean_deviation"),
+                     F.percentile(d, 0.5, n).alias("median_deviation"))
+    return row.withColumn("good", F.col("within_one_share") > good_above)
 
 
 BANDS = ["<=-2", "-1", "0", "+1", ">=+2"]
@@ -127,10 +126,11 @@ def best_worst(df: DataFrame, y: str, pred: str) -> DataFrame:
     """Classes with the highest and lowest recall; ties to the lower rating."""
     per = df.groupBy(F.col(y).alias("rating")).agg(
         F.avg((F.col(y) == F.col(pred)).cast("double")).alias("recall"))
-    best = per.agg(F.min_by(F.struct("rating", "recall"), F.struct(-F.col("recall"), F.col("rating"))).alias("b"))
-    worst = per.agg(F.min_by(F.struct("rating", "recall"), F.struct(F.col("recall"), F.col("rating"))).alias("b"))
-    return (best.select(F.lit("best").alias("which"), "b.*")
-            .unionByName(worst.select(F.lit("worst").alias("which"), "b.*")))
+    ends = per.agg(F.min_by(F.struct("rating", "recall"), F.struct(-F.col("recall"), F.col("rating"))).alias("best"),
+                   F.min_by(F.struct("rating", "recall"), F.struct(F.col("recall"), F.col("rating"))).alias("worst"))
+    return ends.select(F.inline(F.array(*[
+        F.struct(F.lit(which).alias("which"), F.col(f"{which}.rating"), F.col(f"{which}.recall"))
+        for which in ("best", "worst")])))
 
 
 def model_comparison(df: DataFrame, y: str, preds: dict[str, str]) -> DataFrame:

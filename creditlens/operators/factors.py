@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.functions import linalg
@@ -80,84 +80,25 @@ def loadings_frame(spark, columns: list[str], loadings: np.ndarray, name: str =
     return spark.createDataFrame(rows, f"{name} int, column string, loading double")
 
 
-def noise_eigenvalues(keys: DataFrame, key_cols: list[str], p: int, reps: int, seed: int = 42) -> DataFrame:
-    """Correlation eigenvalues of `reps` tables of i.i.d. standard normal noise.
+def noise_eigenvalues(spark: SparkSession, n: int, p: int, reps: int, seed: int = 42) -> DataFrame:
+    """Correlation eigenvalues of `reps` tables of n rows and p columns of standard normal noise.
 
-    Each noise table has one row per row of `keys` and p columns, so the work grows
-    with the data.  Values are a hash of (seed, row key, replicate, column) mapped
-    through Box-Muller, so they do not depend on partitioning.  Every partition
-    accumulates per-replicate cross-product sums with numpy; a grouped sum merges
-    them, and one Arrow UDF per replicate finishes the p x p eigenvalues.
-    Returns rows (rep, component, eigenvalue).
+    The scatter matrix of such a table has a Wishart distribution with n - 1 degrees of
+    freedom.  It is drawn directly, as the product of a triangular matrix of normals and
+    chi values (Bartlett's decomposition), so the cost does not depend on n.  Each replicate
+    has its own seed.  Returns rows (rep, component, eigenvalue).
     """
-    ia, ib = np.triu_indices(p)
-    mask64 = np.uint64(0xFFFFFFFFFFFFFFFF)
-
-    def mix(x: np.ndarray) -> np.ndarray:
-        # splitmix64 finalizer on uint64 arrays
-        x = (x + np.uint64(0x9E3779B97F4A7C15)) & mask64
-        x = ((x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)) & mask64
-        x = ((x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)) & mask64
-        return x ^ (x >> np.uint64(31))
-
-    def partial(batches):
-        acc_n = 0
-        acc_s = np.zeros((reps, p))
-        acc_ss = np.zeros((reps, p, p))
-        pairs = np.arange((p + 1) // 2, dtype=np.uint64)
+    if n <= p:
+        raise ValueError(f"{n} rows are too few for {p} columns")
+
+    def draw(batches):
         for b in batches:
-            if len(b) == 0:
-                continue
-            base = np.zeros(len(b), dtype=np.uint64)
-            with np.errstate(over="ignore"):
-                for c in key_cols:
-                    base = mix(base ^ b[c].to_numpy().astype(np.int64).view(np.uint64))
-                base = mix(base ^ np.uint64(seed))
-                for r in range(reps):
-                    # One Box-Muller pair (two normals) per pair of columns.
-                    h = mix(base[:, None] ^ mix(np.uint64(r) * np.uint64(1 << 20) + pairs)[None, :])
-                    h2 = mix(h ^ np.uint64(0xD6E8FEB86659FD93))
-                    u1 = ((h >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
-                    u2 = ((h2 >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
-                    radius, angle = np.sqrt(-2.0 * np.log(u1)), 2.0 * np.pi * u2
-                    x = np.hstack([radius * np.cos(angle), radius * np.sin(angle)])[:, :p]
-                    acc_s[r] += x.sum(axis=0)
-                    acc_ss[r] += x.T @ x
-            acc_n += len(b)
-        if acc_n == 0:
-            return
-        # One frame for all replicates: reps x p(p+1)/2 rows of partial sums.
-        yield pd.DataFrame({"rep": np.repeat(np.arange(reps, dtype="int32"), len(ia)),
-                            "ia": np.tile(ia.astype("int32"), reps), "ib": np.tile(ib.astype("int32"), reps),
-                            "n": float(acc_n), "si": acc_s[:, ia].ravel(), "sj": acc_s[:, ib].ravel(),
-                            "sij": acc_ss[:, ia, ib].ravel()})
-
-    schema = "rep int, ia int, ib int, n double, si double, sj double, sij double"
-    # Generating reps x p normals per row is compute-bound: give every core rows to work
-    # on (a round-robin shuffle of the key columns, only when partitions are fewer than
-    # cores; the noise is keyed by row, so the result does not depend on it).
-    ids = keys.select(*key_cols)
-    cores = keys.sparkSession.sparkContext.defaultParallelism
-    if ids.rdd.getNumPartitions() < cores:
-        ids = ids.repartition(cores)
-    sums = (ids.mapInPandas(partial, schema)
-            .groupBy("rep", "ia", "ib").agg(F.sum("n").alias("n"), F.sum("si").alias("si"),
-                                            F.sum("sj").alias("sj"), F.sum("sij").alias("sij")))
-
-    def eig(pdf: pd.DataFrame) -> pd.DataFrame:
-        n = pdf["n"].iloc[0]
-        a, b = pdf["ia"].to_numpy(), pdf["ib"].to_numpy()
-        c = np.zeros((p, p))
-        c[a, b] = pdf["sij"].to_numpy()
-        c[b, a] = pdf["sij"].to_numpy()
-        s = np.zeros(p)
-        diag = a == b
-        s[a[diag]] = pdf["si"].to_numpy()[diag]
-        mean = s / n
-        cov = c - n * np.outer(mean, mean)
-        d = np.sqrt(np.diag(cov))
-        w = np.sort(np.linalg.eigvalsh(cov / np.outer(d, d)))[::-1]
-        return pd.DataFrame({"rep": int(pdf["rep"].iloc[0]), "component": np.arange(1, p + 1, dtype="int32"),
-                             "eigenvalue": w})
-
-    return sums.groupBy("rep").applyInPandas(eig, "rep int, component int, eigenvalue double")
+            for rep in b["id"]:
+                rng = np.random.default_rng([seed, int(rep)])
+                root = np.tril(rng.standard_normal((p, p)), -1) + np.diag(np.sqrt(rng.chisquare(n - 1 - np.arange(p))))
+                scatter = root @ root.T
+                d = np.sqrt(np.diag(scatter))
+                yield pd.DataFrame({"rep": int(rep), "component": np.arange(1, p + 1, dtype="int32"),
+                                    "eigenvalue": np.linalg.eigvalsh(scatter / np.outer(d, d))[::-1]})
+
+    return spark.range(reps).mapInPandas(draw, "rep int, component int, eigenvalue double")

@@ -22,17 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def per_core_partitions(rows: DataFrame) -> DataFrame:
-    """`rows` read as one partition group per core (a narrow coalesce, no shuffle).
-
-    Iterative fits scan cached rows once per step; read this way, each core's
-    task streams several cached partitions and emits one set of partial sums, so
-    a step's partial results number at most the core count.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(cores) if rows.rdd.getNumPartitions() > cores else rows
-
-
 @dataclass(frozen=True)
 class Moments:
     """n, mean vector and centred scatter matrix (sum of outer products) of complete rows."""

@@ -11,6 +11,7 @@ from pyspark.sql.types import NumericType
 
 from creditlens.operators.profile import distinct_counts
 from creditlens.operators.quantiles import exact_median, long_quantiles, melt
+from creditlens.session import broadcast_if_small, cut_lineage
 from creditlens.schema import k_number
 
 RATIO_NAME = re.compile(r"^k[0-9]+$", re.IGNORECASE)
@@ -77,9 +78,9 @@ def require_rows(df: DataFrame, min_rows: int = 10) -> int:
 
 def median_fill_cells(df: DataFrame, columns: list[str], keys: list[str]) -> DataFrame:
     """One row per missing cell with the column median that fills it."""
-    medians = long_quantiles(df, columns, [0.5]).select("column", F.col("value").alias("median"))
+    medians = cut_lineage(long_quantiles(df, columns, [0.5]).select("column", F.col("value").alias("median")))
     missing = melt(df, columns, keys).where(F.col("value").isNull())
-    return missing.join(medians, "column").select(*keys, "column", F.col("median").alias("value"))
+    return missing.join(broadcast_if_small(medians), "column").select(*keys, "column", F.col("median").alias("value"))
 
 
 def impute(df: DataFrame, columns: list[str], how: str = "median") -> DataFrame:
@@ -97,10 +98,10 @@ def impute(df: DataFrame, columns: list[str], how: str = "median") -> DataFrame:
 
 def quantile_trim_counts(df: DataFrame, columns: list[str], upper: float = 0.99) -> DataFrame:
     """Per column: the interpolated upper quantile and counts kept (<=) and removed (>)."""
-    thr = long_quantiles(df, columns, [upper]).select("column", F.col("value").alias("threshold"))
+    thr = cut_lineage(long_quantiles(df, columns, [upper]).select("column", F.col("value").alias("threshold")))
     long = melt(df, columns).where(F.col("value").isNotNull())
     x = F.col("value")
-    counts = long.join(thr, "column").groupBy("column").agg(
+    counts = long.join(broadcast_if_small(thr), "column").groupBy("column").agg(
         F.count_if(x <= F.col("threshold")).alias("kept"),
         F.count_if(x > F.col("threshold")).alias("removed"))
     return thr.join(counts, "column").select(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from creditlens.operators.quantiles import long_quantiles, melt
+from creditlens.session import broadcast_if_small, cut_lineage
 
 
 def _is_floating(df: DataFrame, column: str) -> bool:
@@ -25,19 +26,6 @@ def present(df: DataFrame, column: str) -> Column:
     return c.isNotNull() & ~F.isnan(c) if _is_floating(df, column) else c.isNotNull()
 
 
-def _unpivot_one_row(agg_row: DataFrame, columns: list[str], fields: dict[str, str],
-                     types: dict[str, str] | None = None) -> DataFrame:
-    """Turn a one-row aggregate with `<field>__<column>` cells into one row per column."""
-    types = types or {}
-    structs = []
-    for i, c in enumerate(columns):
-        cells = [F.lit(c).alias("column"), F.lit(i + 1).alias("position")]
-        for f, kind in fields.items():
-            cells.append(F.col(f"`{f}__{c}`").cast(kind).alias(f))
-        structs.append(F.struct(*cells))
-    return agg_row.select(F.inline(F.array(*structs)))
-
-
 def table_info(df: DataFrame) -> DataFrame:
     """Each column's name, 1-based position, Spark type, present-value count and row count."""
     aggs = [F.count_if(present(df, c)).alias(f"non_null__{c}") for c in df.columns]
@@ -67,15 +55,17 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 
 def distinct_counts(df: DataFrame, columns: list[str], null_is_value: bool) -> DataFrame:
-    """Exact number of distinct values per column; NULL counts as one value if asked."""
-    aggs = []
-    for c in columns:
-        n = F.count_distinct(F.col(c))
-        if null_is_value:
-            n = n + F.max(F.col(c).isNull().cast("int"))
-        aggs.append(n.alias(f"distinct_values__{c}"))
-    row = df.agg(*aggs)
-    return _unpivot_one_row(row, columns, {"distinct_values": "bigint"}).drop("position")
+    """Exact number of distinct values per column; NULL counts as one value if asked.
+
+    Only (column, value) pairs are shuffled, after each task has dropped its repeats.
+    """
+    kind = "double" if all(_is_floating(df, c) for c in columns) else "string"
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast(kind).alias("value")) for c in columns])
+    values = df.select(F.inline(pairs)).distinct()
+    per = values.groupBy("column").agg(F.count("*" if null_is_value else "value").alias("n"))
+    grid = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    return F.broadcast(grid).join(per, "column", "left").select(
+        "column", F.coalesce("n", F.lit(0)).cast("bigint").alias("distinct_values"))
 
 
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -195,11 +185,11 @@ def histogram_long(long: DataFrame, keys: list[str], bins=20, bins_from_n=None)
                                       F.count("value").alias("_n"))
     const = F.col("_min") == F.col("_max")
     nb = bins_from_n(F.col("_n")) if bins_from_n else F.lit(int(bins))
-    bounds = stats.select(
+    bounds = cut_lineage(stats.select(
         *keys,
         F.when(const, F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo"),
         F.when(const, F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"),
-        F.greatest(nb.cast("int"), F.lit(1)).alias("bins"))
+        F.greatest(nb.cast("int"), F.lit(1)).alias("bins")))
     width = (F.col("_hi") - F.col("_lo")) / F.col("bins")
     guess = F.least(F.greatest(F.floor((F.col("value") - F.col("_lo")) / width).cast("int") + 1,
                                F.lit(1)), F.col("bins"))
@@ -209,7 +199,7 @@ def histogram_long(long: DataFrame, keys: list[str], bins=20, bins_from_n=None)
     bin_of = (F.when((F.col("value") < edge_lo) & (F.col("_b0") > 1), F.col("_b0") - 1)
               .when((F.col("value") >= edge_hi) & (F.col("_b0") < F.col("bins")), F.col("_b0") + 1)
               .otherwise(F.col("_b0")))
-    binned = (values.join(bounds, keys).withColumn("_b0", guess)
+    binned = (values.join(broadcast_if_small(bounds), keys).withColumn("_b0", guess)
               .select(*keys, bin_of.alias("bin")))
     counts = binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("count"))
     domain = bounds.select(*keys, "bins", "_lo", "_hi",
@@ -235,22 +225,27 @@ def sturges_bins(n: Column) -> Column:
     return F.greatest(F.length(F.bin(n.cast("long"))), F.lit(1))
 
 
-def box_stats(df: DataFrame, columns: list[str], whisker: float = 1.5) -> DataFrame:
-    """Quartiles, whiskers (furthest values inside the 1.5 IQR fences) and outlier counts."""
-    qs = wide_quantiles(df, columns, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+def box_stats(df: DataFrame, columns: list[str], whisker: float = 1.5, keys: list[str] | None = None) -> DataFrame:
+    """Quartiles, whiskers (furthest values inside the 1.5 IQR fences) and outlier counts.
+
+    One row per column, or per group of `keys` (without NULLs) and column.
+    """
+    group = [*(keys or []), "column"]
+    qs = wide_quantiles(df, columns, {"q1": 0.25, "median": 0.5, "q3": 0.75}, keys)
     iqr = F.col("q3") - F.col("q1")
-    fences = qs.select("column", "q1", "median", "q3",
-                       (F.col("q1") - whisker * iqr).alias("_flo"),
-                       (F.col("q3") + whisker * iqr).alias("_fhi"))
-    long = melt(df, columns).where(F.col("value").isNotNull())
+    fences = cut_lineage(qs.select(*group, "q1", "median", "q3",
+                                   (F.col("q1") - whisker * iqr).alias("_flo"),
+                                   (F.col("q3") + whisker * iqr).alias("_fhi")))
+    long = melt(df, columns, keys).where(F.col("value").isNotNull())
     x = F.col("value")
-    agg = long.join(fences, "column").groupBy("column").agg(
+    agg = long.join(broadcast_if_small(fences), group).groupBy(*group).agg(
+        F.count("*").alias("rows"),
         F.min(F.when(x >= F.col("_flo"), x)).alias("whisker_lo"),
         F.max(F.when(x <= F.col("_fhi"), x)).alias("whisker_hi"),
         F.count_if(x < F.col("_flo")).alias("outliers_lo"),
         F.count_if(x > F.col("_fhi")).alias("outliers_hi"))
-    return fences.join(agg, "column").select(
-        "column", "q1", "median", "q3", "whisker_lo", "whisker_hi",
+    return fences.join(agg, group).select(
+        *group, "rows", "q1", "median", "q3", "whisker_lo", "whisker_hi",
         F.col("outliers_lo").cast("bigint"), F.col("outliers_hi").cast("bigint"))
 
 

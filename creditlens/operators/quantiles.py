@@ -2,56 +2,68 @@
 
 Spark's exact `percentile` merges every distinct value of a group in a single
 buffer, so one hot group (or a global quantile over a huge table) lands in one
-task.  Here each requested rank is found in three distributed passes:
-
-1. a `percentile_approx` sketch per group brackets the rank between two
-   observed values lo <= hi (the sketch has bounded memory per task);
-2. one counting pass gives, per group and probability, the rows below lo,
-   equal to lo, strictly inside (lo, hi) and equal to hi;
-3. only the rows strictly inside the bracket -- a sliver of about
-   8 * n / accuracy rows, however heavily values repeat -- are ranked with a
-   window to read off the exact order statistic.
-
-A sliver still grows with n, and each one is ranked in a single task.  While
-any sliver holds more than `max_bracket_rows` rows, the brackets are narrowed:
-one more pass sketches only the rows inside each wide bracket on a fixed grid
-of percentages, takes the grid values around the target ranks as new bounds,
-and recounts.  A narrowed bracket is accepted only if it still holds its
-ranks, so every step keeps the result exact; each step shrinks a sliver about
-400-fold.  If a bracket ever misses its rank the group falls back to its full
-range, which is slow but still exact.
-
-The per-(group, probability) bracket table is checkpointed under
-spark.checkpoint.dir, so the final ranking pass does not recompute the
-sketch and counting passes, and plans that chain quantiles stay small.
+task.  Here a quantile is found by narrowing:
+
+1. a `percentile_approx` sketch per group gives cut points next to the wanted
+   ranks (the sketch has bounded memory per task);
+2. one pass sorts every value into the cells between and on the cut points and
+   keeps each cell's count, minimum and maximum.  The counts tell which cell
+   holds a wanted rank; a cell of one distinct value is the answer itself;
+3. the rows of the other cells in question -- a sliver of about 8 * n / accuracy
+   rows -- are ranked with a window.  A sliver that is still too large for one
+   task is first cut into cells again, as often as needed.
+
+The cut points are a table of one row per group.  It is broadcast after its
+rows have been counted, so the values are counted where they are read and no
+pass shuffles them by group; with very many groups Spark joins by shuffle.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditlens.session import cut_lineage
+from creditlens.session import broadcast_if_small, cut_lineage
 
-# Rows a single window partition may rank; wider brackets are narrowed first.
+# Rows a single window partition may rank; larger cells are cut again first.
 MAX_BRACKET_ROWS = 2_000_000
-# Percentages (0, 1/GRID, ..., 1) sketched inside a bracket when narrowing it.
-NARROW_GRID = 1000
-# Narrowing steps at most; each shrinks a bracket about 400-fold.
-NARROW_STEPS = 6
-
-
-def _rank_targets(n, q: float, method: str):
-    """0-based order statistics needed for probability q and the weight of the upper one."""
-    pos = (n - 1) * F.lit(float(q))
-    r0 = F.floor(pos).cast("long")
-    if method == "lower":
-        return r0, r0, F.lit(0.0)
-    frac = pos - r0
-    r1 = F.when(frac > 0, r0 + 1).otherwise(r0)
-    return r0, r1, frac
+# Cut points, as shares of the rows, for a cell that is cut again.
+GRID = [i / 50 for i in range(51)]
+
+
+def _cells(v: DataFrame, shares: list[float], accuracy: int) -> DataFrame:
+    """Count, range and number of smaller values of each cell: `_g, _n, _lo, _hi, _before`."""
+    cuts = cut_lineage(v.groupBy("_g").agg(F.percentile_approx("_v", shares, accuracy).alias("_cuts")))
+    place = F.lit(0)
+    for i in range(len(shares)):
+        cut = F.col("_cuts")[i]
+        place = place + (F.col("_v") > cut).cast("int") + (F.col("_v") >= cut).cast("int")
+    cells = (v.join(broadcast_if_small(cuts), "_g").groupBy("_g", place.alias("_cell"))
+             .agg(F.count("*").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")))
+    up_to = F.sum("_n").over(Window.partitionBy("_g").orderBy("_cell"))
+    return cut_lineage(cells.select("_g", "_n", "_lo", "_hi", (up_to - F.col("_n")).alias("_before")))
+
+
+def _locate(v: DataFrame, cells: DataFrame, asked: DataFrame, accuracy: int, max_rows: int) -> DataFrame:
+    """The rows of `asked` with `value`, the 0-based order statistic `_r` of their group `_g`."""
+    r = F.col("_r")
+    hits = cut_lineage(asked.join(cells, "_g").where((r >= F.col("_before")) & (r < F.col("_before") + F.col("_n"))))
+    flat = hits.where("_lo = _hi").select(*asked.columns, F.col("_lo").alias("value"))
+    mixed = hits.where("_lo < _hi")
+    widest = mixed.agg(F.max("_n")).first()[0]
+    if widest is None:
+        return flat
+    cell = F.struct("_g", "_lo").alias("_g")
+    sliver = (v.join(broadcast_if_small(mixed.select("_g", "_lo", "_hi").distinct()), "_g")
+              .where(F.col("_v").between(F.col("_lo"), F.col("_hi"))).select(cell, "_v"))
+    inner = mixed.select(cell, (r - F.col("_before")).alias("_r"), F.struct(*asked.columns).alias("_asked"))
+    if widest > max_rows:
+        found = _locate(sliver, _cells(sliver, GRID, accuracy), inner, accuracy, max_rows)
+    else:
+        rank = F.row_number().over(Window.partitionBy("_g").orderBy("_v")).cast("long") - 1
+        found = sliver.select("_g", rank.alias("_r"), F.col("_v").alias("value")).join(
+            broadcast_if_small(inner), ["_g", "_r"])
+    return flat.unionByName(found.select("_asked.*", "value"))
 
 
 def exact_quantiles(values: DataFrame, value: str, probs: list[float],
@@ -64,140 +76,27 @@ def exact_quantiles(values: DataFrame, value: str, probs: list[float],
     NULL values are skipped.  Returns `keys..., prob, n, value` for groups with at
     least one non-NULL value.
     """
-    out_keys = list(keys or [])
+    keys = list(keys or [])
     # Group keys travel as one struct so that a NULL group (e.g. an unknown sector) still
-    # matches itself in the equi-joins below.  Without keys every row is one group, and the
-    # per-probability tables (exactly len(probs) rows) are broadcast.
-    gk = F.struct(*[F.col(k) for k in out_keys]) if out_keys else F.lit(0)
-    keys = ["_gk"]
-    small = (lambda d: F.broadcast(d)) if not out_keys else (lambda d: d)
+    # matches itself in the equi-joins.
+    group = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
+    v = values.select(group.alias("_g"), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     probs = [float(q) for q in probs]
-    v = values.select(gk.alias("_gk"), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     margin = 4.0 / accuracy
-    bracket = []
-    for q in probs:
-        bracket += [max(0.0, q - margin), min(1.0, q + margin)]
-    stats = v.groupBy(*keys).agg(
-        F.count("_v").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
-        F.percentile_approx("_v", bracket, accuracy).alias("_ap"))
-    per_prob = stats.select(*keys, "_n", "_min", "_max", F.inline(F.array(*[
-        F.struct(F.lit(q).alias("prob"), F.col("_ap")[2 * i].alias("_lo"),
-                 F.col("_ap")[2 * i + 1].alias("_hi"))
-        for i, q in enumerate(probs)])))
-
-    # Pass 2: where do the sketch values sit among the data?
-    joined = v.join(small(per_prob), keys)
-    x, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
-    counts = joined.groupBy(*keys, "prob").agg(
-        F.first("_n").alias("_n"), F.first("_min").alias("_min"), F.first("_max").alias("_max"),
-        F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"),
-        F.count_if(x < lo).alias("_below"), F.count_if(x == lo).alias("_eq_lo"),
-        F.count_if((x > lo) & (x < hi)).alias("_mid"),
-        F.count_if((x == hi) & (hi > lo)).alias("_eq_hi"),
-        F.count_if(x == F.col("_min")).alias("_eq_min"),
-        F.count_if((x == F.col("_max")) & (F.col("_max") > F.col("_min"))).alias("_eq_max"))
-
-    per_q = []
-    for q in probs:
-        r0, r1, frac = _rank_targets(F.col("_n"), q, method)
-        per_q.append(F.struct(F.lit(q).alias("_q"), r0.alias("_r0"), r1.alias("_r1"),
-                              frac.alias("_frac")))
-    targets = F.filter(F.array(*per_q), lambda s: s["_q"] == F.col("prob"))[0]
-    checked = counts.withColumn("_t", targets).select("*", "_t.*").drop("_t", "_q")
-    inside = (F.col("_below") <= F.col("_r0")) & (
-        F.col("_r1") < F.col("_below") + F.col("_eq_lo") + F.col("_mid") + F.col("_eq_hi"))
-    bounds = checked.select(
-        *keys, "prob", "_n", "_r0", "_r1", "_frac",
-        F.when(inside, F.col("_lo")).otherwise(F.col("_min")).alias("_lo"),
-        F.when(inside, F.col("_hi")).otherwise(F.col("_max")).alias("_hi"),
-        F.when(inside, F.col("_below")).otherwise(F.lit(0)).alias("_below"),
-        F.when(inside, F.col("_eq_lo")).otherwise(F.col("_eq_min")).alias("_eq_lo"),
-        F.when(inside, F.col("_mid")).otherwise(
-            F.col("_n") - F.col("_eq_min") - F.col("_eq_max")).alias("_mid"))
-    bounds = _narrow(v, cut_lineage(bounds), keys, small, accuracy, max_bracket_rows)
-
-    # Pass 3: rank the rows strictly inside each bracket.
-    need = bounds.select(*keys, "prob", "_lo", "_hi",
-                         (F.col("_r0") - F.col("_below") - F.col("_eq_lo") + 1).alias("_k0"),
-                         (F.col("_r1") - F.col("_below") - F.col("_eq_lo") + 1).alias("_k1"))
-    cand = v.join(small(need), keys).where(
-        (F.col("_v") > F.col("_lo")) & (F.col("_v") < F.col("_hi")))
-    w = Window.partitionBy(*keys, "prob").orderBy("_v")
-    picked = (cand.withColumn("_rn", F.row_number().over(w))
-              .groupBy(*keys, "prob")
-              .agg(F.max(F.when(F.col("_rn") == F.col("_k0"), F.col("_v"))).alias("_m0"),
-                   F.max(F.when(F.col("_rn") == F.col("_k1"), F.col("_v"))).alias("_m1")))
-
-    def resolve(r, mid_value):
-        off = r - F.col("_below")
-        return (F.when(off < F.col("_eq_lo"), F.col("_lo"))
-                .when(off < F.col("_eq_lo") + F.col("_mid"), mid_value)
-                .otherwise(F.col("_hi")))
-
-    res = bounds.join(small(picked), [*keys, "prob"], "left")
-    v0 = resolve(F.col("_r0"), F.col("_m0"))
-    v1 = resolve(F.col("_r1"), F.col("_m1"))
-    out = v0 + (v1 - v0) * F.col("_frac")
-    return res.select(*[F.col("_gk")[k].alias(k) for k in out_keys], "prob", F.col("_n").alias("n"),
-                      F.when(F.col("_frac") > 0, out).otherwise(v0).alias("value"))
-
-
-def _clamp(i):
-    """A grid index kept inside the sketched array."""
-    return F.least(F.greatest(i, F.lit(0)), F.lit(NARROW_GRID))
-
-
-def _narrow(v: DataFrame, bounds: DataFrame, keys: list[str], small, accuracy: int,
-            max_rows: int) -> DataFrame:
-    """Shrink brackets holding more than `max_rows` rows until none does.
-
-    `bounds` columns: keys, prob, _n, _r0, _r1, _frac, _lo, _hi, _below (rows
-    < _lo), _eq_lo (rows == _lo) and _mid (rows strictly inside).  Each step
-    reads only the rows inside the wide brackets.
-    """
-    grid = [i / NARROW_GRID for i in range(NARROW_GRID + 1)]
-    margin = 1.0 / NARROW_GRID + 2.0 / accuracy
-    for _ in range(NARROW_STEPS):
-        widest = bounds.agg(F.max("_mid")).first()[0]
-        if widest is None or widest <= max_rows:
-            break
-        wide = bounds.where(F.col("_mid") > max_rows)
-        sliver = v.join(small(wide.select(*keys, "prob", "_lo", "_hi")), keys).where(
-            (F.col("_v") > F.col("_lo")) & (F.col("_v") < F.col("_hi")))
-        sketch = sliver.groupBy(*keys, "prob").agg(F.percentile_approx("_v", grid, accuracy).alias("_g"))
-        # 0-based positions of the two target ranks among the rows inside the bracket.
-        base = F.col("_below") + F.col("_eq_lo")
-        s0, s1, m = F.col("_r0") - base, F.col("_r1") - base, F.col("_mid")
-        i_lo = F.floor((s0 / m - margin) * NARROW_GRID).cast("int")
-        i_hi = F.ceil(((s1 + 1) / m + margin) * NARROW_GRID).cast("int")
-        keep_lo = (s0 < 0) | (i_lo < 0)
-        keep_hi = (s1 >= m) | (i_hi > NARROW_GRID)
-        picked = wide.join(sketch, [*keys, "prob"]).select(
-            *keys, "prob",
-            F.when(keep_lo, F.col("_lo")).otherwise(F.col("_g")[_clamp(i_lo)]).alias("_a"),
-            F.when(keep_hi, F.col("_hi")).otherwise(F.col("_g")[_clamp(i_hi)]).alias("_b"))
-        x, a, b = F.col("_v"), F.col("_a"), F.col("_b")
-        counted = sliver.join(picked, [*keys, "prob"]).groupBy(*keys, "prob").agg(
-            F.first("_a").alias("_a"), F.first("_b").alias("_b"),
-            F.count_if(x < a).alias("_lt_a"), F.count_if(x <= a).alias("_le_a"),
-            F.count_if(x < b).alias("_lt_b"), F.count_if(x <= b).alias("_le_b"))
-        old = bounds.join(counted, [*keys, "prob"], "left")
-        lq = F.col("_below") + F.col("_eq_lo")
-        a_moved = F.col("_a") > F.col("_lo")
-        b_moved = F.col("_b") < F.col("_hi")
-        below2 = F.when(a_moved, lq + F.col("_lt_a")).otherwise(F.col("_below"))
-        le_a2 = F.when(a_moved, lq + F.col("_le_a")).otherwise(lq)
-        lt_b2 = F.when(b_moved, lq + F.col("_lt_b")).otherwise(lq + F.col("_mid"))
-        holds = (F.col("_a").isNotNull() & (below2 <= F.col("_r0"))
-                 & (~b_moved | (F.col("_r1") < lq + F.col("_le_b"))))
-        bounds = cut_lineage(old.select(
-            *keys, "prob", "_n", "_r0", "_r1", "_frac",
-            F.when(holds, F.col("_a")).otherwise(F.col("_lo")).alias("_lo"),
-            F.when(holds, F.col("_b")).otherwise(F.col("_hi")).alias("_hi"),
-            F.when(holds, below2).otherwise(F.col("_below")).alias("_below"),
-            F.when(holds, le_a2 - below2).otherwise(F.col("_eq_lo")).alias("_eq_lo"),
-            F.when(holds, lt_b2 - le_a2).otherwise(F.col("_mid")).alias("_mid")))
-    return bounds
+    cells = _cells(v, sorted({min(1.0, max(0.0, q + d)) for q in probs for d in (-margin, margin)}), accuracy)
+
+    position = (F.col("n") - 1) * F.col("prob")
+    share = F.lit(0.0) if method == "lower" else position - F.floor(position)
+    asked = (cells.groupBy("_g").agg(F.sum("_n").alias("n"))
+             .select("_g", "n", F.explode(F.array(*[F.lit(q) for q in probs])).alias("prob"))
+             .select("_g", "n", "prob", share.alias("_share"), F.floor(position).alias("_r0"))
+             .select("_g", "n", "prob", "_share", F.explode(F.when(
+                 F.col("_share") > 0, F.array(F.col("_r0"), F.col("_r0") + 1)).otherwise(F.array("_r0"))).alias("_r")))
+    found = _locate(v, cells, asked, accuracy, max_bracket_rows)
+    out = found.groupBy("_g", "prob", "n", "_share").agg(F.min("value").alias("_v0"), F.max("value").alias("_v1"))
+    between = F.col("_v0") + (F.col("_v1") - F.col("_v0")) * F.col("_share")
+    return out.select(*[F.col("_g")[k].alias(k) for k in keys], "prob", "n",
+                      F.when(F.col("_share") > 0, between).otherwise(F.col("_v0")).alias("value"))
 
 
 def exact_median(values: DataFrame, value: str, keys: list[str] | None = None) -> DataFrame:
@@ -228,7 +127,3 @@ def collect_quantiles(df: DataFrame, column: str, probs: list[float]) -> list[fl
     """Exact global quantiles of one column as Python floats (model-sized result)."""
     rows = {r["prob"]: r["value"] for r in exact_quantiles(df, column, probs).collect()}
     return [rows.get(float(q)) for q in probs]
-
-
-def is_finite(x) -> bool:
-    return x is not None and not (isinstance(x, float) and math.isnan(x))

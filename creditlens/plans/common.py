@@ -38,9 +38,11 @@ def complete_current(spark: SparkSession, root: str, columns: list[str] | None =
     return complete_rows(current(spark, root, keep), K_COLUMNS)
 
 
-def labelled(spark: SparkSession, root: str, complete: bool = True) -> DataFrame:
+def labelled(spark: SparkSession, root: str, complete: bool = True, columns: list[str] | None = None) -> DataFrame:
     """Current filings joined to their latest analyst rating.
 
+    Without `complete`, `columns` limits the filing columns kept (and read) besides the key.
+
     The complete rows (key, k1..k20, rating) feed the classifiers, which pass
     over them many times (moments, scaler, one pass per Newton step, scoring),
     so they are written once under spark.checkpoint.dir.
@@ -49,7 +51,7 @@ def labelled(spark: SparkSession, root: str, complete: bool = True) -> DataFrame
     if complete:
         rows = with_latest_rating(complete_current(spark, root, K_COLUMNS), ratings)
         return cut_lineage(rows.select(*FIRM_YEAR, *K_COLUMNS, "rating"))
-    return with_latest_rating(current(spark, root), ratings)
+    return with_latest_rating(current(spark, root, columns), ratings)
 
 
 def sql_is_nan(c: str) -> str:

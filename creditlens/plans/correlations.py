@@ -14,6 +14,7 @@ from creditlens.plans.common import (COMPLETE_CTE, CURRENT_FILINGS_CTE, LATEST_R
                                      complete_current, current)
 from creditlens.plans.scores import SCORED_CTE, scored_rows
 from creditlens.schema import K_COLUMNS, MEASURE_COLUMNS, k_number
+from creditlens.session import cut_lineage
 from creditlens.sources.tables import Tables
 
 
@@ -99,7 +100,7 @@ TREND_PAIRS = [("k1", "k3"), ("k1", "k2"), ("k19", "k20")]
 
 def liquidity_trend_line(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares lines k3 on k1, k2 on k1 and k20 on k19."""
-    rows = current(spark, root, K_COLUMNS)
+    rows = cut_lineage(current(spark, root, sorted({c for pair in TREND_PAIRS for c in pair})))
     out = None
     for x, y in TREND_PAIRS:
         line = C.trend_line(rows, x, y)
@@ -131,7 +132,7 @@ SELECT "column", r, CAST(row_number() OVER (ORDER BY r ASC NULLS LAST, kn) AS IN
 def pair_density(spark: SparkSession, root: str) -> DataFrame:
     """20 x 20 counts of k1 against k8, overall rating 0 and per analyst rating."""
     from creditlens.operators.curation import latest_ratings
-    rows = current(spark, root, K_COLUMNS).where(F.col("k1").isNotNull() & F.col("k8").isNotNull())
+    rows = current(spark, root, ["k1", "k8"]).where(F.col("k1").isNotNull() & F.col("k8").isNotNull())
     labels = latest_ratings(Tables(spark, root).analyst_ratings).select("firm_id", "fiscal_year", "rating")
     rated = rows.join(labels, ["firm_id", "fiscal_year"], "left").withColumn(
         "rating", F.coalesce(F.col("rating"), F.lit(0)))

@@ -79,8 +79,8 @@ def pca_component_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def parallel_analysis(spark: SparkSession, root: str, reps: int = 500, seed: int = 42) -> DataFrame:
     """Observed eigenvalues against the 95th percentile of same-shaped noise eigenvalues."""
-    rows, fm = fitted(spark, root)
-    noise = noise_eigenvalues(rows, FIRM_YEAR, fm.p, reps, seed)
+    _, fm = fitted(spark, root)
+    noise = noise_eigenvalues(spark, fm.n, fm.p, reps, seed)
     q95 = noise.groupBy("component").agg(F.percentile("eigenvalue", 0.95).alias("noise_q95")).collect()
     q = {r["component"]: float(r["noise_q95"]) for r in q95}
     above = [bool(fm.eigenvalues[k] > q[k + 1]) for k in range(fm.p)]

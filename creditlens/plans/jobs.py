@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from creditlens.operators.sampling import stratified_split
 from creditlens.plans.classifiers import holdout_class_errors
 from creditlens.plans.common import staged_current
 from creditlens.plans.factor_models import factor_model_report, factor_score_job
-from creditlens.plans.ratings import Z_COLUMNS, fit_ratings, standardized_complete
+from creditlens.plans.ratings import Z_COLUMNS, RatingModel, fit_ratings, standardized_complete
 from creditlens.schema import FIRM_YEAR, K_COLUMNS, k_number
 from creditlens.session import cut_lineage
 from creditlens.sources.export import csv_sink, stage_table
@@ -75,24 +74,29 @@ def run_factor_score(spark: SparkSession, root: str, out_dir: str) -> tuple[Data
     return factor_model_report(spark, root)
 
 
+def _rated_firms(spark: SparkSession, root: str) -> tuple[DataFrame, RatingModel]:
+    """Complete firm-years with their k-means rating, written once, and the rating model."""
+    rated, model = fit_ratings(cut_lineage(standardized_complete(spark, root)[0]))
+    return cut_lineage(rated), model
+
+
+def _classifier_errors(rated: DataFrame, holdout: float, seed: int) -> DataFrame:
+    data = rated.select(*FIRM_YEAR, *K_COLUMNS, "rating")
+    split = cut_lineage(stratified_split(data, "rating", FIRM_YEAR, holdout, seed))
+    return holdout_class_errors(split.where("split = 'train'").drop("split"),
+                                split.where("split = 'holdout'").drop("split"))
+
+
 def rating_classifier_job(spark: SparkSession, root: str, holdout: float = 0.1, seed: int = 42) -> DataFrame:
     """Cluster into four ordered ratings, hold out 10% per rating, train LDA and logit,
     and report per-rating errors on the training rows and on the holdout."""
-    rows, _ = standardized_complete(spark, root)
-    rated, _ = fit_ratings(cut_lineage(rows))
-    data = cut_lineage(rated.select(*FIRM_YEAR, *K_COLUMNS, "rating"))
-    split = cut_lineage(stratified_split(data, "rating", FIRM_YEAR, holdout, seed))
-    train = split.where(F.col("split") == "train").drop("split")
-    test = split.where(F.col("split") == "holdout").drop("split")
-    # An error report needs predictions, not coefficients to ten digits.
-    return holdout_class_errors(train, test, logit_tol=1e-6, logit_iter=200)
+    return _classifier_errors(_rated_firms(spark, root)[0], holdout, seed)
 
 
-def run_rating_classifier(spark: SparkSession, root: str, out_dir: str) -> dict:
+def run_rating_classifier(spark: SparkSession, root: str, out_dir: str, holdout: float = 0.1, seed: int = 42) -> dict:
     """Stage the rated table, then report iterations, inertia and the error table."""
-    rows, _ = standardized_complete(spark, root)
-    rated, model = fit_ratings(rows)
+    rated, model = _rated_firms(spark, root)
     stage_table(rated.select(*FIRM_YEAR, *K_COLUMNS, *Z_COLUMNS, "rating", "distance"), f"{out_dir}/rated")
-    errors = rating_classifier_job(spark, root)
+    errors = _classifier_errors(rated, holdout, seed)
     return {"iterations": model.iterations, "inertia": model.inertia,
-            "errors": [r.asDict() for r in errors.collect()], "centres": np.asarray(model.centres).tolist()}
+            "errors": [r.asDict() for r in errors.collect()], "centres": model.centres.tolist()}

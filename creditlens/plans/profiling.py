@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from creditlens.operators import prepare, profile
 from creditlens.operators.curation import complete_rows, latest_ratings
-from creditlens.operators.quantiles import long_quantiles
+from creditlens.operators.quantiles import long_quantiles, melt
 from creditlens.plans.common import (COMPLETE_CTE, CURRENT_FILINGS_CTE, LATEST_RATINGS_CTE,
                                      current, labelled, sql_is_nan, staged_current)
 from creditlens.schema import K_COLUMNS, MEASURE_COLUMNS, RATINGS
+from creditlens.session import cut_lineage
 from creditlens.sources.tables import Tables
 
 # ---------------------------------------------------------------- SQL helpers
@@ -187,7 +188,7 @@ SELECT *, CASE WHEN skewness IS NULL THEN NULL WHEN abs(skewness) < 0.2 THEN 'sy
 
 def box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of every measure."""
-    return profile.box_stats(staged_current(spark, root, MEASURE_COLUMNS), MEASURE_COLUMNS)
+    return profile.box_stats(staged_current(spark, root, MEASURE_COLUMNS), MEASURE_COLUMNS).drop("rows")
 
 
 BOX_STATS_SQL = f"""WITH {CURRENT_FILINGS_CTE}, {_long_cte(MEASURE_COLUMNS)},
@@ -249,7 +250,8 @@ BY_RATING_COLUMNS = ["k1", "k3", "k19"]
 
 def histograms_by_rating(spark: SparkSession, root: str) -> DataFrame:
     """Per analyst rating, twenty-bin histograms of k1, k3 and k19 over the class's range."""
-    rows = labelled(spark, root, complete=False)
+    rows = cut_lineage(labelled(spark, root, complete=False, columns=BY_RATING_COLUMNS)
+                       .select("rating", *BY_RATING_COLUMNS))
     return profile.histograms(rows, BY_RATING_COLUMNS, 20, keys=["rating"]).drop("bins")
 
 
@@ -283,8 +285,8 @@ FROM d LEFT JOIN c USING (rating)"""
 
 def rating_feature_means(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean and median of every measure per analyst rating."""
-    rows = labelled(spark, root, complete=False)
-    from creditlens.operators.quantiles import melt
+    rows = cut_lineage(labelled(spark, root, complete=False, columns=MEASURE_COLUMNS)
+                       .select("rating", *MEASURE_COLUMNS))
     long = melt(rows, MEASURE_COLUMNS, ["rating"])
     stats = long.groupBy("rating", "column").agg(F.count("value").alias("n"), F.avg("value").alias("mean"))
     med = long_quantiles(rows, MEASURE_COLUMNS, [0.5], ["rating"]).select(
@@ -345,7 +347,8 @@ def sector_ratio_medians(spark: SparkSession, root: str) -> DataFrame:
         F.col("sector_id").alias("_sector"), F.col("sector_id").alias("sid"), "sector_code", "is_financial"))
     rows = (_sector_of_filing(spark, root, MEDIAN_COLUMNS).join(sectors, "_sector", "left")
             .where(~F.coalesce(F.col("is_financial"), F.lit(False)))
-            .withColumnRenamed("sid", "_sid"))
+            .select(F.col("sid").alias("_sid"), "sector_code", *MEDIAN_COLUMNS))
+    rows = cut_lineage(rows)
     counts = rows.groupBy("_sid").agg(F.count(F.lit(1)).alias("filings"), F.first("sector_code").alias("sector_code"))
     med = long_quantiles(rows, MEDIAN_COLUMNS, [0.5], ["_sid"])
     wide = med.groupBy("_sid").agg(*[F.max(F.when(F.col("column") == c, F.col("value"))).alias(f"{c}_median")

@@ -20,7 +20,7 @@ Z_COLUMNS = [f"z_{c}" for c in K_COLUMNS]
 
 def standardized_complete(spark: SparkSession, root: str) -> tuple[DataFrame, T.Scaler]:
     """Complete current filings with population z-scores z_k1..z_k20 and their mean."""
-    rows = complete_current(spark, root)
+    rows = cut_lineage(complete_current(spark, root, K_COLUMNS))
     scaler = T.fit_scaler(rows, K_COLUMNS, ddof=0)
     zs = rows.select(*FIRM_YEAR, *K_COLUMNS, *[scaler.z(c).alias(f"z_{c}") for c in K_COLUMNS])
     return zs.withColumn("avg_z", T.row_mean(Z_COLUMNS)), scaler

@@ -14,7 +14,7 @@ from creditlens.schema import RATINGS
 
 def rule_vs_analyst(spark: SparkSession, root: str) -> DataFrame:
     """Current filings with a latest analyst rating: actual and rule-predicted rating."""
-    rows = labelled(spark, root, complete=False)
+    rows = labelled(spark, root, complete=False, columns=["k1", "k5", "k15"])
     return rows.select(F.col("rating").alias("actual"), rule_rating().alias("predicted"))
 
 

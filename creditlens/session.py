@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Runtime SQL settings applied to any session the library reads tables with.
 # Constraint propagation is off: the curated plans carry twenty not-NULL
@@ -75,3 +76,16 @@ def cut_lineage(df):
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
     return df.checkpoint(eager=True)
+
+
+# Narrow rows that a broadcast may hold: a few megabytes.
+BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """`df` marked for broadcast if it has at most BROADCAST_ROWS rows, else unchanged.
+
+    Meant for staged tables of fitted values: counting them is cheap, and joining them by
+    broadcast keeps the large side where it was read.
+    """
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df

@@ -206,18 +206,71 @@ def test_exact_selection_with_two_level_buckets_matches_brute_force(spark):
     assert default == want
 
 
-def test_noise_eigenvalues_do_not_depend_on_partitioning(spark):
+def test_noise_eigenvalues_match_simulated_tables(spark):
     from creditlens.operators.factors import noise_eigenvalues
-    keys = spark.range(0, 400).withColumnRenamed("id", "firm_id").withColumn("fiscal_year", F.lit(2008))
-
-    def eig(parts):
-        df = noise_eigenvalues(keys.repartition(parts), ["firm_id", "fiscal_year"], 5, 7, seed=3)
-        return {(r["rep"], r["component"]): r["eigenvalue"] for r in df.collect()}
-
-    a, b = eig(3), eig(11)
-    assert set(a) == set(b) and len(a) == 7 * 5
-    for k in a:
-        assert a[k] == pytest.approx(b[k], rel=1e-9)
-    # Eigenvalues of a 5 x 5 correlation matrix sum to 5.
-    for r in range(7):
-        assert sum(a[(r, c)] for c in range(1, 6)) == pytest.approx(5.0)
+    n, p, reps = 60, 5, 4000
+    got = noise_eigenvalues(spark, n, p, reps, seed=3).toPandas()
+    assert got.groupby("rep")["eigenvalue"].sum().to_numpy() == pytest.approx(np.full(reps, p))
+    rng = np.random.default_rng(1)
+    drawn = [np.linalg.eigvalsh(np.corrcoef(rng.standard_normal((n, p)), rowvar=False))[::-1] for _ in range(reps)]
+    q95 = got.groupby("component")["eigenvalue"].quantile(0.95).to_numpy()
+    assert q95 == pytest.approx(np.quantile(drawn, 0.95, axis=0), rel=0.01)
+
+
+def test_minres_with_an_active_bound_has_no_better_row():
+    from creditlens.functions.linalg import minres
+    rng = np.random.default_rng(5)
+    true = np.array([[0.999, 0.0], [0.95, 0.2], [0.9, -0.3], [0.2, 0.7], [0.1, 0.8], [0.5, 0.5]])
+    r = true @ true.T
+    r[0, 1] = r[1, 0] = 0.99
+    np.fill_diagonal(r, 1.0)
+    loads = minres(r, 2)
+
+    def loss(x):
+        gap = r - x @ x.T
+        return (gap ** 2).sum() - (np.diag(gap) ** 2).sum()
+
+    assert ((loads ** 2).sum(axis=1) <= 0.995 + 1e-9).all()
+    assert (loads ** 2).sum(axis=1).max() == pytest.approx(0.995)
+    for i in range(len(r)):
+        for size in (1e-1, 1e-2, 1e-3):
+            for _ in range(200):
+                moved = loads.copy()
+                moved[i] += size * rng.standard_normal(2)
+                moved[i] *= min(1.0, np.sqrt(0.995 / (moved[i] @ moved[i])))
+                assert loss(moved) >= loss(loads) - 1e-9
+
+
+@pytest.mark.parametrize("gamma,rotate", [(1.0, "varimax"), (0.0, "quartimax")])
+def test_rotations_reach_the_best_angle(gamma, rotate):
+    from creditlens.functions import linalg
+    rng = np.random.default_rng(2)
+    a = rng.uniform(-1, 1, (8, 2)) / 2
+    h = np.sqrt((a * a).sum(axis=1, keepdims=True)) if gamma else 1.0
+
+    def criterion(x):
+        x = (x / h) ** 2
+        return (x ** 2).sum() - gamma / len(x) * (x.sum(axis=0) ** 2).sum()
+
+    turns = [np.array([[np.cos(t), -np.sin(t)], [np.sin(t), np.cos(t)]]) for t in np.linspace(0, np.pi, 2000)]
+    best = max(criterion(a @ t) for t in turns)
+    assert criterion(getattr(linalg, rotate)(a)) >= best - 1e-9 > criterion(a)
+
+
+def test_distinct_counts_with_nulls_and_constants(spark):
+    from creditlens.operators.profile import distinct_counts
+    df = spark.createDataFrame([(1.0, None, "a"), (1.0, None, "b"), (2.0, None, "b"), (None, None, "b")],
+                               "x double, y double, s string")
+    for null_is_value, want in ((True, {"x": 3, "y": 1, "s": 2}), (False, {"x": 2, "y": 0, "s": 2})):
+        assert {r[0]: r[1] for r in distinct_counts(df, ["x", "y", "s"], null_is_value).collect()} == want
+
+
+def test_quantiles_join_by_shuffle_beyond_the_broadcast_bound(spark, monkeypatch):
+    import creditlens.session as session
+    monkeypatch.setattr(session, "BROADCAST_ROWS", 0)
+    df = spark.createDataFrame([(i % 3 or None, float(i * 7 % 50)) for i in range(300)], "g int, x double")
+    pdf = df.toPandas()
+    got = {(r["g"], r["prob"]): r["value"] for r in exact_quantiles(df, "x", [0.1, 0.5], ["g"], max_bracket_rows=3).collect()}
+    for g, part in pdf.groupby("g", dropna=False):
+        for q in (0.1, 0.5):
+            assert got[(None if np.isnan(g) else int(g), q)] == pytest.approx(part["x"].quantile(q))
