@@ -117,3 +117,27 @@ def test_lda_predictions_survive_rescaling(spark, root):
     pa = [r[0] for r in rows.select(a.predict()).collect()]
     pb = [r[0] for r in scaled.select(b.predict()).collect()]
     assert pa == pb
+
+
+def test_kmeans_search_matches_a_wide_search(spark):
+    import numpy as np
+
+    from creditlens.operators.cluster import kmeans_search
+    rng = np.random.default_rng(4)
+    x = np.vstack([rng.normal(m, 1.0, (40, 3)) for m in rng.uniform(-6, 6, (7, 3))])
+    rows = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)], "id long, a double, b double, c double")
+    found = kmeans_search(rows, ["id"], ["a", "b", "c"], [4, 5, 6, 7])
+
+    def settle(centres):
+        while True:
+            d = ((x[:, None] - centres) ** 2).sum(axis=2)
+            new = np.array([x[d.argmin(axis=1) == i].mean(axis=0) if (d.argmin(axis=1) == i).any() else c
+                            for i, c in enumerate(centres)])
+            if np.allclose(new, centres, atol=1e-12):
+                return d.min(axis=1).sum()
+            centres = new
+
+    for k, run in found.items():
+        best = min(settle(x[rng.choice(len(x), k, replace=False)]) for _ in range(150))
+        assert run.converged and run.inertia <= 1.01 * best
+        assert settle(run.centres) == pytest.approx(run.inertia)
