@@ -141,3 +141,14 @@ def test_kmeans_search_matches_a_wide_search(spark):
         best = min(settle(x[rng.choice(len(x), k, replace=False)]) for _ in range(150))
         assert run.converged and run.inertia <= 1.01 * best
         assert settle(run.centres) == pytest.approx(run.inertia)
+
+
+def test_component_weightings_follow_their_laws(spark):
+    from creditlens.plans.factor_models import fitted
+    from creditlens.plans.score_reports import component_score_weightings, component_weights
+    path = data_root("sf0.001")
+    _, fm = fitted(spark, path)
+    scores = component_score_weightings(spark, path).toPandas()
+    assert scores[["score_all", "score_rotated"]].mean().abs().max() < 1e-9
+    assert scores["score_all"].var(ddof=0) == pytest.approx((fm.eigenvalues ** 3).sum() / 400)
+    assert sum(component_weights(fm)["rotated"]) == pytest.approx(fm.eigenvalues[:5].sum() / 20)
