@@ -2,10 +2,14 @@
 
 Two lines match when their distinct words have a Jaccard similarity of 0.8 or more.  Words
 are ordered by rarity over the whole corpus.  Lines that match must share one of their first
-n - ceil(0.8 n) + 1 words in that order, so only these prefixes meet.  The lengths of the two
-lines and the number of words their prefixes share (places behind the prefixes can't make up
-for too few) rule out most pairs, and the rest are verified on all their words.  Equal lines form a class first, so a line with very many copies takes part
-once.
+n - ceil(0.8 n) + 1 words in that order, so only these prefixes meet.  Most pairs are ruled
+out where they meet, by their lengths and by 64-bit signatures; then by the number of words
+their prefixes share (places behind the prefixes can't make up for too few).  The rest are
+verified on all their words.  Equal lines form a class first, so a line with very many copies
+takes part once.
+
+Every word flips one bit of its line's signature.  Words that two lines share cancel out, so
+signatures never differ in more bits than the lines differ in words.
 
 Rarity needs no join: a table of 2**20 counters, whatever the size of the corpus, holds how
 often the words with each hash remainder occur.  Words that share a counter only lose some
@@ -49,6 +53,12 @@ def _codes(text: Column, counts: Column) -> Column:
                                     .bitwiseOR(F.shiftrightunsigned(w, 20))))
 
 
+def _signature(codes: Column) -> Column:
+    """64 bits, each telling whether an odd number of words falls on it."""
+    return F.aggregate(codes, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
+
+
 def _enough(a: str, b: str) -> Column:
     """Shared words that lines of a and b words need for the similarity."""
     return F.ceil(SIMILARITY / (1 + SIMILARITY) * (F.col(a) + F.col(b)) - 1e-9)
@@ -60,10 +70,12 @@ def _candidates(classes: DataFrame) -> DataFrame:
     Of two prefixes, the one that ends with the rarer word is followed by ceil(0.8 n) - 1
     words.  Only these can be shared beyond the ones counted here.
     """
-    marks = classes.select("key", "n", F.explode("prefix").alias("word"))
+    marks = classes.select("key", "n", "signature", F.explode("prefix").alias("word"))
     a, b = marks.alias("a"), marks.alias("b")  # equal sides: Spark shuffles them once
     n, m = F.col("n"), F.col("m")
+    differing = F.bit_count(F.col("a.signature").bitwiseXOR(F.col("b.signature")))
     return (a.join(b, F.col("a.word") == F.col("b.word")).where("a.key < b.key")
+            .where(differing <= (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("a.n") + F.col("b.n")) + 1e-9)
             .where(F.least("a.n", "b.n") >= SIMILARITY * F.greatest("a.n", "b.n") - 1e-9)
             .groupBy(F.col("a.key").alias("key"), F.col("b.key").alias("other"), F.col("a.n").alias("n"),
                      F.col("b.n").alias("m")).agg(F.count("*").alias("shared"))
@@ -90,9 +102,10 @@ def remove_similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                   .where(F.col("content").rlike(r"[^\x20\x09-\x0D]")).withColumn("counts", counts)
                   .select("_row", "id", "line", _codes(F.col("content"), table).alias("codes"))
                   .select("_row", "id", "line", F.xxhash64("codes").alias("key"), size.alias("n"),
+                          _signature(codes).alias("signature"),
                           F.slice(codes, 1, (size - F.ceil(SIMILARITY * size - 1e-9) + 1).cast("int")).alias("prefix")))
     place = F.struct("id", "_row", "line")
-    first = stage(lines.groupBy("key").agg(F.min(place).alias("first"), F.min_by(F.struct("n", "prefix"), place).alias("x"))
+    first = stage(lines.groupBy("key").agg(F.min(place).alias("first"), F.min_by(F.struct("n", "signature", "prefix"), place).alias("x"))
                   .select("key", "first", "x.*"))
     pairs = stage(_candidates(first))
 
