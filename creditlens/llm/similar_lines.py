@@ -11,7 +11,7 @@ takes part once.
 Every word flips one bit of its line's signature.  Words that two lines share cancel out, so
 signatures never differ in more bits than the lines differ in words.
 
-Rarity needs no join: a table of 2**20 counters, whatever the size of the corpus, holds how
+Rarity needs no join: a table of 2**18 counters, whatever the size of the corpus, holds how
 often the words with each hash remainder occur.  Words that share a counter only lose some
 of the order's selectivity, never a match.
 """
@@ -25,7 +25,8 @@ from creditlens.llm.expressions import SPACE, let
 from creditlens.llm.runs import stage
 
 SIMILARITY = 0.8
-COUNTERS = 1 << 20
+COUNTERS = 1 << 18
+SLOTS = 4
 
 
 def _hashes(text: Column) -> Column:
@@ -64,25 +65,70 @@ def _enough(a: str, b: str) -> Column:
     return F.ceil(SIMILARITY / (1 + SIMILARITY) * (F.col(a) + F.col(b)) - 1e-9)
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs (key, other) of classes that pass the prefix, length and overlap filters.
+def _marks(classes: DataFrame) -> DataFrame:
+    return classes.select("key", "n", "signature", F.col("first.id").alias("id"), F.explode("prefix").alias("word"))
+
+
+def _alike() -> Column:
+    """Whether the lengths and signatures of the lines a and b allow the similarity."""
+    return ((F.least("a.n", "b.n") >= SIMILARITY * F.greatest("a.n", "b.n") - 1e-9)
+            & (_differing() <= (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("a.n") + F.col("b.n")) + 1e-9))
+
+
+def _differing() -> Column:
+    return F.bit_count(F.col("a.signature").bitwiseXOR(F.col("b.signature")))
+
+
+def _likely_matches(classes: DataFrame) -> DataFrame:
+    """Per class (key) at most one likely match (other), the nearest of a few early lines.
+
+    Each prefix word offers the earliest line of each of its `SLOTS` parts, so the pairs that
+    meet grow with the lines and not with the square of a group of near copies.
+    """
+    marks = _marks(classes)
+    early = (marks.groupBy("word", F.pmod("key", F.lit(SLOTS)).alias("slot"))
+             .agg(F.min(F.struct("id", "key", "n", "signature")).alias("x")).select("word", "x.*"))
+    return (marks.alias("a").join(early.alias("b"), "word")
+            .where((F.col("b.id") <= F.col("a.id")) & (F.col("a.key") != F.col("b.key")) & _alike())
+            .groupBy("a.key").agg(F.min_by("b.key", _differing()).alias("other")))
+
+
+def _candidates(open_classes: DataFrame, classes: DataFrame) -> DataFrame:
+    """All pairs of an open class (key) and another one (other) that pass every filter.
 
     Of two prefixes, the one that ends with the rarer word is followed by ceil(0.8 n) - 1
     words.  Only these can be shared beyond the ones counted here.
     """
-    marks = classes.select("key", "n", "signature", F.explode("prefix").alias("word"))
-    a, b = marks.alias("a"), marks.alias("b")  # equal sides: Spark shuffles them once
+    a, b = _marks(open_classes).alias("a"), _marks(classes).alias("b")
     n, m = F.col("n"), F.col("m")
-    differing = F.bit_count(F.col("a.signature").bitwiseXOR(F.col("b.signature")))
-    return (a.join(b, F.col("a.word") == F.col("b.word")).where("a.key < b.key")
-            .where(differing <= (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("a.n") + F.col("b.n")) + 1e-9)
-            .where(F.least("a.n", "b.n") >= SIMILARITY * F.greatest("a.n", "b.n") - 1e-9)
+    return (a.join(b, F.col("a.word") == F.col("b.word"))
+            .where((F.col("a.key") != F.col("b.key")) & F.coalesce(F.col("b.id") <= F.col("a.id"), F.lit(True)) & _alike())
             .groupBy(F.col("a.key").alias("key"), F.col("b.key").alias("other"), F.col("a.n").alias("n"),
                      F.col("b.n").alias("m")).agg(F.count("*").alias("shared"))
             .where(F.col("shared") + F.ceil(SIMILARITY * F.greatest(n, m) - 1e-9) - 1 >= _enough("n", "m"))
             .select("key", "other"))
 
 
+def _with_earlier_match(pairs: DataFrame, first: DataFrame, texts: DataFrame, counts: Column) -> DataFrame:
+    """Keys of the pairs whose other line is earlier and similar, judged on all words.
+
+    The words are read again from the first text that has the line.
+    """
+    asked = pairs.select(F.explode(F.array("key", "other")).alias("key")).distinct().join(first, "key")
+    asked = asked.groupBy(F.col("first._row").alias("_row")).agg(F.collect_set("first.line").alias("asked"))
+    found = (texts.join(asked, "_row").dropDuplicates(["_row"])
+             .select("_row", "id", let(F.split("text", "\n"), lambda x: F.transform(
+                 "asked", lambda i: F.struct(i.alias("line"), F.get(x, i).alias("content")))).alias("x"))
+             .select("_row", "id", F.inline("x")).withColumn("counts", counts)
+             .select(F.struct("id", "_row", "line").alias("place"), _codes(F.col("content"), F.col("counts")).alias("codes")))
+    words = stage(found.select(F.xxhash64("codes").alias("key"), "place", "codes"))
+    others = words.select(F.col("key").alias("other"), F.col("place").alias("other_place"), F.col("codes").alias("other_codes"))
+    common = F.size(F.array_intersect("codes", "other_codes"))
+    return (pairs.join(words, "key").join(others, "other").where(F.col("other_place") < F.col("place"))
+            .where(common >= SIMILARITY * (F.size("codes") + F.size("other_codes") - common) - 1e-9)
+            .select("key").distinct())
+
+
 def remove_similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All rows and columns of `docs`, the text without its later matches, plus `n_lines_removed`.
 
@@ -107,25 +153,13 @@ def remove_similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     place = F.struct("id", "_row", "line")
     first = stage(lines.groupBy("key").agg(F.min(place).alias("first"), F.min_by(F.struct("n", "signature", "prefix"), place).alias("x"))
                   .select("key", "first", "x.*"))
-    pairs = stage(_candidates(first))
 
-    # The words of the lines in question, read again from the first text that has them.
-    asked = pairs.select(F.explode(F.array("key", "other")).alias("key")).distinct().join(first, "key")
-    asked = asked.groupBy(F.col("first._row").alias("_row")).agg(F.collect_set("first.line").alias("asked"))
-    found = (texts.join(asked, "_row").dropDuplicates(["_row"])
-             .select(let(F.split("text", "\n"), lambda x: F.transform("asked", lambda i: F.get(x, i))).alias("x"))
-             .select(F.explode("x").alias("content")).withColumn("counts", counts)
-             .select(_codes(F.col("content"), table).alias("codes")))
-    words = stage(found.select(F.xxhash64("codes").alias("key"), "codes"))
-    others = words.select(F.col("key").alias("other"), F.col("codes").alias("other_codes"))
-    common = F.size(F.array_intersect("codes", "other_codes"))
-    similar = stage(pairs.join(words, "key").join(others, "other")
-                    .where(common >= SIMILARITY * (F.size("codes") + F.size("other_codes") - common) - 1e-9)
-                    .select("key", "other").distinct())
-    both = similar.union(similar.select("other", "key")).toDF("key", "other")
-    earlier = (both.join(first.select(F.col("key").alias("other"), "first"), "other").select("key", "first")
-               .union(first.select("key", "first")).groupBy("key").agg(F.min("first").alias("earliest")))
-    gone = (lines.join(stage(earlier), "key").where(place > F.col("earliest"))
+    # Most near copies resemble an early line; only the others have to meet all lines.
+    settled = stage(_with_earlier_match(stage(_likely_matches(first)), first, texts, counts))
+    unsettled = first.join(settled, "key", "left_anti")
+    late = stage(_with_earlier_match(stage(_candidates(unsettled, first)), first, texts, counts))
+    copies = first.select("key", "first").join(settled.union(late).withColumn("late", F.lit(True)), "key", "left")
+    gone = (lines.join(copies, "key").where(F.col("late") | (place > F.col("first")))
             .groupBy("_row").agg(F.collect_set("line").alias("_gone")))
     kept = F.array_join(let(F.map_from_arrays("_gone", F.transform("_gone", lambda i: F.lit(True))), lambda gone: F.filter(
         F.split(text, "\n"), lambda x, i: gone[i].isNull())), "\n")
