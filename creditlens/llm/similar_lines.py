@@ -159,6 +159,7 @@ def remove_similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     unsettled = first.join(settled, "key", "left_anti")
     late = stage(_with_earlier_match(stage(_candidates(unsettled, first)), first, texts, counts))
     copies = first.select("key", "first").join(settled.union(late).withColumn("late", F.lit(True)), "key", "left")
+    copies = stage(copies)  # a plain table, so that Spark can split a line with very many copies
     gone = (lines.join(copies, "key").where(F.col("late") | (place > F.col("first")))
             .groupBy("_row").agg(F.collect_set("line").alias("_gone")))
     kept = F.array_join(let(F.map_from_arrays("_gone", F.transform("_gone", lambda i: F.lit(True))), lambda gone: F.filter(
