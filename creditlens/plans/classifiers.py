@@ -134,3 +134,24 @@ def train_holdout_class_errors(spark: SparkSession, root: str, seed: int = 42) -
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "holdout").drop("split")
     return holdout_class_errors(train, test)
+
+
+LAST_TRAINING_YEAR = 2009
+
+
+def out_of_time_class_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Per-rating error of the discriminant model on later fiscal years than it was trained on.
+
+    Priors come from the training rows; ratings that they lack are left out.
+    """
+    rows = labelled(spark, root)
+    trained = F.col("fiscal_year") <= LAST_TRAINING_YEAR
+    lda = fit_lda(rows.where(trained), K_COLUMNS, "rating")
+    wrong = (lda.predict() != F.col("rating")).cast("double")
+    errors = (rows.select("rating", trained.alias("trained"), wrong.alias("wrong")).groupBy("rating").agg(
+        F.count_if("trained").alias("train_rows"), F.avg(F.when(F.col("trained"), F.col("wrong"))).alias("train_error"),
+        F.count_if(~F.col("trained")).alias("test_rows"), F.avg(F.when(~F.col("trained"), F.col("wrong"))).alias("test_error"))
+        .where("train_rows > 0"))
+    total = errors.agg(F.sum("train_rows").alias("total"))  # one row
+    return errors.crossJoin(F.broadcast(total)).select(
+        "rating", (F.col("train_rows") / F.col("total")).alias("prior"), "train_rows", "train_error", "test_rows", "test_error")

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from creditlens.sources.filing_lines import MISSING_TOKENS
 
 BOM = "﻿"
 
@@ -21,13 +25,23 @@ def csv_sink(df: DataFrame, path: str, bom: bool = False) -> None:
 
 
 def csv_scan(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read CSV with a header; NA-style tokens become NULL; a missing path is an error."""
-    reader = spark.read.option("header", True).option("nullValue", "NA").option("nanValue", "NaN")
+    """Read CSV with a header, missing-value tokens as NULL; a missing path is an error.
+
+    Without a schema, columns that hold only numbers become double and the others stay text.
+    """
+    reader = spark.read.option("header", True)
     if schema:
-        reader = reader.schema(schema)
+        wanted = StructType.fromDDL(schema)
+        raw = reader.schema(StructType([StructField(f.name, StringType()) for f in wanted])).csv(path)
+        types = {f.name: f.dataType for f in wanted}
     else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+        raw, types = reader.csv(path), {}
+    raw = raw.withColumns({c: F.when(~F.trim(f"`{c}`").isin(MISSING_TOKENS), F.col(f"`{c}`")) for c in raw.columns})
+    if not schema and raw.columns:
+        numeric = raw.agg(*[(F.count(f"`{c}`") == F.count(F.col(f"`{c}`").try_cast("double"))).alias(c)
+                            for c in raw.columns]).first()
+        types = {c: "double" if numeric[c] else "string" for c in raw.columns}
+    return raw.select(*[F.col(f"`{c}`").cast(types[c]).alias(c) for c in raw.columns])
 
 
 def stage_table(df: DataFrame, path: str) -> None:

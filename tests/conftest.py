@@ -10,7 +10,8 @@ import pytest
 
 from creditlens.session import build_session
 
-TABLES = ("ratio_filings", "firms", "filing_lines", "analyst_ratings", "sectors", "ratio_catalog")
+TABLES = ("ratio_filings", "firms", "filing_lines", "analyst_ratings", "sectors", "ratio_catalog",
+          "rating_reviews", "default_events")
 
 
 def data_root(name: str) -> str:

@@ -6,7 +6,10 @@ import tempfile
 import pyarrow.parquet as pq
 
 from creditlens.operators.curation import current_filings
+from creditlens.plans.jobs import run_score_and_grade
+from creditlens.sources.export import csv_scan, read_stage
 from creditlens.sources.filing_lines import run_ingest
+from creditlens.sources.filing_store import load_filings, read_filings
 from creditlens.sources.tables import Tables
 from creditlens.streaming.monitor import read_monitor, start_monitor_stream
 from creditlens.streaming.upsert import read_upserted, start_upsert_stream
@@ -67,3 +70,34 @@ def test_ingest_rerun_neither_repeats_nor_loses(spark, scratch_dir):
     assert parsed.count() == parsed.select("upload_id", "line_no").distinct().count()
     from creditlens.sources.filing_lines import parse_lines
     assert parsed.count() == parse_lines(lines).count()
+
+
+def test_loading_in_batches_equals_one_load(spark, scratch_dir):
+    t = Tables(spark, data_root("odd"))
+    one, many = tempfile.mkdtemp(dir=scratch_dir), tempfile.mkdtemp(dir=scratch_dir)
+    load_filings(t.ratio_filings, t.firms, t.sectors, one)
+    for part in (2, 0, 1, 0):  # the last batch is delivered again
+        load_filings(t.ratio_filings.where(f"filing_id % 3 = {part}"), t.firms, t.sectors, many)
+    for a, b in zip(read_filings(spark, one), read_filings(spark, many)):
+        assert a.count() == b.count() > 0 and a.exceptAll(b).isEmpty()
+
+
+def test_score_job_writes_csv_and_table(spark, scratch_dir):
+    root, out = data_root("sf0.001"), tempfile.mkdtemp(dir=scratch_dir)
+    report = run_score_and_grade(spark, root, out)
+    graded = read_stage(spark, f"{out}/graded")
+    assert len(report["features"]) == 12 and graded.count() == current_filings(Tables(spark, root).ratio_filings).count()
+    parts = [f for f in os.listdir(f"{out}/scored_csv") if f.endswith(".csv")]
+    for part in parts:
+        with open(f"{out}/scored_csv/{part}", "rb") as f:
+            assert f.read(10) == b"\xef\xbb\xbffirm_id"
+    assert csv_scan(spark, f"{out}/scored_csv").count() == graded.count()
+
+
+def test_csv_scan_knows_missing_value_tokens(spark, scratch_dir):
+    path = os.path.join(tempfile.mkdtemp(dir=scratch_dir), "in.csv")
+    with open(path, "w") as f:
+        f.write("name,k1\nN/A,1.5\nfirm,-\nother,#N/A\nlast,nan\n")
+    rows = csv_scan(spark, path, "name string, k1 double").collect()
+    assert [tuple(r) for r in rows] == [(None, 1.5), ("firm", None), ("other", None), ("last", None)]
+    assert csv_scan(spark, path).schema["k1"].dataType.simpleString() == "double"

@@ -13,7 +13,7 @@ import pandas as pd
 import pytest
 
 from creditlens.plans import classifiers, factor_models, profiling, ratings
-from creditlens.plans.common import COMPLETE_CTE, CURRENT_FILINGS_CTE
+from creditlens.plans.common import COMPLETE_CTE, CURRENT_FILINGS_CTE, labelled
 from creditlens.schema import K_COLUMNS, MEASURE_COLUMNS
 from tests.conftest import data_root, duck_for
 
@@ -218,3 +218,23 @@ def test_score_and_grade_firms_matches_numpy(spark):
         assert r["score"] == pytest.approx(s, rel=1e-6, abs=1e-6)
         if to_edge > 1e-6:
             assert r["grade"] == g
+
+
+def test_later_year_errors_match_numpy(spark):
+    root = data_root("sf0.01")
+    data = labelled(spark, root).toPandas()
+    train = data[data.fiscal_year <= 2009]
+    labels = sorted(train.rating.unique())
+    x, mean = train[K_COLUMNS].to_numpy(), train[K_COLUMNS].mean().to_numpy()
+    means = {k: train.loc[train.rating == k, K_COLUMNS].mean().to_numpy() for k in labels}
+    centred = x - np.array([means[k] for k in train.rating])
+    inverse = np.linalg.pinv(centred.T @ centred / (len(x) - len(labels)))
+    prior = {k: (train.rating == k).mean() for k in labels}
+    w = {k: inverse @ (means[k] - mean) for k in labels}
+    scores = np.array([data[K_COLUMNS].to_numpy() @ w[k] + np.log(prior[k]) - (means[k] + mean) @ w[k] / 2 for k in labels])
+    data["wrong"] = np.array(labels)[scores.argmax(axis=0)] != data.rating
+    for r in classifiers.out_of_time_class_errors(spark, root).collect():
+        own = data[data.rating == r.rating]
+        old, new = own[own.fiscal_year <= 2009], own[own.fiscal_year > 2009]
+        assert (r.train_rows, r.test_rows) == (len(old), len(new)) and r.prior == pytest.approx(prior[r.rating])
+        assert r.train_error == pytest.approx(old.wrong.mean()) and r.test_error == pytest.approx(new.wrong.mean())
