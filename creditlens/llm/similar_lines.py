@@ -8,6 +8,9 @@ their prefixes share (places behind the prefixes can't make up for too few).  Th
 verified on all their words.  Equal lines form a class first, so a line with very many copies
 takes part once.
 
+Only the existence of an earlier match counts.  So every line first meets a few early lines for
+each word of its prefix, which settles most near copies, and only the others meet all lines.
+
 Every word flips one bit of its line's signature.  Words that two lines share cancel out, so
 signatures never differ in more bits than the lines differ in words.
 

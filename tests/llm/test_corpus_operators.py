@@ -75,6 +75,22 @@ def test_similar_lines(docs, texts):
     assert [r.text for r in rows] == expected and rows[0]["keys"] == "x"
 
 
+def test_similar_lines_in_a_drifting_group(spark):
+    """Every line differs a little from the one before, so early lines settle only some of them."""
+    draw = random.Random(5)
+    line, lines = [f"w{i}" for i in range(20)], []
+    for i in range(300):
+        lines.append(" ".join(line))
+        for _ in range(draw.randrange(4)):
+            line[draw.randrange(20)] = f"w{draw.randrange(60)}"
+    sets = [set(x.split()) for x in lines]
+    gone = [any(5 * len(a & b) >= 4 * len(a | b) for b in sets[:i]) for i, a in enumerate(sets)]
+    assert 0 < sum(gone) < len(gone)
+    docs = spark.createDataFrame([(i or None, x) for i, x in enumerate(lines)], "doc_id long, text string")
+    got = {r.doc_id or 0: r.n_lines_removed == 1 for r in remove_similar_lines(docs.repartition(5)).collect()}
+    assert [got[i] for i in range(300)] == gone
+
+
 def test_simhash_groups_link_all_within_three_bits(spark, docs, texts):
     draw = random.Random(1)
     base = [draw.getrandbits(64) for _ in range(30)]
