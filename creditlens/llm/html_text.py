@@ -1,10 +1,12 @@
 """Main text of web pages, without what a site repeats on its pages.
 
 A site's template (menus, banners, boxes) recurs as equal element subtrees on many pages.
-Every subtree outside a page's marked main element is hashed, hashes are counted per host
-in Spark, and subtrees found on many of a host's pages are deleted, along with elements
-whose tag or class says that they aren't text of the article.  The main element's own
-paragraphs are never counted: a licence line or a quotation may recur and still be text.
+Every subtree outside a page's marked main element and every box (a div, list, table and the
+like) inside it is hashed, hashes are counted per host in Spark, and subtrees found on many of
+a host's pages are deleted, along with elements whose tag or class says that they aren't text
+of the article.  The main element's own paragraphs are never counted: a licence line or a
+quotation may recur and still be text.  An article that a site serves under many addresses
+isn't template either, so a box has to recur in different main elements.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ _CLOSES_P = frozenset("address article aside blockquote details div dl fieldset
 _SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
              "th": ("td", "th"), "option": ("option",)}
 _NOT_TEXT = frozenset("head nav header footer aside form button select menu dialog".split()) | _RAW
+# Elements that are counted inside a main element too.
+_BOXES = frozenset("center details div dl figure ol section table ul".split())
 # Words in class, id or role that mark elements which aren't the article.
 _NOT_TEXT_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
                             "cookies footer header menu nav navbar navigation newsletter notice popup promo related "
@@ -41,24 +45,28 @@ _NOT_TEXT_NAMES = frozenset("ad ads advert advertisement banner breadcrumb bread
 
 
 class _Element:
-    __slots__ = ("tag", "main", "hidden", "hash", "digest")
+    __slots__ = ("tag", "main", "top", "hidden", "counted", "hash", "digest")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
         names = {w for m in _NAMES.findall(attributes) for w in re.split(r"[\s_-]+", "".join(m).lower())}
         self.tag = tag
         self.hidden = bool(parent and parent.hidden) or tag in _NOT_TEXT or bool(names & _NOT_TEXT_NAMES)
-        self.main = bool(parent and parent.main) or (tag in ("article", "main") or "main" in names) and not self.hidden
-        self.digest = None if self.main else xxhash.xxh3_64(tag)
+        inside = bool(parent and parent.main)
+        self.main = inside or (tag in ("article", "main") or "main" in names) and not self.hidden
+        self.top = self.main and not inside
+        self.counted = tag in _BOXES and not self.hidden if inside else not self.main
+        self.digest = None if inside and self.hidden else xxhash.xxh3_64(tag)
         self.hash = 0
 
 
 def parse_blocks(html: str) -> tuple[list[tuple[str, list[_Element]]], list[_Element]]:
-    """Blocks of text in page order, each with its open elements, and all elements outside main ones.
+    """Blocks of text in page order, each with its open elements, and all main or counted elements.
 
-    The hash of an element covers its tag, its text and its subelements.
+    The hash of an element covers its tag, its text and its subelements, but no main element
+    below it and, inside a main element, nothing hidden.
     """
     root = _Element("html", "", None)
-    stack, blocks, text, outside = [root], [], [], [root]
+    stack, blocks, text, elements = [root], [], [], []
     place = 0
 
     def end_block() -> None:
@@ -74,7 +82,8 @@ def parse_blocks(html: str) -> tuple[list[tuple[str, list[_Element]]], list[_Ele
             stack.pop()
             if element.digest is not None:
                 element.hash = element.digest.intdigest() - 2**63
-                stack[-1].digest.update(b"<%d>" % element.hash)
+                if not element.top:
+                    stack[-1].digest.update(b"<%d>" % element.hash)
 
     def add(raw: str) -> None:
         if raw:
@@ -114,31 +123,38 @@ def parse_blocks(html: str) -> tuple[list[tuple[str, list[_Element]]], list[_Ele
         if tag not in _INLINE:
             end_block()
         stack.append(_Element(tag, m[3], stack[-1]))
-        if not stack[-1].main:
-            outside.append(stack[-1])
+        if stack[-1].top or stack[-1].counted:
+            elements.append(stack[-1])
     add(html[place:])
     close(1)
     end_block()
-    return blocks, outside[1:]
+    return blocks, elements
 
 
 def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
     """Blocks of the main element (or, without one, of the page) that aren't template, one per line."""
     blocks, _ = parse_blocks(html)
     marked = any(path[-1].main for _, path in blocks)
-    return "\n".join(words for words, path in blocks if not path[-1].hidden and (
-        path[-1].main if marked else not any(e.hash in template for e in path[1:])))
+    return "\n".join(words for words, path in blocks if path[-1].main == marked and not path[-1].hidden and not any(
+        e.counted and e.main == marked and e.hash in template for e in path[1:]))
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, hash) once for each page and subtree; hash 0 counts the page itself."""
+    """(host, hash, main) once for each page and subtree; hash 0 counts the page itself.
+
+    `main` identifies the content of the page's main elements if the subtree is only inside them.
+    """
     for b in batches:
-        hosts, hashes = [], []
+        hosts, hashes, mains = [], [], []
         for host, html in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-            own = {e.hash for e in parse_blocks(html)[1]} | {0}
-            hosts += [host] * len(own)
-            hashes += own
-        yield pa.record_batch([pa.array(hosts, pa.string()), pa.array(hashes, pa.int64())], names=["host", "hash"])
+            elements = parse_blocks(html)[1]
+            outside = {e.hash for e in elements if not e.main} | {0}
+            inside = {e.hash for e in elements if e.main and e.counted} - outside
+            hosts += [host] * (len(outside) + len(inside))
+            hashes += [*outside, *inside]
+            mains += [None] * len(outside) + [hash(tuple(e.hash for e in elements if e.top))] * len(inside)
+        yield pa.record_batch([pa.array(hosts, pa.string()), pa.array(hashes, pa.int64()), pa.array(mains, pa.int64())],
+                              names=["host", "hash", "main"])
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -146,16 +162,19 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """Columns (page_id, url, text) for every row of `pages`.
 
     A subtree is template if at least 10 pages and a tenth of the host's pages have it, which
-    bounds a host's list by ten times the subtrees of a page.  White space inside a block
-    becomes one space and blocks are joined by a line end.  Null or empty html gives an empty
+    bounds a host's list by ten times the subtrees of a page.  Of the pages that have it inside
+    equal main elements, one counts towards the 10.  White space inside a block becomes one space and blocks are joined by a line end.  Null or empty html gives an empty
     text; pages without a readable url share one host; repeated rows and null ids are kept.
     Other columns are ignored; an empty table gives an empty result.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col).cast("string"), F.lit("")), r"^\w+://([^/?#]+)", 1))
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), host.alias("host"),
                         F.coalesce(F.col(html_col).cast("string"), F.lit("")).alias("html"))
-    counts = (rows.select("host", "html").mapInArrow(_subtrees, "host string, hash long")
-              .groupBy("host", "hash").count().where(F.col("count") >= MIN_PAGES))
+    different = F.when(F.col("main").isNull(), F.col("count")).otherwise(1)
+    counts = (rows.select("host", "html").mapInArrow(_subtrees, "host string, hash long, main long")
+              .groupBy("host", "hash", "main").count()
+              .groupBy("host", "hash").agg(F.sum("count").alias("count"), F.sum(different).alias("different"))
+              .where(F.col("different") >= MIN_PAGES))
     counts = stage(counts)
     total = counts.where("hash = 0").select("host", F.col("count").alias("pages"))
     template = stage(counts.where("hash <> 0").join(total, "host").where(F.col("count") >= MIN_SHARE * F.col("pages"))

@@ -162,6 +162,17 @@ def test_encoding_with_dropout_is_lossless(docs, texts):
     assert counts[0] == counts[1] == (0, 0) and all(counts[r.doc_id][1] <= r.n_tokens for r in rows)
 
 
+def test_repeated_boxes_inside_articles(spark):
+    # Made up for the test: a site with one box in all its articles, and one article under many addresses.
+    page = "<body><nav>menu</nav><article><p>Text {0}</p><div class=x7><p>Get our app</p></div><p>Licence</p></article>"
+    copied = "<body><div>Ad {0}</div><article><p>Prices</p><table><tr><td>One<td>2</table></article>"
+    rows = [(i, "http://a.b/", page.format(i)) for i in range(20)]
+    rows += [(i, "http://a.b/", copied.format(i)) for i in range(20, 40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_main_text(pages).collect()}
+    assert got == {i: f"Text {i}\nLicence" if i < 20 else "Prices\nOne\n2" for i in range(40)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     for operator in (remove_repeated_passages, remove_repeated_bytes, remove_similar_lines, simhash_groups):
