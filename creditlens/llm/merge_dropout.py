@@ -4,10 +4,10 @@ BPE keeps an agenda of neighbouring symbols whose joined text is a piece, and al
 the one with the best score, leftmost first.  With merge-dropout each candidate taken from
 the agenda is skipped with a given probability, so a model sees several segmentations of
 the same words.  Here the decision is a keyed hash: a rerun gives the same tokens on any
-cluster, and another seed gives others.  Each occurrence of a word takes one of 16 draws by
-the hash of its document and place, and the seed, the draw, the word and the candidate's
-place in the word decide the skip, so common words are merged once per draw and batch.
-With probability 0 the tokens are those of the SentencePiece library.
+cluster, and another seed gives others.  The seed, the document, the word's place in it and
+the candidate's place in the word decide the skip, so every occurrence of a word is drawn
+and merged on its own.  With probability 0 the tokens are those of the SentencePiece
+library, and common words are merged once per batch.
 
 No piece has a space behind another character, so words never influence each other.  The
 words of many documents are merged side by side: numpy arrays with a row per word take
@@ -29,7 +29,6 @@ from creditlens.llm.token_counts import require_stable_spaces
 
 LONG_WORD = 48
 BATCH_CHARS = 1 << 22
-DRAW_BITS = 4
 
 _NONE = np.int32(2**31 - 1)
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
@@ -189,9 +188,9 @@ def _word_keys(symbols: np.ndarray, draw: np.ndarray) -> np.ndarray:
     return key
 
 
-def _merge_distinct(merges: Merges, symbols: np.ndarray, draw: np.ndarray, limit: np.uint64) -> np.ndarray:
-    """`_merge_words`, run once for all rows with the same word and draw."""
-    key = _word_keys(symbols, draw)
+def _merge_distinct(merges: Merges, symbols: np.ndarray) -> np.ndarray:
+    """`_merge_words` without dropout, run once for all rows with the same word."""
+    key, limit = _word_keys(symbols, np.zeros(len(symbols), np.uint64)), np.uint64(0)
     _, first, own = np.unique(key, return_index=True, return_inverse=True)
     if not np.array_equal(symbols[first][own], symbols):  # two words share a key
         return _merge_words(merges, symbols, key, limit)
@@ -202,7 +201,7 @@ def encode_texts(merges: Merges, texts: list[str], keys: np.ndarray, dropout: fl
                  long_word: int = LONG_WORD) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts, one after another, and how many each text has.
 
-    `keys` has a 64-bit number for each text; it and a word's place choose the word's draw.
+    `keys` has a 64-bit number for each text; it, a word's place and `seed` make the word's draw.
     """
     limit = np.uint64(min(int(dropout * 2**64), 2**64 - 1))
     lengths = np.array([len(t) + 1 if t else 0 for t in texts], np.int64)
@@ -215,15 +214,16 @@ def encode_texts(merges: Merges, texts: list[str], keys: np.ndarray, dropout: fl
     words = np.flatnonzero(head)
     sizes = np.diff(np.r_[words, len(codes)])
     doc = np.repeat(np.arange(len(texts)), lengths)[words]
-    draw = (keys.view(np.uint64)[doc] + (words - starts[doc]).astype(np.uint64) * _A) * _B >> np.uint64(64 - DRAW_BITS)
-    draw += np.uint64(seed % 2**32 << DRAW_BITS)
-    if not limit:
-        draw[:] = 0
+    seeded = keys.view(np.uint64) + np.uint64(seed * int(_C) % 2**64)
+    draw = (seeded[doc] + (words - starts[doc]).astype(np.uint64) * _A) * _B
+    draw ^= draw >> np.uint64(32)
     for size in np.unique(sizes).tolist():
         own = np.flatnonzero(sizes == size)
         if 1 < size <= long_word:
             places = words[own][:, None] + np.arange(size)
-            sym[places] = _merge_distinct(merges, sym[places], draw[own], limit)
+            word = sym[places]
+            sym[places] = (_merge_words(merges, word, _word_keys(word, draw[own]), limit) if limit
+                           else _merge_distinct(merges, word))
         elif size > long_word:
             for w in own.tolist():
                 place = slice(words[w], words[w] + size)
@@ -251,8 +251,8 @@ def encode_with_dropout(docs: DataFrame, model: bytes, dropout: float = 0.1, see
     """Columns (doc_id, token_ids, n_tokens, lossless) for every row of `docs`.
 
     `lossless` says that decoding the tokens gave the text back.  A null or empty text has
-    no tokens.  Rows that repeat an id and a text get the same tokens; rows without an id
-    share one key.  Other columns are ignored; an empty table gives an empty result.
+    no tokens.  Rows that repeat an id and a text get the same tokens.  Other columns are
+    ignored; an empty table gives an empty result.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges = Merges(model)
@@ -273,7 +273,7 @@ def encode_with_dropout(docs: DataFrame, model: bytes, dropout: float = 0.1, see
 
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"),
-                       F.xxhash64(F.lit(seed), F.col(id_col)).alias("key"),
+                       F.xxhash64(F.lit(seed), F.col(id_col), text).alias("key"),
                        F.length(text).cast("long").alias("size"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(encode, f"doc_id {kind}, token_ids array<int>, n_tokens long, lossless boolean")

@@ -160,6 +160,8 @@ def test_encoding_with_dropout_is_lossless(docs, texts):
     assert len(rows) == len(texts) and all(r.lossless and r.n_tokens == len(r.token_ids) for r in rows)
     counts = {r.doc_id: (r.n_bytes, r.n_tokens) for r in token_counts(docs, model).collect()}
     assert counts[0] == counts[1] == (0, 0) and all(counts[r.doc_id][1] <= r.n_tokens for r in rows)
+    unnamed = docs.sparkSession.createDataFrame([(None, f"government {i}") for i in range(200)], "doc_id long, text string")
+    assert len({tuple(r.token_ids[:2]) for r in encode_with_dropout(unnamed, model, dropout=0.2).collect()}) > 5
 
 
 def test_repeated_boxes_inside_articles(spark):

@@ -45,6 +45,13 @@ def test_merge_dropout(model):
     assert [decode_ids(merges, x) for x in dropped] == ODD_TEXTS
 
 
+def test_every_occurrence_is_drawn_on_its_own(model):
+    merges = Merges(model)
+    ids, _ = encode_texts(merges, ["government " * 3000], np.arange(1), 0.1)
+    words = "|".join(merges.texts[i].decode() for i in ids).split("| ")
+    assert len(words) == 3001 and len(set(words)) > 30
+
+
 def test_repeated_spans_match_counting():
     draw = random.Random(5)
     for _ in range(400):
