@@ -4,9 +4,12 @@ Each rule rejects a document whose score lies above a cutoff.  Cutoffs are not g
 documents labelled good are the holdout.  For every language, rule and candidate cutoff an
 exact binomial test asks whether the good documents above it can be as few as observed if
 the true rate of false rejection were `max_rate`.  A cutoff counts as safe when that has a
-probability below `error` divided by the number of all tests (Bonferroni), so with
-probability 1 - `error` every safe cutoff keeps its promise, and the strictest safe one may
-be chosen.  A language with too few labels gets no cutoff and loses no document to the rule.
+probability below `error` divided by the number of languages and rules (Bonferroni).  The
+cutoffs of one rule need no further division: they are tested from the loosest to the
+strictest, up to the first that isn't safe, so a false promise starts with one certain
+cutoff, the loosest that breaks it.  With probability 1 - `error` every safe cutoff keeps
+its promise, and the strictest safe one may be chosen.  A language with too few labels gets
+no cutoff and loses no document to the rule.
 """
 
 from __future__ import annotations
@@ -90,9 +93,12 @@ def safe_cutoffs(good: DataFrame, max_rate: float = MAX_RATE, error: float = ERR
     scored = good.select("stratum", F.explode(_scores()).alias("s"))
     counts = scored.groupBy("stratum", F.col("s.rule").alias("rule")).agg(
         F.count("*").alias("n"), *(F.count_if(binned >= i).alias(f"k{i}") for i in range(STEPS)))
-    tests = counts.select("stratum", "rule", "n", F.count("*").over(Window.partitionBy(F.lit(0))).alias("groups"),
+    # Beside posexplode the window would count every cutoff as a group.
+    counts = counts.withColumn("groups", F.count("*").over(Window.partitionBy(F.lit(0))))
+    tests = counts.select("stratum", "rule", "n", "groups",
                           F.posexplode(F.array(*(F.col(f"k{i}") for i in range(STEPS)))).alias("i", "k"))
-    bound = F.log(F.lit(error) / (F.col("groups") * STEPS))
+    # A stricter cutoff never has fewer good documents above it, so all looser ones than a safe one are safe.
+    bound = F.log(F.lit(error) / F.col("groups"))
     safe = F.when(F.col("k") < F.col("n") * max_rate, _log_tail(F.col("n"), F.col("k"), max_rate) <= bound)
     best = tests.where(safe).groupBy("stratum", "rule").agg((LOWEST * F.pow(F.lit(STEP), F.min("i"))).alias("cutoff"))
     return best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))

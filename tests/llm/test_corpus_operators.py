@@ -131,6 +131,15 @@ def test_quality_rules_keep_their_promise(spark):
     assert unlabelled == 1
 
 
+def test_quality_rules_with_few_labels(spark):
+    # Made up for the test: 1,200 clean texts, all labelled good, and texts full of symbols.
+    clean = [" ".join(f"w{i * 40 + j:05}" for j in range(40)) for i in range(1200)]
+    rows = [(i, t, "en") for i, t in enumerate([*clean, *(" | ".join(t.split()) for t in clean[:20])])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(1200)], "doc_id long, quality int")
+    assert {r.doc_id for r in judge_documents(docs, labels).where("kept").collect()} == set(range(1200))
+
+
 def test_benchmark_leaks(spark):
     item = " ".join(f"q{i}" for i in range(40))
     edited = item.replace("q39", "other")
