@@ -174,21 +174,19 @@ def kmeans_search(rows: DataFrame, keys: list[str], cols: list[str], ks: list[in
                   seed: int = 42) -> dict[int, Run]:
     """Best of `n_init` k-means++ runs for every k in `ks`, by final inertia.
 
-    After twenty steps only promising runs go on: the best three for a single k, or, with
-    several k, the best of each after neighbouring k have improved each other.  All returned
-    runs have settled.
+    All runs settle before they are compared, as one that is behind for long may end lowest.
+    With several k, neighbouring k then improve each other's best runs.
     """
     data = rows.select(*keys, *cols).persist(StorageLevel.MEMORY_AND_DISK)
     runs = [Run(k, r, np.zeros((0, len(cols)))) for k in ks for r in range(n_init)]
     _seed(data, keys, cols, runs, seed)
-    _lloyd(data, cols, runs, steps=20)
-    if len(ks) > 1:
-        runs = list(_improve(data, keys, cols, _best(runs), seed).values())
-    else:
-        runs = sorted(runs, key=lambda r: r.inertia)[:3]
     _lloyd(data, cols, runs)
+    best = _best(runs)
+    if len(ks) > 1:
+        best = _improve(data, keys, cols, best, seed)
+        _lloyd(data, cols, list(best.values()))
     data.unpersist()
-    return _best(runs)
+    return best
 
 
 def nearest(cols: list[str], centres: np.ndarray) -> tuple[Column, Column]:

@@ -143,6 +143,15 @@ def test_kmeans_search_matches_a_wide_search(spark):
         assert settle(run.centres) == pytest.approx(run.inertia)
 
 
+def test_kmeans_compares_settled_runs_only(spark, monkeypatch):
+    from creditlens.operators import cluster
+    compared, best = [], cluster._best
+    monkeypatch.setattr(cluster, "_best", lambda runs: compared.append([r.converged for r in runs]) or best(runs))
+    rows = spark.createDataFrame([(i, float(i * i % 101)) for i in range(200)], "id long, a double")
+    cluster.kmeans_search(rows, ["id"], ["a"], [4])
+    assert compared == [[True] * 10]
+
+
 def test_component_weightings_follow_their_laws(spark):
     from creditlens.plans.factor_models import fitted
     from creditlens.plans.score_reports import component_score_weightings, component_weights
