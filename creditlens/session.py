@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,17 +67,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def cut_lineage(df):
-    """Materialize `df` with a reliable checkpoint under spark.checkpoint.dir.
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write `df` once as Parquet below spark.checkpoint.dir and read it back.
 
-    Later jobs read the checkpoint files instead of recomputing the plan, and a
+    Later passes read only the columns they need instead of recomputing the plan, and a
     lost executor costs a re-read rather than a recomputation from the sources.
     """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(df.sparkSession)}/rows-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # Narrow rows that a broadcast may hold: a few megabytes.
