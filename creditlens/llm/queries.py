@@ -16,6 +16,7 @@ from creditlens.llm.repeated_passages import remove_repeated_passages
 from creditlens.llm.similar_lines import remove_similar_lines
 from creditlens.llm.simhash_groups import simhash_groups
 from creditlens.llm.token_counts import load_model, token_counts
+from creditlens.llm.top_matches import top_matches
 from creditlens.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
@@ -75,3 +76,14 @@ def deduplicated_bytes(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_similar_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that resemble an earlier line of the corpus."""
     return remove_similar_lines(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth embedding.
+
+    Components count as whole 256ths.  Vectors with a missing or infinite component take no part.
+    """
+    finite = "NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))"
+    vectors = read_table(spark, root, "embeddings").where(finite).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector"))
+    return top_matches(vectors, vectors.where("vec_id % 50 = 0"), 5)

@@ -7,18 +7,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.session import checkpoint_root
 
 
+def new_folder(spark: SparkSession) -> str:
+    """A path for a table below spark.checkpoint.dir that nothing else uses."""
+    return f"{checkpoint_root(spark)}/llm-{uuid.uuid4().hex}"
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Write `df` once below spark.checkpoint.dir and read it back.
 
     A lost executor then costs a re-read, and Spark knows the table's size when it
     chooses between a broadcast and a shuffle.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/llm-{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
