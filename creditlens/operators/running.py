@@ -20,7 +20,8 @@ def running_totals(rows: DataFrame, group: list[str], order: list[str | Column],
 
     Rows of a group are taken in `order`; of rows that tie, any may come first.  A null group
     is a group of its own, and null values count as zero.  Only rows with equal group and
-    order keys must fit one task: aggregate them first where there may be many.
+    order keys must fit one task: aggregate them first where there may be many.  Without group
+    columns, all rows are one group.
     """
     dealt = cut_lineage(rows.repartitionByRange(*group, *order).withColumn("_part", F.spark_partition_id()))
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -29,7 +30,7 @@ def running_totals(rows: DataFrame, group: list[str], order: list[str | Column],
                            F.count("*").over(before).alias("_earlier"),
                            *(F.sum(new).over(before).alias(f"_{new}") for new in totals)).where("_earlier > 0")
     # At most one group continues into a partition, so there are no more carried rows than partitions.
-    same = reduce(Column.__and__, (F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group)))
+    same = reduce(Column.__and__, (F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group)), F.lit(True))
     inside = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     summed = dealt.withColumns({new: F.coalesce(F.sum(c).over(inside), F.lit(0)) for new, c in totals.items()})
     out = summed.join(F.broadcast(carried), (F.col("_part") == F.col("_p")) & same, "left")
