@@ -15,16 +15,18 @@ from creditlens.llm.repeated_bytes import remove_repeated_bytes
 from creditlens.llm.repeated_passages import remove_repeated_passages
 from creditlens.llm.similar_lines import remove_similar_lines
 from creditlens.llm.simhash_groups import simhash_groups
+from creditlens.llm.token_alignment import align_tokens
 from creditlens.llm.token_counts import load_model, token_counts
 from creditlens.llm.top_matches import top_matches
 from creditlens.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
+BYTE_LEVEL = "byte_bpe_50k.json"
 
 
-def _model_path() -> str:
-    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
+def _model_path(name: str = MODEL) -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def deduplicated_passages(spark: SparkSession, root: str) -> DataFrame:
@@ -87,3 +89,9 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     vectors = read_table(spark, root, "embeddings").where(finite).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector"))
     return top_matches(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer correspond in every document."""
+    byte_level = load_model(_model_path(BYTE_LEVEL)).decode()
+    return align_tokens(read_table(spark, root, "documents"), byte_level, load_model(_model_path()))
