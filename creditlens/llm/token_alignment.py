@@ -14,17 +14,16 @@ aligned again, all else is kept.  So the fragments of a document are joined as a
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, reduce
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece as spm
-import tokenizers
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +37,9 @@ PAIRS_AT_ONCE = 1 << 22  # rows of the pair table that a task looks up at once
 _ID = 20  # bits of a token id, below the place where the token ends
 _IDS = (1 << _ID) - 1
 
-# The byte-level splits always end between a letter and a sentence mark, and before white space.
+# How byte-level BPE splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# These splits always end between a letter and a sentence mark, and before white space.
 _A_STABLE = re.compile(r"(?<=[A-Za-z])(?=[.,;:!?])|(?<=\S)(?=\s)")
 # No piece has a space behind another character.
 _B_STABLE = re.compile(r"(?<=[^ ])(?= .)", re.S)
@@ -50,26 +51,29 @@ class TokenizerPair:
     """A byte-level BPE tokenizer (A) and a SentencePiece model (B), from the contents of their files."""
 
     def __init__(self, a_json: str, b_model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
-        self.a = tokenizers.Tokenizer.from_str(a_json)
-        self.a.encode_special_tokens = True
+        letters, kept = _byte_letters(), json.loads(a_json)
+        names = {token: i for token, i in kept["model"]["vocab"].items() if i not in {t["id"] for t in kept["added_tokens"]}}
+        merged = [names["".join(m if isinstance(m, list) else m.split(" "))] for m in kept["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("this vocabulary's ids don't follow the order of its merges")
+        ranks = {bytes(letters[c] for c in token): i for token, i in names.items()}
+        self.a = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.b = spm.SentencePieceProcessor(model_proto=b_model)
-        letters = _byte_letters()
-        self.a_bytes = [bytes(letters[c] for c in self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())]
         self.b_bytes = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
                         else self.b.id_to_piece(i).replace("▁", " ").encode() for i in range(self.b.vocab_size())]
-        self.a_size, self.b_size = (np.array([len(x) for x in t]) for t in (self.a_bytes, self.b_bytes))
+        self.a_size, self.b_size = np.zeros(max(ranks.values()) + 1, np.int64), np.array([len(x) for x in self.b_bytes])
+        self.a_size[list(ranks.values())] = [len(x) for x in ranks]
 
     def fragments(self, rows: list[tuple[str, int, str, int]]) -> Iterator[tuple[Fragment, bool]]:
         """For (text for A, its first byte, text for B, its first byte): the fragment, and whether all bytes are covered.
 
         A text for B begins with a space, which the model itself puts before what it encodes.
         """
-        a_ids = [e.ids for e in self.a.encode_batch([r[0] for r in rows], add_special_tokens=False)]
+        a_ids = (self.a.encode_ordinary(r[0]) for r in rows)
         b_ids = self.b.encode([r[2][1:] for r in rows], num_threads=1)
-        for (a_text, a_from, b_text, b_from), a, b in zip(rows, a_ids, b_ids):
-            covered = (b"".join(map(self.a_bytes.__getitem__, a)) == a_text.encode()
-                       and b"".join(map(self.b_bytes.__getitem__, b)) == b_text.encode())
+        for (_, a_from, b_text, b_from), a, b in zip(rows, a_ids, b_ids):
+            # A merges the text's own bytes, so only B may write others.
+            covered = b"".join(map(self.b_bytes.__getitem__, b)) == b_text.encode()
             yield align(_tokens(a, self.a_size, a_from), _tokens(b, self.b_size, b_from)), covered
 
 
@@ -128,29 +132,45 @@ def _summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys, np.bincount(place, times, len(keys)).astype(np.int64)
 
 
-def closed_groups(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> Groups:
-    """Groups of the tokens a and b, given how many of each lie before the end of every group."""
-    if not len(a_ends):
+@lru_cache(maxsize=None)
+def _written(bits: int) -> np.ndarray:
+    """Every id of so many bits as text, followed by each of the three marks."""
+    return np.array([[f"{i}{mark}" for i in range(1 << bits)] for mark in ",|;"], object)
+
+
+def _distinct(group: np.ndarray, ids: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each id once per group: groups, ids, how often each occurs, and the new group sizes."""
+    keys, times = np.unique(group << _ID | ids, return_counts=True)
+    return keys >> _ID, keys & _IDS, times, np.bincount(keys >> _ID, minlength=n)
+
+
+def closed_groups(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> Groups:
+    """Groups of the tokens a and b, given how many of each belong to every group."""
+    if not len(a_sizes):
         return NO_GROUPS
-    a_sizes, b_sizes = np.diff(a_ends, prepend=0), np.diff(b_ends, prepend=0)
-    number = np.arange(len(a_ends))
-    a_group, b_group = np.repeat(number, a_sizes), np.repeat(number, b_sizes)
-    a, b = a & _IDS, b & _IDS
-
-    marks = np.full(len(a) + len(b), ",")
-    marks[a_ends - 1], marks[len(a) + b_ends - 1] = "|", ";"
-    order = np.argsort(np.r_[2 * a_group, 2 * b_group + 1], kind="stable")
-    text = "".join(chain.from_iterable(zip(map(str, np.r_[a, b][order].tolist()), marks[order].tolist())))
-
-    # Ids that a group repeats are paired once and counted, so a long group stays small.
-    a_keys, a_times = np.unique(a_group << _ID | a, return_counts=True)
-    b_keys, b_times = np.unique(b_group << _ID | b, return_counts=True)
-    first = np.searchsorted(b_keys, a_keys >> _ID << _ID)
-    partners = np.searchsorted(b_keys, (a_keys >> _ID) + 1 << _ID) - first
-    mine = np.repeat(np.arange(len(a_keys)), partners)
-    theirs = np.arange(len(mine)) - np.repeat(np.cumsum(partners) - partners - first, partners)
-    pairs, times = _summed((a_keys[mine] & _IDS) << _ID | (b_keys[theirs] & _IDS), a_times[mine] * b_times[theirs])
-    return Groups(text[:-1], len(number), len(a), len(b), int(a_sizes @ b_sizes), pairs, times)
+    n_groups, n_links = len(a_sizes), int(a_sizes @ b_sizes)
+    number, a_ends, b_ends = np.arange(n_groups), np.cumsum(a_sizes), np.cumsum(b_sizes)
+    a_group, b_group, a, b = np.repeat(number, a_sizes), np.repeat(number, b_sizes), a & _IDS, b & _IDS
+
+    # A group's tokens of B stand behind those of A, so each token moves by the other side's tokens before it.
+    marks, ids = np.zeros(len(a) + len(b), np.int8), np.empty(len(a) + len(b), np.int64)
+    ids[np.arange(len(a)) + (b_ends - b_sizes)[a_group]] = a
+    ids[np.arange(len(b)) + a_ends[b_group]] = b
+    marks[a_ends + b_ends - b_sizes - 1], marks[a_ends + b_ends - 1] = 1, 2
+    text = "".join(_written(max(16, int(ids.max()).bit_length()))[marks, ids])
+    counts = n_groups, len(a), len(b), n_links
+
+    a_times = b_times = None
+    if n_links > 8 * len(ids):  # in long groups, ids that repeat are paired once and counted
+        a_group, a, a_times, a_sizes = _distinct(a_group, a, n_groups)
+        b_group, b, b_times, b_sizes = _distinct(b_group, b, n_groups)
+    partners = b_sizes[a_group]
+    first = np.cumsum(partners) - partners - (np.cumsum(b_sizes) - b_sizes)[a_group]
+    theirs = np.arange(partners.sum()) - np.repeat(first, partners)
+    pairs = np.repeat(a << _ID, partners) | b[theirs]
+    if a_times is None:
+        return Groups(text[:-1], *counts, *np.unique(pairs, return_counts=True))
+    return Groups(text[:-1], *counts, *_summed(pairs, np.repeat(a_times, partners) * b_times[theirs]))
 
 
 def align(a: np.ndarray, b: np.ndarray) -> Fragment:
@@ -159,7 +179,7 @@ def align(a: np.ndarray, b: np.ndarray) -> Fragment:
     if not len(common):
         return Fragment((a, b), NO_GROUPS, (_NONE, _NONE), False)
     i, j = (np.searchsorted(x, common + 1 << _ID) for x in (a, b))
-    groups = closed_groups(a[i[0]:i[-1]], b[j[0]:j[-1]], i[1:] - i[0], j[1:] - j[0])
+    groups = closed_groups(a[i[0]:i[-1]], b[j[0]:j[-1]], i[1:] - i[:-1], j[1:] - j[:-1])
     return Fragment((a[:i[0]], b[:j[0]]), groups, (a[i[-1]:], b[j[-1]:]), True)
 
 
