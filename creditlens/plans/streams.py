@@ -1,13 +1,14 @@
-"""Streaming views of the deliveries: the upserted current table and the ratio monitor."""
+"""Streaming views of the deliveries: the upserted current table, the ratio monitor and the newest season's scores."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditlens.plans.common import CURRENT_FILINGS_CTE, sql_is_nan
-from creditlens.schema import MEASURE_COLUMNS
+from creditlens.plans.common import COMPLETE_CTE, CURRENT_FILINGS_CTE, sql_is_nan
+from creditlens.schema import K_COLUMNS, MEASURE_COLUMNS
 from creditlens.sources.tables import Tables
 from creditlens.streaming.monitor import run_monitor
+from creditlens.streaming.season_scores import run_season_scores
 from creditlens.streaming.upsert import run_upsert
 
 
@@ -31,6 +32,11 @@ def stream_ratio_monitor(spark: SparkSession, root: str) -> DataFrame:
     return run_monitor(spark, _deliveries(root), schema)
 
 
+def stream_new_season_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score and grade of each firm's filing of the newest year, by a model of the years before."""
+    return run_season_scores(spark, Tables(spark, root).ratio_filings, _deliveries(root))
+
+
 STREAM_FILING_UPSERT_SQL = f"""WITH {CURRENT_FILINGS_CTE}
 SELECT firm_id, fiscal_year, filing_id, revision, submitted_at FROM current"""
 
@@ -38,3 +44,14 @@ STREAM_RATIO_MONITOR_SQL = "WITH d AS (SELECT DISTINCT * FROM ratio_filings) " +
     f"""SELECT '{c}' AS "column", count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL OR {sql_is_nan(c)}) AS missing,
   count(*) FILTER (WHERE {c} IS NULL OR {sql_is_nan(c)}) / count(*) AS missing_share,
   avg({c}) FILTER (WHERE {c} IS NOT NULL AND NOT {sql_is_nan(c)}) AS mean FROM d""" for c in MEASURE_COLUMNS)
+
+_SCORE = " + ".join(f"(c.{c} - m.{c}) / s.{c}" for c in K_COLUMNS)
+STREAM_NEW_SEASON_SCORES_SQL = f"""
+WITH {CURRENT_FILINGS_CTE}, {COMPLETE_CTE},
+base AS (SELECT * FROM complete WHERE fiscal_year < 2011),
+m AS (SELECT {", ".join(f"avg({c}) AS {c}" for c in K_COLUMNS)} FROM base),
+s AS (SELECT {", ".join(f"coalesce(nullif(stddev_pop({c}), 0), 1) AS {c}" for c in K_COLUMNS)} FROM base),
+q AS (SELECT quantile_cont(score, [0.25, 0.5, 0.75]) AS e FROM (SELECT ({_SCORE}) / 20 AS score FROM base c, m, s)),
+scored AS (SELECT firm_id, filing_id, ({_SCORE}) / 20 AS score FROM current c, m, s WHERE fiscal_year = 2011)
+SELECT firm_id, filing_id, score, CASE WHEN score <= e[1] THEN 1 WHEN score <= e[2] THEN 2 WHEN score <= e[3] THEN 3
+       WHEN score IS NOT NULL THEN 4 END AS grade FROM scored, q"""

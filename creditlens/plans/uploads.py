@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.sources.filing_lines import parse_lines, quarantine_lines
 from creditlens.sources.tables import Tables
+from creditlens.sources.upload_schema import file_schemas
 
 
 def ingest_filing_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -18,6 +19,11 @@ def quarantine_filing_lines(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_lines(Tables(spark, root).filing_lines)
 
 
+def uploaded_file_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of every uploaded file with their types, missing values and unusable lines."""
+    return file_schemas(Tables(spark, root).filing_lines)
+
+
 def _parsed_lines_sql() -> str:
     tokens = ", ".join(f"'{t}'" for t in ["", "NA", "nan", "NaN", "N/A", "-", "#N/A"])
     return f"""
