@@ -25,8 +25,10 @@ from creditlens.llm.runs import stage
 MIN_PAGES = 10
 MIN_SHARE = 0.1
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
-_NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# A quote opens a value only right after an equals sign; elsewhere it is a plain character.
+_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)"""
+_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+{_VALUE}|[^>])*+)>|<[!?][^>]*>", re.S)
+_ATTRIBUTE = re.compile(rf"([^\s=/>]+)\s*+=\s*+({_VALUE})", re.S)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style textarea title noscript template iframe svg".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike "
@@ -38,21 +40,29 @@ _SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",
 _NOT_TEXT = frozenset("head nav header footer aside form button select menu dialog".split()) | _RAW
 # Elements that are counted inside a main element too.
 _BOXES = frozenset("center details div dl figure ol section table ul".split())
-# Words in class, id or role that mark elements which aren't the article.
-_NOT_TEXT_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
-                            "cookies footer header menu nav navbar navigation newsletter notice popup promo related "
-                            "share sharing sidebar social sponsored subscribe".split())
+# Landmark roles of the accessibility standard that aren't the article.
+_NOT_TEXT_ROLES = frozenset("alertdialog banner complementary contentinfo dialog form navigation search".split())
+# Classes and ids of what differs from page to page, so that counting can't find it.
+_NOT_TEXT_NAMES = frozenset("ad ads advert advertisement comment comments promo related sidebar sponsored".split())
+# SVG that isn't closed ends where text elements go on.
+_SVG_END = re.compile(r"</svg\s*>|(?=</?(?:p|div|h[1-6]|ul|ol|dl|li|table|blockquote|pre|article|section|main|body)\b)", re.I)
+
+
+def _names(attributes: str) -> tuple[set[str], set[str]]:
+    """Whole class names and ids, and roles."""
+    found = {name.lower(): unescape(value.strip("\"'")).lower().split() for name, value in _ATTRIBUTE.findall(attributes)}
+    return {*found.get("class", ()), *found.get("id", ())}, {*found.get("role", ())}
 
 
 class _Element:
     __slots__ = ("tag", "main", "top", "hidden", "counted", "hash", "digest")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
-        names = {w for m in _NAMES.findall(attributes) for w in re.split(r"[\s_-]+", "".join(m).lower())}
+        names, roles = _names(attributes) if "=" in attributes else (set(), set())
         self.tag = tag
-        self.hidden = bool(parent and parent.hidden) or tag in _NOT_TEXT or bool(names & _NOT_TEXT_NAMES)
+        self.hidden = bool(parent and parent.hidden) or tag in _NOT_TEXT or bool(names & _NOT_TEXT_NAMES or roles & _NOT_TEXT_ROLES)
         inside = bool(parent and parent.main)
-        self.main = inside or (tag in ("article", "main") or "main" in names) and not self.hidden
+        self.main = inside or (tag in ("article", "main") or "main" in names | roles) and not self.hidden
         self.top = self.main and not inside
         self.counted = tag in _BOXES and not self.hidden if inside else not self.main
         self.digest = None if inside and self.hidden else xxhash.xxh3_64(tag)
@@ -104,7 +114,9 @@ def parse_blocks(html: str) -> tuple[list[tuple[str, list[_Element]]], list[_Ele
                 close(depth)
             continue
         if tag in _RAW:
-            end = re.compile(f"</{tag}\\s*>", re.I).search(html, place)
+            if tag == "svg" and m[3].endswith("/"):
+                continue
+            end = (_SVG_END if tag == "svg" else re.compile(f"</{tag}\\s*>", re.I)).search(html, place)
             place = end.end() if end else len(html)
             continue
         if tag == "br":

@@ -9,7 +9,7 @@ import pytest
 import sentencepiece as spm
 
 from creditlens.llm.chat_format import escape, render, unescape
-from creditlens.llm.html_text import main_text, parse_blocks
+from creditlens.llm.html_text import extract_main_text, main_text, parse_blocks
 from creditlens.llm.merge_dropout import Merges, decode_ids, encode_texts
 from creditlens.llm.run_index import repeated_spans
 from creditlens.llm.token_counts import count_tokens, load_model
@@ -82,3 +82,27 @@ def test_main_text():
     site = "<div>Site name</div><p>Own text {}</p>"
     shared = {e.hash for e in parse_blocks(site.format(1))[1]} & {e.hash for e in parse_blocks(site.format(2))[1]}
     assert main_text(site.format(3), frozenset(shared)) == "Own text 3"
+
+
+@pytest.mark.parametrize("markup,text", [
+    ("<p data-x=Bob's>Hello there</p><p>It's fine</p>", "Hello there\nIt's fine"),
+    ('<p title="x"">one</p><p class="y">two</p>', "one\ntwo"),
+    ('<p title="a > b" lang=en>one</p><p data-a=x="y>two</p>', "one\ntwo"),
+    ("<p>before <svg class=i/> after</p><p>next</p>", "before after\nnext"),
+    ("<p>before <svg><path d=m/></svg> after</p><p>next <svg><g></p><p>last</p>", "before after\nnext\nlast"),
+    ("<p class='share-price'>ACME rose</p>", "ACME rose"),
+    ("<div class='entry-header'><h1>Title</h1></div>", "Title"),
+    ("<p>text</p><div class='box comments'><p>First!</p></div><div role=navigation>Home</div>", "text"),
+])
+def test_markup_inside_an_article(markup, text):
+    # Made up for the test: attributes and graphics that are easily misread.
+    assert main_text(f"<body><article>{markup}</article></body>") == text
+
+
+def test_counts_alone_remove_a_template(spark):
+    # Made up for the test: a site whose boxes have names that say nothing, and no marked main element.
+    page = ("<div class=k1><b>Site</b><ul><li>Home<li>News</ul></div><div class=k2><p>Text {0}</p><p>More {0}</p></div>"
+            "<div class=k3><p>Agree to everything</p></div>")
+    rows = [(i, "https://a.b/x", page.format(i)) for i in range(12)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {i: f"Text {i}\nMore {i}" for i in range(12)}
