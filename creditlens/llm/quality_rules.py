@@ -115,12 +115,13 @@ def judge_documents(docs: DataFrame, labels: DataFrame, carry: list[str] | None
     `docs` that have a feature's name are replaced.
     """
     features = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    own = [c for c in (carry or docs.columns) if c not in [*features, "kept", "_stratum", "_id"]]
-    rows = text_features(docs.withColumns({"_stratum": F.coalesce(F.col(stratum_col).cast("string"), F.lit("")),
-                                           "_id": F.col(id_col)}), text_col)
-    rows = stage(rows.select(*own, "_stratum", "_id", *features))
-    good = labels.where("quality = 1").select(F.col("doc_id").alias("_id")).distinct()
-    cutoffs = stage(safe_cutoffs(rows.join(good, "_id").withColumnRenamed("_stratum", "stratum")))
-    judged = rows.join(cutoffs.withColumnRenamed("stratum", "_stratum"), "_stratum", "left")
+    own = [c for c in (carry or docs.columns) if c not in [*features, "kept"]]
+    # The columns of `docs` travel in a struct, so that none clashes with a name used here.
+    rows = docs.select(F.struct(*own).alias("own"), F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                       F.coalesce(F.col(stratum_col).cast("string"), F.lit("")).alias("stratum"))
+    rows = stage(text_features(rows).select("own", "id", "stratum", *features))
+    good = labels.where("quality = 1").select(F.col("doc_id").alias("id")).distinct()
+    cutoffs = stage(safe_cutoffs(rows.join(good, "id")))
     above = F.exists(_scores(), lambda s: F.coalesce(s["score"] > F.col("cutoffs")[s["rule"]], F.lit(False)))
-    return judged.select(*own, *features, (~F.col("base_failed") & ~above).alias("kept"))
+    judged = rows.join(cutoffs, "stratum", "left").select("own", *features, (~F.col("base_failed") & ~above).alias("kept"))
+    return judged.select(*(F.col("own")[c].alias(c) for c in own), *features, "kept")

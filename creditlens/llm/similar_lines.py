@@ -3,13 +3,14 @@
 Two lines match when their distinct words have a Jaccard similarity of 0.8 or more.  Words
 are ordered by rarity over the whole corpus.  Lines that match must share one of their first
 n - ceil(0.8 n) + 1 words in that order, so only these prefixes meet.  Most pairs are ruled
-out where they meet, by their lengths and by 64-bit signatures; then by the number of words
-their prefixes share (places behind the prefixes can't make up for too few).  The rest are
-verified on all their words.  Equal lines form a class first, so a line with very many copies
-takes part once.
+out where they meet: by their lengths, by the places of the shared word in both lines, and by
+64-bit signatures.  The rest are verified on all their words.  Equal lines form a class first,
+so a line with very many copies takes part once.
 
-Only the existence of an earlier match counts.  So every line first meets a few early lines for
-each word of its prefix, which settles most near copies, and only the others meet all lines.
+The lines that share a prefix word are sorted once, and each is compared with the few before
+it.  As prefix words are rare, these are mostly all there are.  Only the existence of an
+earlier match counts, so in larger groups the lines that have found one are done, and only the
+others meet the whole group.
 
 Every word flips one bit of its line's signature.  Words that two lines share cancel out, so
 signatures never differ in more bits than the lines differ in words.
@@ -21,15 +22,16 @@ of the order's selectivity, never a match.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.llm.expressions import SPACE, let
 from creditlens.llm.runs import stage
+from creditlens.session import broadcast_if_small
 
 SIMILARITY = 0.8
 COUNTERS = 1 << 18
-SLOTS = 4
+NEAR = 4  # lines compared with each one where they are sorted by a shared word
 
 
 def _hashes(text: Column) -> Column:
@@ -63,87 +65,66 @@ def _signature(codes: Column) -> Column:
         F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
 
 
-def _enough(a: str, b: str) -> Column:
-    """Shared words that lines of a and b words need for the similarity."""
-    return F.ceil(SIMILARITY / (1 + SIMILARITY) * (F.col(a) + F.col(b)) - 1e-9)
+def _alike(a: Column, b: Column) -> Column:
+    """Whether two lines that meet at a prefix word can be similar, by length, place and signature."""
+    total = a["n"] + b["n"]
+    shared = F.least(a["place"], b["place"]) + 1 + F.least(a["n"] - a["place"], b["n"] - b["place"]) - 1
+    return ((F.least(a["n"], b["n"]) >= SIMILARITY * F.greatest(a["n"], b["n"]) - 1e-9)
+            & (shared >= SIMILARITY / (1 + SIMILARITY) * total - 1e-9)
+            & (F.bit_count(a["signature"].bitwiseXOR(b["signature"])) <= (1 - SIMILARITY) / (1 + SIMILARITY) * total + 1e-9))
 
 
-def _marks(classes: DataFrame) -> DataFrame:
-    return classes.select("key", "n", "signature", F.col("first.id").alias("id"), F.explode("prefix").alias("word"))
+def _meetings(classes: DataFrame) -> DataFrame:
+    """Rows (word, number, line, near): the lines that share a prefix word, in order.
 
-
-def _alike() -> Column:
-    """Whether the lengths and signatures of the lines a and b allow the similarity."""
-    return ((F.least("a.n", "b.n") >= SIMILARITY * F.greatest("a.n", "b.n") - 1e-9)
-            & (_differing() <= (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("a.n") + F.col("b.n")) + 1e-9))
-
-
-def _differing() -> Column:
-    return F.bit_count(F.col("a.signature").bitwiseXOR(F.col("b.signature")))
-
-
-def _likely_matches(classes: DataFrame) -> DataFrame:
-    """Per class (key) at most one likely match (other), the nearest of a few early lines.
-
-    Each prefix word offers the earliest line of each of its `SLOTS` parts, so the pairs that
-    meet grow with the lines and not with the square of a group of near copies.
-    """
-    marks = _marks(classes)
-    early = (marks.groupBy("word", F.pmod("key", F.lit(SLOTS)).alias("slot"))
-             .agg(F.min(F.struct("id", "key", "n", "signature")).alias("x")).select("word", "x.*"))
-    return (marks.alias("a").join(early.alias("b"), "word")
-            .where((F.col("b.id") <= F.col("a.id")) & (F.col("a.key") != F.col("b.key")) & _alike())
-            .groupBy("a.key").agg(F.min_by("b.key", _differing()).alias("other")))
-
-
-def _candidates(open_classes: DataFrame, classes: DataFrame) -> DataFrame:
-    """All pairs of an open class (key) and another one (other) that pass every filter.
-
-    Of two prefixes, the one that ends with the rarer word is followed by ceil(0.8 n) - 1
-    words.  Only these can be shared beyond the ones counted here.
+    `near` has those of the `NEAR` lines before that can be similar.  Only lines with such a
+    neighbour and lines of groups with more than NEAR + 1 members are kept.
     """
-    a, b = _marks(open_classes).alias("a"), _marks(classes).alias("b")
-    n, m = F.col("n"), F.col("m")
-    return (a.join(b, F.col("a.word") == F.col("b.word"))
-            .where((F.col("a.key") != F.col("b.key")) & F.coalesce(F.col("b.id") <= F.col("a.id"), F.lit(True)) & _alike())
-            .groupBy(F.col("a.key").alias("key"), F.col("b.key").alias("other"), F.col("a.n").alias("n"),
-                     F.col("b.n").alias("m")).agg(F.count("*").alias("shared"))
-            .where(F.col("shared") + F.ceil(SIMILARITY * F.greatest(n, m) - 1e-9) - 1 >= _enough("n", "m"))
-            .select("key", "other"))
+    marks = classes.select(F.posexplode("prefix").alias("place", "word"), "first.id", F.col("first.line").alias("at"), "key", "n", "signature")
+    marks = marks.select("word", "id", "at", F.struct("key", "n", "signature", "place").alias("line"))
+    order, line = Window.partitionBy("word").orderBy("id", "at", "line.key"), F.col("line")
+    before = [F.lag("line", i).over(order).alias(f"b{i}") for i in range(1, NEAR + 1)]
+    sorted_ = marks.select("word", "line", F.row_number().over(order).alias("number"), *before,
+                           F.count("*").over(Window.partitionBy("word")).alias("size")).where("size > 1")
+    near = F.array_compact(F.array(*(F.when(_alike(line, F.col(f"b{i}")), F.col(f"b{i}.key")) for i in range(1, NEAR + 1))))
+    return sorted_.select("word", "number", "line", near.alias("near"), (F.col("size") > NEAR + 1).alias("large")).where(
+        F.col("large") | (F.size("near") > 0))
 
 
-def _with_earlier_match(pairs: DataFrame, first: DataFrame, texts: DataFrame, counts: Column) -> DataFrame:
-    """Keys of the pairs whose other line is earlier and similar, judged on all words.
+def _later_of_similar(pairs: DataFrame, first: DataFrame, texts: DataFrame, counts: Column) -> DataFrame:
+    """Keys of the later line of every similar pair (key, other), judged on all words.
 
     The words are read again from the first text that has the line.
     """
+    pairs = stage(pairs.where("key <> other").distinct())
     asked = pairs.select(F.explode(F.array("key", "other")).alias("key")).distinct().join(first, "key")
-    asked = asked.groupBy(F.col("first._row").alias("_row")).agg(F.collect_set("first.line").alias("asked"))
-    found = (texts.join(asked, "_row").dropDuplicates(["_row"])
+    asked = broadcast_if_small(stage(asked.groupBy(F.col("first._row").alias("_row")).agg(F.collect_set("first.line").alias("asked"))))
+    found = (texts.join(asked, "_row")
              .select("_row", "id", let(F.split("text", "\n"), lambda x: F.transform(
                  "asked", lambda i: F.struct(i.alias("line"), F.get(x, i).alias("content")))).alias("x"))
              .select("_row", "id", F.inline("x")).withColumn("counts", counts)
-             .select(F.struct("id", "_row", "line").alias("place"), _codes(F.col("content"), F.col("counts")).alias("codes")))
-    words = stage(found.select(F.xxhash64("codes").alias("key"), "place", "codes"))
+             .select("id", "line", _codes(F.col("content"), F.col("counts")).alias("codes")).withColumn("key", F.xxhash64("codes")))
+    words = stage(found.select("key", F.struct("id", "line", "key").alias("place"), "codes").dropDuplicates(["key"]))
     others = words.select(F.col("key").alias("other"), F.col("place").alias("other_place"), F.col("codes").alias("other_codes"))
     common = F.size(F.array_intersect("codes", "other_codes"))
-    return (pairs.join(words, "key").join(others, "other").where(F.col("other_place") < F.col("place"))
+    return (pairs.join(words, "key").join(others, "other")
             .where(common >= SIMILARITY * (F.size("codes") + F.size("other_codes") - common) - 1e-9)
-            .select("key").distinct())
+            .select(F.when(F.col("other_place") < F.col("place"), F.col("key")).otherwise(F.col("other")).alias("key")).distinct())
 
 
 def remove_similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All rows and columns of `docs`, the text without its later matches, plus `n_lines_removed`.
 
-    A line goes if an equal or similar line comes earlier, ordered by id and place; matches
-    are judged on the input.  Lines without words always stay.  A null text stays null.  Rows
-    equal in id and text are one document delivered twice and keep the same lines; a null id
-    comes first.  An existing column `n_lines_removed` is replaced; an empty table gives an
+    A line goes if an equal or similar line comes earlier, ordered by id and line number;
+    matches are judged on the input.  Lines without words always stay.  A null text stays null.
+    Rows equal in id and text are one document delivered twice and keep the same lines; a null
+    id comes first, and different texts with one id are taken line by line.  An existing column `n_lines_removed` is replaced; an empty table gives an
     empty result.
     """
+    # Other columns travel in a struct, so that none clashes with a name used here.
     text = F.col(text_col).cast("string")
-    rows = docs.withColumn("_row", F.xxhash64(F.col(id_col), text))
-    texts = rows.select("_row", F.col(id_col).alias("id"), text.alias("text")).where("text is not null")
+    rows = docs.select(F.struct(*(c for c in docs.columns if c != text_col)).alias("own"), F.xxhash64(F.col(id_col), text).alias("_row"), text.alias("text"))
+    texts = rows.select("_row", F.col("own")[id_col].alias("id"), "text").where("text is not null")
     counts = stage(_word_counts(texts)).select("counts").scalar()
     table, codes = F.col("counts"), F.col("codes")
     size = F.size(codes)
@@ -152,22 +133,26 @@ def remove_similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                   .select("_row", "id", "line", _codes(F.col("content"), table).alias("codes"))
                   .select("_row", "id", "line", F.xxhash64("codes").alias("key"), size.alias("n"),
                           _signature(codes).alias("signature"),
-                          F.slice(codes, 1, (size - F.ceil(SIMILARITY * size - 1e-9) + 1).cast("int")).alias("prefix")))
-    place = F.struct("id", "_row", "line")
+                          F.transform(F.slice(codes, 1, (size - F.ceil(SIMILARITY * size - 1e-9) + 1).cast("int")),
+                                      lambda w: w.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")).alias("prefix")))
+    place = F.struct("id", "line", "_row")
     first = stage(lines.groupBy("key").agg(F.min(place).alias("first"), F.min_by(F.struct("n", "signature", "prefix"), place).alias("x"))
                   .select("key", "first", "x.*"))
 
-    # Most near copies resemble an early line; only the others have to meet all lines.
-    settled = stage(_with_earlier_match(stage(_likely_matches(first)), first, texts, counts))
-    unsettled = first.join(settled, "key", "left_anti")
-    late = stage(_with_earlier_match(stage(_candidates(unsettled, first)), first, texts, counts))
-    copies = first.select("key", "first").join(settled.union(late).withColumn("late", F.lit(True)), "key", "left")
+    meetings = stage(_meetings(first))
+    settled = stage(_later_of_similar(meetings.select("line.key", F.explode("near").alias("other")), first, texts, counts))
+    large = meetings.where("large").select("word", "number", "line")
+    open_lines = large.where(F.col("number") > NEAR + 1).join(settled, F.col("line.key") == F.col("key"), "left_anti").alias("a")
+    met = open_lines.join(large.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("b.number") < F.col("a.number") - NEAR))
+    late = stage(_later_of_similar(met.where(_alike(F.col("a.line"), F.col("b.line"))).select(
+        F.col("a.line.key").alias("key"), F.col("b.line.key").alias("other")), first, texts, counts))
+    copies = first.select("key", "first").join(settled.union(late).distinct().withColumn("late", F.lit(True)), "key", "left")
     copies = stage(copies)  # a plain table, so that Spark can split a line with very many copies
     gone = (lines.join(copies, "key").where(F.col("late") | (place > F.col("first")))
             .groupBy("_row").agg(F.collect_set("line").alias("_gone")))
     kept = F.array_join(let(F.map_from_arrays("_gone", F.transform("_gone", lambda i: F.lit(True))), lambda gone: F.filter(
-        F.split(text, "\n"), lambda x, i: gone[i].isNull())), "\n")
-    out = rows.join(gone, "_row", "left").withColumns({
-        text_col: F.when(F.col("_gone").isNull(), text).otherwise(kept),
-        "n_lines_removed": F.coalesce(F.size("_gone"), F.lit(0)).cast("long")})
-    return out.drop("_row", "_gone")
+        F.split("text", "\n"), lambda x, i: gone[i].isNull())), "\n")
+    new = {text_col: F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept),
+           "n_lines_removed": F.coalesce(F.size("_gone"), F.lit(0)).cast("long")}
+    columns = [*docs.columns, *(c for c in new if c not in docs.columns)]
+    return rows.join(gone, "_row", "left").select(*((new[c] if c in new else F.col("own")[c]).alias(c) for c in columns))

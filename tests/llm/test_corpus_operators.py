@@ -91,6 +91,16 @@ def test_similar_lines_in_a_drifting_group(spark):
     assert [got[i] for i in range(300)] == gone
 
 
+def test_columns_with_names_that_operators_use(spark):
+    names = ["_gone", "_row", "own", "key", "first", "cutoffs", "stratum", "_stratum", "_id", "n_lines_removed"]
+    docs = spark.createDataFrame([(i, "some words in a line", "en", *range(10)) for i in (1, 2)],
+                                 "doc_id long, text string, lang string, " + ", ".join(f"{n} int" for n in names))
+    rows = remove_similar_lines(docs).orderBy("doc_id").collect()
+    assert [r.n_lines_removed for r in rows] == [0, 1] and all(tuple(r)[3:12] == tuple(range(9)) for r in rows)
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    assert all(tuple(r)[3:13] == tuple(range(10)) for r in judge_documents(docs, labels).collect())
+
+
 def test_simhash_groups_link_all_within_three_bits(spark, docs, texts):
     draw = random.Random(1)
     base = [draw.getrandbits(64) for _ in range(30)]
