@@ -142,7 +142,8 @@ def remove_similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     meetings = stage(_meetings(first))
     settled = stage(_later_of_similar(meetings.select("line.key", F.explode("near").alias("other")), first, texts, counts))
     large = meetings.where("large").select("word", "number", "line")
-    open_lines = large.where(F.col("number") > NEAR + 1).join(settled, F.col("line.key") == F.col("key"), "left_anti").alias("a")
+    done = broadcast_if_small(settled)
+    open_lines = large.where(F.col("number") > NEAR + 1).join(done, F.col("line.key") == F.col("key"), "left_anti").alias("a")
     met = open_lines.join(large.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("b.number") < F.col("a.number") - NEAR))
     late = stage(_later_of_similar(met.where(_alike(F.col("a.line"), F.col("b.line"))).select(
         F.col("a.line.key").alias("key"), F.col("b.line.key").alias("other")), first, texts, counts))
