@@ -41,6 +41,20 @@ def argmax_label(scores: list[Column], labels: list[int]) -> Column:
     return out.cast("int")
 
 
+def whitening(cov: np.ndarray) -> np.ndarray:
+    """Directions, as columns, in which `cov` is the identity; without those where it has no variance.
+
+    Their product with their own transpose is the inverse of `cov`, or its pseudo-inverse when
+    columns are constant or depend on each other.  Scaling first keeps the test for variance
+    independent of the columns' units.
+    """
+    scale = np.sqrt(np.diag(cov))
+    scale = np.where(scale > 0, scale, 1.0)
+    values, vectors = np.linalg.eigh(cov / np.outer(scale, scale))
+    kept = values > 1e-12 * len(values)
+    return vectors[:, kept] / np.sqrt(values[kept]) / scale[:, None]
+
+
 @dataclass
 class LdaModel:
     columns: list[str]
@@ -66,13 +80,12 @@ class LdaModel:
     def axes(self) -> tuple[np.ndarray, np.ndarray]:
         """Eigenvalues of Sigma^-1 B (descending, first min(K-1, p)) and axes with unit
         pooled within-class variance, each signed so the first class's mean is >= 0."""
-        chol = np.linalg.cholesky(self.within_cov)
-        inv = np.linalg.inv(chol)
-        w, u = np.linalg.eigh(inv @ self.between @ inv.T)
+        white = whitening(self.within_cov)
+        w, u = np.linalg.eigh(white.T @ self.between @ white)
         order = np.argsort(-w, kind="stable")
-        keep = min(len(self.labels) - 1, len(self.columns))
+        keep = min(len(self.labels) - 1, white.shape[1])
         w, u = w[order][:keep], u[:, order][:, :keep]
-        vec = inv.T @ u
+        vec = white @ u
         first = (self.means[0] - self.grand_mean) @ vec
         vec = vec * np.where(first < 0, -1.0, 1.0)
         return w, vec
@@ -99,8 +112,8 @@ def fit_lda(df: DataFrame, columns: list[str], label: str) -> LdaModel:
     means = np.vstack([groups[c].mean for c in labels])
     mu = total.mean
     between = sum(groups[c].n * np.outer(groups[c].mean - mu, groups[c].mean - mu) for c in labels)
-    inv = np.linalg.pinv(within)
-    coef = (means - mu) @ inv.T
+    white = whitening(within)
+    coef = (means - mu) @ white @ white.T
     const = np.log(counts / n) - 0.5 * np.einsum("kp,kp->k", means + mu, coef)
     return LdaModel(list(columns), labels, counts, means, mu, within, between, coef, const)
 

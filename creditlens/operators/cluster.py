@@ -19,6 +19,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+AT_REST = 1e-4  # movement of centres, as a share of a column's deviation, that hardly changes a clustering
+
 _MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -89,11 +91,13 @@ def _seed(rows: DataFrame, keys: list[str], cols: list[str], runs: list[Run], se
             runs[i].centres = np.vstack([runs[i].centres, x])
 
 
-def _lloyd(rows: DataFrame, cols: list[str], runs: list[Run], steps: int | None = None, tol: float = 1e-18) -> None:
+def _lloyd(rows: DataFrame, cols: list[str], runs: list[Run], steps: int | None = None, tol: float = 1e-18,
+           near: float = 0.0) -> None:
     """Advance all runs by `steps`, or until each has settled.
 
     A run has settled when an update no longer moves its centres beyond rounding, i.e. the
-    assignment is stable.  Its last inertia is then exact.
+    assignment is stable.  Its last inertia is then exact.  With `near`, it is enough that the
+    squared movements add up to that share of the mean squared deviation of a column.
     """
     p = len(cols)
     done = 0
@@ -138,7 +142,7 @@ def _lloyd(rows: DataFrame, cols: list[str], runs: list[Run], steps: int | None
             run.iterations += 1
             shift = float(((new - run.centres) ** 2).sum())
             run.centres = new
-            if shift <= tol * max(1.0, float((new ** 2).sum())):
+            if shift <= max(tol * max(1.0, float((new ** 2).sum())), near * run.inertia / (cnt.sum() * p)):
                 run.converged = True
 
 
@@ -174,13 +178,20 @@ def kmeans_search(rows: DataFrame, keys: list[str], cols: list[str], ks: list[in
                   seed: int = 42) -> dict[int, Run]:
     """Best of `n_init` k-means++ runs for every k in `ks`, by final inertia.
 
-    All runs settle before they are compared, as one that is behind for long may end lowest.
-    With several k, neighbouring k then improve each other's best runs.
+    All runs come to rest before they are compared, as one that is behind for long may end
+    lowest.  The last steps, which change little and take long, are only made by the runs within
+    a hundredth of the lowest inertia.  With several k, neighbouring k then improve each other's
+    best runs.
     """
     data = rows.select(*keys, *cols).persist(StorageLevel.MEMORY_AND_DISK)
     runs = [Run(k, r, np.zeros((0, len(cols)))) for k in ks for r in range(n_init)]
     _seed(data, keys, cols, runs, seed)
-    _lloyd(data, cols, runs)
+    _lloyd(data, cols, runs, near=AT_REST)
+    lowest = {k: min(r.inertia for r in runs if r.k == k) for k in ks}
+    promising = [r for r in runs if r.inertia <= 1.01 * lowest[r.k]]
+    for r in promising:
+        r.converged = False
+    _lloyd(data, cols, promising)
     best = _best(runs)
     if len(ks) > 1:
         best = _improve(data, keys, cols, best, seed)

@@ -161,3 +161,19 @@ def test_component_weightings_follow_their_laws(spark):
     assert scores[["score_all", "score_rotated"]].mean().abs().max() < 1e-9
     assert scores["score_all"].var(ddof=0) == pytest.approx((fm.eigenvalues ** 3).sum() / 400)
     assert sum(component_weights(fm)["rotated"]) == pytest.approx(fm.eigenvalues[:5].sum() / 20)
+
+
+def test_lda_ignores_columns_without_variance_of_their_own(spark):
+    from creditlens.operators.classify import fit_lda
+    rng = np.random.default_rng(2)
+    y = rng.integers(1, 5, 300)
+    a, b = rng.normal(y, 1.0), 1e6 * rng.normal(y % 2, 3.0)
+    rows = spark.createDataFrame([(*map(float, r), int(k)) for *r, k in zip(a, b, np.full(300, 7.0), 2 * a, y)],
+                                 "a double, b double, constant double, twice double, y int")
+    plain = fit_lda(rows, ["a", "b"], "y")
+    for extra in ("constant", "twice"):
+        model = fit_lda(rows, ["a", "b", extra], "y")
+        assert model.axes()[0][:2] == pytest.approx(plain.axes()[0])
+        x, z = (np.array(rows.select(m.project(2)).collect()) for m in (plain, model))
+        assert z == pytest.approx(x, abs=1e-6)
+        assert rows.where(plain.predict() != model.predict()).count() == 0
