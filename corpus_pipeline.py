@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir) and returns a DataFrame; `run` writes it as Parquet
 below spark.checkpoint.dir and reads it back as the next stage's documents.  All stages but
-the last return the columns of `documents`.
+the last return the columns of `documents`, whatever else these are named.  An empty table
+passes all stages.
 """
 
 from __future__ import annotations
@@ -23,12 +24,18 @@ from creditlens.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
+    """Documents that the quality rules keep.
+
+    Null and empty texts go, as they have fewer than ten words.  Repeated rows share their fate.
+    """
     return judge_documents(docs, read_table(spark, sf_dir, "labels")).where("kept").select(docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that resemble an earlier one; those left without words go."""
+    """Documents without lines that resemble an earlier one; those left without words go.
+
+    That includes null and empty texts.  Rows that repeat both id and text keep the same lines.
+    """
     out = remove_similar_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -38,7 +45,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id.
 
-    Documents without an id stay, as they can't stand for a group.
+    Documents without an id stay, as they can't stand for a group.  Null and empty texts are one
+    group.  Rows that repeat the kept id all stay.
     """
     groups = simhash_groups(docs, shingle=3)
     copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
@@ -46,13 +54,19 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item.
+
+    Null and empty texts and documents without an id stay; rows that repeat an id share its fate.
+    """
     leaks = benchmark_leaks(docs, read_table(spark, sf_dir, "benchmark"))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with one merge candidate in ten dropped."""
+    """Token ids of every document, with one merge candidate in ten dropped.
+
+    Null and empty texts have no tokens; repeated rows are all encoded.
+    """
     model = load_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return encode_with_dropout(docs, model, dropout=0.1, seed=1)
 
