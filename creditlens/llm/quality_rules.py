@@ -3,13 +3,17 @@
 Each rule rejects a document whose score lies above a cutoff.  Cutoffs are not guessed:
 documents labelled good are the holdout.  For every language, rule and candidate cutoff an
 exact binomial test asks whether the good documents above it can be as few as observed if
-the true rate of false rejection were `max_rate`.  A cutoff counts as safe when that has a
+the true rate of false rejection were the promised one.  A cutoff counts as safe when that has a
 probability below `error` divided by the number of languages and rules (Bonferroni).  The
 cutoffs of one rule need no further division: they are tested from the loosest to the
 strictest, up to the first that isn't safe, so a false promise starts with one certain
 cutoff, the loosest that breaks it.  With probability 1 - `error` every safe cutoff keeps
-its promise, and the strictest safe one may be chosen.  A language with too few labels gets
-no cutoff and loses no document to the rule.
+its promise, and the strictest safe one may be chosen.
+
+How low a rate can be proven depends on the number of labels alone.  Every language gets the
+lowest of `RATES` that its labels could prove, so one with fewer labels also loses its worst
+documents, under a weaker promise.  With too few for any rate it gets no cutoff and loses no
+document to the rules.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from pyspark.sql import functions as F
 from creditlens.llm.expressions import let, shingles_of, words_of
 from creditlens.llm.runs import stage
 
-MAX_RATE = 0.005
+RATES = (0.005, 0.01, 0.02)  # promised shares of good documents that a rule rejects at most
 ERROR = 0.05
 # Candidate cutoffs of each rule: LOWEST * STEP**i for i below STEPS.
 LOWEST, STEP, STEPS = 0.005, 1.3, 32
@@ -68,13 +72,13 @@ def _scores() -> Column:
                      for rule, n in per_word.items()))
 
 
-def _log_tail(n: Column, k: Column, rate: float) -> Column:
+def _log_tail(n: Column, k: Column, rate: Column) -> Column:
     """Logarithm of the probability of at most k hits among n draws at `rate`."""
-    first = n * math.log1p(-rate)
+    first = n * F.log1p(-rate)
     start = F.struct(first.alias("term"), first.alias("total"))
 
     def add(acc: Column, i: Column) -> Column:
-        term = acc["term"] + F.log((n - i + 1) / i) + math.log(rate / (1 - rate))
+        term = acc["term"] + F.log((n - i + 1) / i) + F.log(rate / (1 - rate))
         high, low = F.greatest(acc["total"], term), F.least(acc["total"], term)
         return F.struct(term.alias("term"), (high + F.log1p(F.exp(low - high))).alias("total"))
 
@@ -82,8 +86,8 @@ def _log_tail(n: Column, k: Column, rate: float) -> Column:
     return F.aggregate(steps, start, add)["total"]
 
 
-def safe_cutoffs(good: DataFrame, max_rate: float = MAX_RATE, error: float = ERROR) -> DataFrame:
-    """Per stratum a map from rule to the strictest safe cutoff.
+def safe_cutoffs(good: DataFrame, rates: tuple[float, ...] = RATES, error: float = ERROR) -> DataFrame:
+    """Per stratum a map from rule to the strictest safe cutoff, and the rate that it promises.
 
     `good` has the features of documents labelled good, with their `stratum`.
     """
@@ -99,9 +103,11 @@ def safe_cutoffs(good: DataFrame, max_rate: float = MAX_RATE, error: float = ERR
                           F.posexplode(F.array(*(F.col(f"k{i}") for i in range(STEPS)))).alias("i", "k"))
     # A stricter cutoff never has fewer good documents above it, so all looser ones than a safe one are safe.
     bound = F.log(F.lit(error) / F.col("groups"))
-    safe = F.when(F.col("k") < F.col("n") * max_rate, _log_tail(F.col("n"), F.col("k"), max_rate) <= bound)
-    best = tests.where(safe).groupBy("stratum", "rule").agg((LOWEST * F.pow(F.lit(STEP), F.min("i"))).alias("cutoff"))
-    return best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    provable = F.coalesce(*(F.when(F.col("n") * math.log1p(-r) <= bound, F.lit(r)) for r in sorted(rates)), F.lit(None))
+    tests = tests.withColumn("rate", provable)
+    safe = F.when(F.col("k") < F.col("n") * F.col("rate"), _log_tail(F.col("n"), F.col("k"), F.col("rate")) <= bound)
+    best = tests.where(safe).groupBy("stratum", "rate", "rule").agg((LOWEST * F.pow(F.lit(STEP), F.min("i"))).alias("cutoff"))
+    return best.groupBy("stratum", "rate").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, carry: list[str] | None = None, id_col: str = "doc_id",

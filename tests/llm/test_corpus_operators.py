@@ -10,7 +10,7 @@ from creditlens.llm.chat_format import format_conversations, read_back
 from creditlens.llm.decontamination import benchmark_leaks
 from creditlens.llm.html_text import extract_main_text
 from creditlens.llm.merge_dropout import encode_with_dropout
-from creditlens.llm.quality_rules import judge_documents
+from creditlens.llm.quality_rules import judge_documents, safe_cutoffs, text_features
 from creditlens.llm.repeated_bytes import remove_repeated_bytes
 from creditlens.llm.repeated_passages import remove_repeated_passages
 from creditlens.llm.similar_lines import remove_similar_lines
@@ -150,6 +150,21 @@ def test_quality_rules_with_few_labels(spark):
     assert {r.doc_id for r in judge_documents(docs, labels).where("kept").collect()} == set(range(1200))
 
 
+def test_quality_rules_promise_what_labels_can_prove(spark):
+    # Made up for the test: three languages with many, few and very few good labels, and texts full of symbols.
+    draw = random.Random(4)
+    sizes, rows = {"en": 1400, "de": 500, "fr": 40}, []
+    for lang, n in sizes.items():
+        clean = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(20)) for _ in range(n)]
+        rows += [(t, lang, 1) for t in clean] + [(" | ".join(t.split()), lang, 0) for t in clean[:5]]
+    docs = spark.createDataFrame([(i, t, lang) for i, (t, lang, _) in enumerate(rows)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, q) for i, (*_, q) in enumerate(rows)], "doc_id long, quality int")
+    good = text_features(docs.join(labels.where("quality = 1"), "doc_id").withColumnRenamed("lang", "stratum"))
+    assert {r.stratum: r.rate for r in safe_cutoffs(good).collect()} == {"en": 0.005, "de": 0.02}
+    lost = judge_documents(docs, labels).where("not kept").groupBy("lang").count().collect()
+    assert {r.lang: r["count"] for r in lost} == {"en": 5, "de": 5}
+
+
 def test_benchmark_leaks(spark):
     item = " ".join(f"q{i}" for i in range(40))
     edited = item.replace("q39", "other")
