@@ -65,6 +65,14 @@ def _signature(codes: Column) -> Column:
         F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
 
 
+def _sketch(codes: Column) -> Column:
+    """The number of words and four signatures, each of a quarter of the words."""
+    def quarter(i: int) -> Column:
+        return F.filter(codes, lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(3)) == i)
+
+    return F.struct(F.size(codes).alias("n"), *(_signature(quarter(i)).alias(f"s{i}") for i in range(4)))
+
+
 def _alike(a: Column, b: Column) -> Column:
     """Whether two lines that meet at a prefix word can be similar, by length, place and signature."""
     total = a["n"] + b["n"]
@@ -104,8 +112,17 @@ def _later_of_similar(pairs: DataFrame, first: DataFrame, texts: DataFrame, coun
                  "asked", lambda i: F.struct(i.alias("line"), F.get(x, i).alias("content")))).alias("x"))
              .select("_row", "id", F.inline("x")).withColumn("counts", counts)
              .select("id", "line", _codes(F.col("content"), F.col("counts")).alias("codes")).withColumn("key", F.xxhash64("codes")))
-    words = stage(found.select("key", F.struct("id", "line", "key").alias("place"), "codes").dropDuplicates(["key"]))
+    words = stage(found.select("key", F.struct("id", "line", "key").alias("place"), "codes", _sketch(F.col("codes")).alias("sketch"))
+                  .dropDuplicates(["key"]))
+
+    # Sketches are far smaller than lists of words and rule out nearly all pairs that aren't similar.
+    a, b = F.col("sketch"), F.col("other_sketch")
+    differing = sum((F.bit_count(a[f"s{i}"].bitwiseXOR(b[f"s{i}"])) for i in range(4)), F.lit(0))
+    pairs = (pairs.join(words.select("key", "sketch"), "key")
+             .join(words.select(F.col("key").alias("other"), F.col("sketch").alias("other_sketch")), "other")
+             .where(differing <= (1 - SIMILARITY) / (1 + SIMILARITY) * (a["n"] + b["n"]) + 1e-9).select("key", "other"))
     others = words.select(F.col("key").alias("other"), F.col("place").alias("other_place"), F.col("codes").alias("other_codes"))
+    words = words.drop("sketch")
     common = F.size(F.array_intersect("codes", "other_codes"))
     return (pairs.join(words, "key").join(others, "other")
             .where(common >= SIMILARITY * (F.size("codes") + F.size("other_codes") - common) - 1e-9)
