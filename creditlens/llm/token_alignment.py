@@ -39,8 +39,8 @@ _IDS = (1 << _ID) - 1
 
 # How byte-level BPE splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# These splits always end between a letter and a sentence mark, and before white space.
-_A_STABLE = re.compile(r"(?<=[A-Za-z])(?=[.,;:!?])|(?<=\S)(?=\s)")
+# These splits always end between a letter and a sentence mark, and before common white space.
+_A_STABLE = re.compile(r"(?<=[A-Za-z])(?=[.,;:!?])|(?<=\S)(?=[ \t\n])")
 # No piece has a space behind another character.
 _B_STABLE = re.compile(r"(?<=[^ ])(?= .)", re.S)
 
