@@ -4,8 +4,11 @@ import math
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from creditlens.llm import similar_lines
 from creditlens.llm.chat_format import format_conversations, read_back
 from creditlens.llm.decontamination import benchmark_leaks
 from creditlens.llm.html_text import extract_main_text
@@ -91,6 +94,34 @@ def test_similar_lines_in_a_drifting_group(spark):
     assert [got[i] for i in range(300)] == gone
 
 
+def test_unrelated_lines_with_frequent_words_hardly_meet(spark):
+    draw = random.Random(8)
+    lines = [" ".join(f"w{draw.randrange(400)}" for _ in range(40)) for _ in range(3000)]
+    texts = spark.createDataFrame([(x,) for x in [*lines, lines[0] + " more"]], "text string")
+    shared = similar_lines._shared_parts(texts, similar_lines._frequencies(texts))
+    assert 0 < shared.count() < len(lines) / 10
+
+
+@pytest.mark.parametrize("n_lines", [1, 10**9])
+def test_lines_that_match_have_a_part_in_common(n_lines):
+    """With very many lines, nearly all parts are common and get joined with others."""
+    draw, lines = random.Random(9), []
+    for size in [*range(1, 40), 100, 300]:
+        line = [f"w{size}.{i}" for i in range(size)]
+        for _ in range(6):
+            lines.append(" ".join(line[draw.randrange(size // 9 + 1):] + [f"x{draw.random()}" for _ in range(draw.randrange(size // 9 + 1))]))
+    x = similar_lines._split(pa.array(["\n".join(lines)]))
+    frequencies = similar_lines._Frequencies(np.full(len(similar_lines.RANGES), round(1000 * math.log(n_lines))),
+                                             np.full(similar_lines.COUNTERS, -2000, np.float32))
+    parts = [set() for _ in lines]
+    for line, part, _ in similar_lines._parts(x, frequencies):
+        for i, p in zip(line.tolist(), part.tolist()):
+            parts[i].add(p)
+    sets = [set(line.split()) for line in lines]
+    pairs = [(i, j) for j in range(len(sets)) for i in range(j) if sets[i] != sets[j] and 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j])]
+    assert len(pairs) > 100 and all(parts[i] & parts[j] for i, j in pairs)
+
+
 def test_columns_with_names_that_operators_use(spark):
     names = ["_gone", "_row", "own", "key", "first", "cutoffs", "stratum", "_stratum", "_id", "n_lines_removed"]
     docs = spark.createDataFrame([(i, "some words in a line", "en", *range(10)) for i in (1, 2)],
