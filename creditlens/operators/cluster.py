@@ -50,9 +50,19 @@ class Run:
     converged: bool = False
 
 
-def _sq_dist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distances, rows x centres."""
-    return np.maximum((x * x).sum(1)[:, None] - 2.0 * x @ c.T + (c * c).sum(1)[None, :], 0.0)
+def _assign(x: np.ndarray, norms: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of every row's nearest centre (ties to the lower index) and the squared distance.
+
+    `norms` are the rows' squared lengths.  Centres are compared one after the other over all
+    rows, which takes a fraction of the time of a minimum over each row's few distances.
+    """
+    d = (-2.0 * c) @ x.T
+    d += (c * c).sum(1)[:, None]
+    least, label = d[0], np.zeros(len(x), np.int16)
+    for j in range(1, len(c)):
+        np.copyto(label, j, where=d[j] < least)
+        np.minimum(least, d[j], out=least)
+    return label, np.maximum(least + norms, 0.0)
 
 
 def _seed(rows: DataFrame, keys: list[str], cols: list[str], runs: list[Run], seed: int) -> None:
@@ -70,9 +80,9 @@ def _seed(rows: DataFrame, keys: list[str], cols: list[str], runs: list[Run], se
                 if len(b) == 0:
                     continue
                 x = b[cols].to_numpy(dtype=float)
-                h = _row_hash(b, keys)
+                h, norms = _row_hash(b, keys), (x * x).sum(1)
                 for i, c in centres.items():
-                    w = np.ones(len(b)) if c.shape[0] == 0 else _sq_dist(x, c).min(axis=1)
+                    w = np.ones(len(b)) if c.shape[0] == 0 else _assign(x, norms, c)[1]
                     u = (_mix(h ^ _mix(np.uint64(seed * 1000003 + i * 1009 + step))) >> np.uint64(11)
                          ).astype(np.float64) / float(1 << 53)
                     with np.errstate(divide="ignore"):
@@ -111,14 +121,13 @@ def _lloyd(rows: DataFrame, cols: list[str], runs: list[Run], steps: int | None
                 if len(b) == 0:
                     continue
                 x = b[cols].to_numpy(dtype=float)
+                norms = (x * x).sum(1)
                 for i, c in centres.items():
-                    d = _sq_dist(x, c)
-                    lab = np.argmin(d, axis=1)
+                    label, d = _assign(x, norms, c)
                     a = acc[i]
-                    onehot = (lab[:, None] == np.arange(c.shape[0])[None, :]).astype(float)
-                    a[0] += onehot.sum(axis=0)
-                    a[1] += onehot.T @ x
-                    a[2] += float(d[np.arange(len(x)), lab].sum())
+                    a[0] += np.bincount(label, minlength=len(c))
+                    a[1] += (label == np.arange(len(c))[:, None]).astype(float) @ x
+                    a[2] += float(d.sum())
             for i, (cnt, sums, sse) in acc.items():
                 yield pd.DataFrame({"run": i, "cluster": np.arange(len(cnt), dtype="int32"), "n": cnt,
                                     "sse": [sse] + [0.0] * (len(cnt) - 1),

@@ -143,6 +143,15 @@ def test_kmeans_search_matches_a_wide_search(spark):
         assert settle(run.centres) == pytest.approx(run.inertia)
 
 
+def test_nearest_centres_match_plain_distances():
+    from creditlens.operators.cluster import _assign
+    rng = np.random.default_rng(6)
+    x, centres = rng.integers(-3, 4, (500, 3)).astype(float), np.array([[0, 0, 0], [2, 0, 0], [0, 2, 0], [2, 0, 0]], float)
+    d = ((x[:, None] - centres) ** 2).sum(axis=2)
+    label, least = _assign(x, (x * x).sum(1), centres)
+    assert (label == d.argmin(axis=1)).all() and (least == d.min(axis=1)).all()
+
+
 def test_kmeans_compares_settled_runs_only(spark, monkeypatch):
     from creditlens.operators import cluster
     compared, best = [], cluster._best
