@@ -152,6 +152,27 @@ def test_nearest_centres_match_plain_distances():
     assert (label == d.argmin(axis=1)).all() and (least == d.min(axis=1)).all()
 
 
+def test_kmeans_sums_of_several_runs_match_plain_distances():
+    from creditlens.operators.cluster import _sums
+    rng = np.random.default_rng(7)
+    x, centres = rng.integers(-3, 4, (500, 3)).astype(float), rng.integers(-2, 3, (5, 4, 3)).astype(float)
+    centres[1, 3] = centres[1, 0]  # ties go to the lower index
+    for c, got in zip(centres, _sums(x, centres)):
+        d = ((x[:, None] - c) ** 2).sum(axis=2)
+        own = d.argmin(axis=1)[:, None] == np.arange(4)
+        assert (got[:, 0] == own.sum(axis=0)).all() and got[:, 1].sum() == d.min(axis=1).sum()
+        assert (got[:, 2:] == own.T.astype(float) @ x).all()
+
+
+def test_kmeans_rows_are_packed_into_blocks_once(spark):
+    from creditlens.operators import cluster
+    rows = spark.range(5000).selectExpr("id", "id * 0.5D AS a", "-id * 1D AS b").repartition(2)
+    blocks = cluster._blocks(rows, ["id"], ["a", "b"]).collect()
+    assert all(len(h) == len(x) <= cluster.BLOCK for h, x in blocks)
+    x = np.concatenate([x for _, x in blocks])
+    assert (x[np.argsort(x[:, 0])] == np.arange(5000)[:, None] * [0.5, -1]).all()
+
+
 def test_kmeans_compares_settled_runs_only(spark, monkeypatch):
     from creditlens.operators import cluster
     compared, best = [], cluster._best
