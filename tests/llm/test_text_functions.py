@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece as spm
 
@@ -106,3 +107,14 @@ def test_counts_alone_remove_a_template(spark):
     rows = [(i, "https://a.b/x", page.format(i)) for i in range(12)]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
     assert {r.page_id: r.text for r in found.collect()} == {i: f"Text {i}\nMore {i}" for i in range(12)}
+
+
+def test_anchor_rows_leave_few_changing_bytes_to_the_shuffle():
+    from creditlens.llm.repeated_passages import ANCHOR_BITS, _anchor_hashes, _anchor_rows
+    words = np.random.default_rng(3).integers(0, 1 << 62, 5000).astype(np.uint64)
+    hashes = _anchor_hashes(np.concatenate([words, words]))
+    assert (hashes[:4994] == hashes[5000:]).all() and len(np.unique(hashes[:4994])) == 4994
+    assert ANCHOR_BITS == 40 and (hashes % (1 << 24) == 0).all()
+    text = " ".join(map(str, range(30)))
+    rows = next(_anchor_rows(iter([pa.record_batch([pa.array([7]), pa.array([text])], names=["doc_id", "text"])])))
+    assert rows.schema.names == ["spread", "key", "doc_id"]
