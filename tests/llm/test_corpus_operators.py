@@ -102,6 +102,15 @@ def test_unrelated_lines_with_frequent_words_hardly_meet(spark):
     assert 0 < shared.count() < len(lines) / 10
 
 
+def test_shared_parts_carry_few_changing_bytes(spark):
+    words = [f"w{i}" for i in range(30)]
+    texts = spark.createDataFrame([(" ".join(words[i:]),) for i in range(3)], "text string")
+    rows = similar_lines._shared_parts(texts, similar_lines._frequencies(texts)).collect()
+    assert {r.short for r in rows} == {k & (1 << 48) - 1 for k in similar_lines._split(
+        pa.array([" ".join(words[i:]) for i in range(3)])).keys().tolist()}
+    assert all(r.part % (1 << 24) == 0 for r in rows)
+
+
 @pytest.mark.parametrize("n_lines", [1, 10**9])
 def test_lines_that_match_have_a_part_in_common(n_lines):
     """With very many lines, nearly all parts are common and get joined with others."""
