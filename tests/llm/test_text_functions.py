@@ -118,3 +118,25 @@ def test_anchor_rows_leave_few_changing_bytes_to_the_shuffle():
     text = " ".join(map(str, range(30)))
     rows = next(_anchor_rows(iter([pa.record_batch([pa.array([7]), pa.array([text])], names=["doc_id", "text"])])))
     assert rows.schema.names == ["spread", "key", "doc_id"]
+
+
+def test_words_are_hashed_together():
+    """New words cost no Python call each; words are equal where all their bytes are."""
+    import sys
+    from creditlens.llm.repeated_passages import _anchor_rows, _words
+
+    # Made up for the test: zero bytes, and words that differ in one byte around the lengths that are read at once.
+    words = [b"a" * n + end for n in [0, 6, 7, 8, 15, 16, 62, 63, 64, 200] for end in (b"a", b"b", b"a\0", b"\0a", "\u00e9".encode())]
+    found = _words([b" \t".join(words), b"", b"\n".join(reversed(words)) + b"\x0b"])
+    assert found.first.tolist() == [0, len(words), len(words), 2 * len(words)]
+    assert (found.hashes[:len(words)] == found.hashes[:len(words) - 1:-1]).all()
+    assert len(set(found.hashes.tolist())) == len(set(words))
+
+    batch = pa.record_batch([pa.array([1]), pa.array([" ".join(map(str, range(20000)))])], names=["doc_id", "text"])
+    calls = []
+    sys.setprofile(lambda frame, event, arg: calls.append(event))
+    try:
+        rows = sum(b.num_rows for b in _anchor_rows(iter([batch])))
+    finally:
+        sys.setprofile(None)
+    assert rows > 8000 and len(calls) < 5000
