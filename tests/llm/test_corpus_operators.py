@@ -4,8 +4,6 @@ import math
 import os
 import random
 
-import numpy as np
-import pyarrow as pa
 import pytest
 
 from creditlens.llm import similar_lines
@@ -16,6 +14,7 @@ from creditlens.llm.merge_dropout import encode_with_dropout
 from creditlens.llm.quality_rules import judge_documents, safe_cutoffs, text_features
 from creditlens.llm.repeated_bytes import remove_repeated_bytes
 from creditlens.llm.repeated_passages import remove_repeated_passages
+from creditlens.llm.runs import stage
 from creditlens.llm.similar_lines import remove_similar_lines
 from creditlens.llm.simhash_groups import fingerprint, fingerprint_links, simhash_groups
 from creditlens.llm.token_counts import load_model, token_counts
@@ -94,43 +93,61 @@ def test_similar_lines_in_a_drifting_group(spark):
     assert [got[i] for i in range(300)] == gone
 
 
+def line_table(spark, lines):
+    texts = spark.createDataFrame([(i, i, x) for i, x in enumerate(lines)], "_row long, id long, text string")
+    return similar_lines._line_table(texts)
+
+
+def short_keys(lines):
+    return {r.content: r.key & (1 << 48) - 1 for r in lines.collect()}
+
+
 def test_unrelated_lines_with_frequent_words_hardly_meet(spark):
     draw = random.Random(8)
     lines = [" ".join(f"w{draw.randrange(400)}" for _ in range(40)) for _ in range(3000)]
-    texts = spark.createDataFrame([(x,) for x in [*lines, lines[0] + " more"]], "text string")
-    shared = similar_lines._shared_parts(texts, similar_lines._frequencies(texts))
-    assert 0 < shared.count() < len(lines) / 10
+    table = line_table(spark, [*lines, lines[0] + " more"])
+    meetings = similar_lines._meetings(similar_lines._shared_parts(table), stage(similar_lines._classes(table)))
+    pairs = meetings.where("other is not null").select("number", "other")
+    assert 0 < pairs.union(similar_lines._other_pairs(meetings, pairs.select("number").where("false"))).count() < len(lines) / 10
 
 
 def test_shared_parts_carry_few_changing_bytes(spark):
     words = [f"w{i}" for i in range(30)]
-    texts = spark.createDataFrame([(" ".join(words[i:]),) for i in range(3)], "text string")
-    rows = similar_lines._shared_parts(texts, similar_lines._frequencies(texts)).collect()
-    assert {r.short for r in rows} == {k & (1 << 48) - 1 for k in similar_lines._split(
-        pa.array([" ".join(words[i:]) for i in range(3)])).keys().tolist()}
+    lines = line_table(spark, [" ".join(words[i:]) for i in range(3)])
+    rows = similar_lines._shared_parts(lines).collect()
+    assert {r.short for r in rows} == set(short_keys(lines).values())
     assert all(r.part % (1 << 24) == 0 for r in rows)
 
 
 @pytest.mark.parametrize("n_lines", [1, 10**9])
-def test_lines_that_match_have_a_part_in_common(n_lines):
-    """With very many lines, nearly all parts are common and get joined with others."""
+def test_lines_that_match_have_a_part_in_common(spark, n_lines):
+    """Whether the words that only one line has are longer than the common ones, or shorter."""
     draw, lines = random.Random(9), []
     for size in [*range(1, 40), 100, 300]:
-        line = [f"w{size}.{i}" for i in range(size)]
+        line = [f"w{n_lines}{n_lines}.{size}.{i}" for i in range(size)]
         for _ in range(6):
             lines.append(" ".join(line[draw.randrange(size // 9 + 1):] + [f"x{draw.random()}" for _ in range(draw.randrange(size // 9 + 1))]))
-    x = similar_lines._split(pa.array(["\n".join(lines)]))
-    frequencies = similar_lines._Frequencies(np.full(len(similar_lines.RANGES), round(1000 * math.log(n_lines))),
-                                             np.full(similar_lines.COUNTERS, -2000, np.float32))
-    parts = [set() for _ in lines]
-    for line, part, _ in similar_lines._parts(x, frequencies):
-        for i, p in zip(line.tolist(), part.tolist()):
-            parts[i].add(p)
+    table = line_table(spark, lines)
+    keys, parts = short_keys(table), {}
+    for r in similar_lines._parts(table).collect():
+        parts.setdefault(r.short, set()).add(r.part)
+    parts = [parts[keys[x]] for x in lines]
     sets = [set(line.split()) for line in lines]
     pairs = [(i, j) for j in range(len(sets)) for i in range(j) if sets[i] != sets[j] and 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j])]
     assert len(pairs) > 100 and all(parts[i] & parts[j] for i, j in pairs)
 
 
+def test_similar_lines_need_no_python_workers(docs, monkeypatch, capsys):
+    def explained(df):
+        df.explain()
+        return stage(df)
+
+    monkeypatch.setattr(similar_lines, "stage", explained)
+    remove_similar_lines(docs).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") > 5 and "InArrow" not in plans and "Python" not in plans
+
+
 def test_columns_with_names_that_operators_use(spark):
     names = ["_gone", "_row", "own", "key", "first", "cutoffs", "stratum", "_stratum", "_id", "n_lines_removed"]
     docs = spark.createDataFrame([(i, "some words in a line", "en", *range(10)) for i in (1, 2)],
