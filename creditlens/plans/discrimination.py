peer_standing: rank firms in one shuffle instead of joining counted values back

Symptom: peer_standing read 25.5 million rows and wrote 618 MB of shuffle for 5.9 million result rows on 0.09 GB of tables.
Evidence: values were counted, dealt by ranges, staged, summed, staged again and then joined back to the rows, so each value crossed five shuffles and was read from staged tables four times.
Fix: rows are shuffled once, by group, and ranked there with a window; groups of more than 500,000 rows are first cut into ranges of values, and running totals over the ranges carry the ranks on.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1548 -> 567 s, shuffle 5.83 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 2.72 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 638 -> 403 MB; at 6 GB of input CPU 6998 -> 2256 s, shuffle 31.15 -> 12.23 GB, spill 3.33 -> 0.00 GB, read 23.60 -> 16.39 GB, longest task 67 -> 18 s, peak JVM execution memory of a task 1644 -> 403 MB; with hot keys, at 1 GB of input CPU 1045 -> 429 s, shuffle 4.96 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.43 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -1,13 +1,15 @@
 """How well measures separate defaulters, and where a firm stands among its peers.
 
-Both need the rank of every value in groups as large as the whole table.  Values are counted
-first, so equal values are one row, and running totals over ranges of values replace a sort
-of the group in one task.
+Both need the rank of every value in groups of any size.  Running totals over ranges of values
+replace a sort of a large group in one task.  Where ranks are only summed up, equal values are
+counted first; where every row gets its own, rows are ranked inside their range.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from math import ceil
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditlens.operators.quantiles import melt
@@ -78,20 +80,43 @@ FROM (SELECT unnest({[*K_COLUMNS, "score"]}) AS m) LEFT JOIN out ON m = measure
 """
 
 
-def standings(values: DataFrame, group: list[str], higher_is_better: str) -> DataFrame:
+# Rows of a group that are ranked together; a larger group is cut into ranges of values first.
+MAX_RANKED_ROWS = 500_000
+
+
+def _in_ranges(values: DataFrame, large: DataFrame, group: list[str], parts: int) -> DataFrame:
+    """`values` with `_range` numbering about `parts` ranges of values in each `large` group; equal values share one."""
+    shares = [i / parts for i in range(1, parts)]
+    edges = cut_lineage(values.join(broadcast_if_small(large), group).groupBy(*group)
+                        .agg(F.percentile_approx("value", shares).alias("_edges")))
+    below = F.size(F.filter("_edges", lambda edge: edge < F.col("value")))
+    return (values.join(broadcast_if_small(edges), group, "left")
+            .withColumn("_range", F.when(F.col("_edges").isNotNull(), below).otherwise(0)).drop("_edges"))
+
+
+def standings(values: DataFrame, group: list[str], higher_is_better: str, max_rows: int = MAX_RANKED_ROWS) -> DataFrame:
     """`values` plus `peers` and `standing`: the share of the group's other values that are worse.
 
-    Equal values count half; the standing is null without peers.  `higher_is_better` names a
-    boolean column that is the same for a whole group.
+    Equal values count half; the standing is null without peers.  Rows with a null value or group
+    are left out.  `higher_is_better` names a boolean column that is the same for a whole group.
     """
-    counts = values.groupBy(*group, "value").agg(F.count("*").alias("equal"))
-    up_to = cut_lineage(running_totals(counts, group, ["value"], {"up_to": "equal"}))
-    sizes = broadcast_if_small(cut_lineage(up_to.groupBy(*group).agg(F.sum("equal").alias("n"))))
-    smaller, larger = F.col("up_to") - F.col("equal"), F.col("n") - F.col("up_to")
-    worse = F.when(F.col(higher_is_better), smaller).otherwise(larger) + (F.col("equal") - 1) / 2
-    return (values.join(up_to, [*group, "value"]).join(sizes, group)
-            .withColumns({"peers": F.col("n") - 1, "standing": F.try_divide(worse, F.col("n") - 1)})
-            .drop("equal", "up_to", "n"))
+    placed = values.where(" AND ".join(f"`{c}` IS NOT NULL" for c in [*group, "value"])).withColumn("_range", F.lit(0))
+    ranges = cut_lineage(placed.groupBy(*group, "_range").agg(F.count("*").alias("_rows")))
+    largest = ranges.agg(F.max("_rows")).first()[0] or 0
+    if largest > max_rows:
+        large = ranges.where(F.col("_rows") > max_rows).select(*group)
+        placed = _in_ranges(placed, large, group, ceil(largest / max_rows))
+        ranges = cut_lineage(placed.groupBy(*group, "_range").agg(F.count("*").alias("_rows")))
+    totals = running_totals(ranges, group, ["_range"], {"_end": "_rows"}).select(
+        *group, "_range", (F.col("_end") - F.col("_rows")).alias("_before"),
+        F.max("_end").over(Window.partitionBy(*group)).alias("_n"))
+
+    inside = Window.partitionBy(*group, "_range").orderBy("value")
+    ranked = placed.withColumns({"_rank": F.rank().over(inside), "_up_to": F.count("*").over(inside)})
+    smaller, larger = F.col("_before") + F.col("_rank") - 1, F.col("_n") - F.col("_before") - F.col("_up_to")
+    worse = F.when(F.col(higher_is_better), smaller).otherwise(larger) + (F.col("_up_to") - F.col("_rank")) / 2
+    return ranked.join(broadcast_if_small(cut_lineage(totals)), [*group, "_range"]).select(
+        *values.columns, (F.col("_n") - 1).alias("peers"), F.try_divide(worse, F.col("_n") - 1).alias("standing"))
 
 
 def peer_standing(spark: SparkSession, root: str) -> DataFrame:

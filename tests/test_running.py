@@ -1,6 +1,8 @@
 """Running totals and ranks inside groups, one of them far larger than a partition."""
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,3 +47,28 @@ def test_standings_in_one_very_large_group(spark):
         assert sum(own) / len(own) == pytest.approx(0.5) and own[0] <= 1 and own[-1] >= 0
     best = max((r for r in out if r.g == 2), key=lambda r: r.standing)
     assert best.value == 0 and best.standing == pytest.approx(3.5 / 4)
+
+
+@pytest.mark.parametrize("max_rows", [7, 100_000])
+def test_standings_equal_a_count_of_all_pairs(spark, max_rows):
+    draw = random.Random(8)
+    rows = [(g, g == "a", draw.choice([None, 0.0, -0.0, 1.0, float(draw.randrange(40)), math.nan, -math.inf]))
+            for g, n in (("a", 150), ("b", 60), ("c", 1), (None, 5)) for _ in range(n)]
+    rows += rows[:20]  # repeated rows are peers of each other
+    expected = []
+    for g, up, v in rows:
+        if g is None or v is None:
+            continue
+        key = [math.inf if math.isnan(x) else x for h, _, x in rows if h == g and x is not None]  # NaN is the largest value
+        own = math.inf if math.isnan(v) else v
+        worse = sum(x < own if up else x > own for x in key) + (key.count(own) - 1) / 2
+        expected.append((g, str(v), len(key) - 1, worse / (len(key) - 1) if len(key) > 1 else None))
+    out = standings(spark.createDataFrame(rows, "g string, up boolean, value double").repartition(3), ["g"], "up", max_rows)
+    assert out.columns == ["g", "up", "value", "peers", "standing"]
+    assert Counter((r.g, str(r.value), r.peers, r.standing) for r in out.collect()) == Counter(expected)
+
+
+def test_standings_shuffle_the_rows_once(spark):
+    values = spark.createDataFrame([(i % 3, True, float(i)) for i in range(30)], "g int, up boolean, value double")
+    plan = standings(values, ["g"], "up")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("FileScan") == 1
