@@ -49,6 +49,14 @@ def test_hampel_histogram_and_grades(xdf):
     assert grades == [1, 1, 2, 3, 4, 4]
 
 
+def test_hampel_bounds_with_empty_and_odd_columns(spark):
+    rows = [(1.0, None, 3, math.inf), (2.0, None, 3, 1.0), (None, None, 4, 1.0), (90.0, None, None, None)]
+    df = spark.createDataFrame(rows, "a double, b double, c int, d double")
+    got = {r["column"]: tuple(r)[1:7] for r in prepare.hampel_bounds(df, ["a", "b", "c", "d"], 2.0).collect()}
+    assert got == {"a": (2.0, 1.0, 0.0, 4.0, 2, 1), "c": (3.0, 0.0, 3.0, 3.0, 2, 1), "d": (1.0, 0.0, 1.0, 1.0, 2, 1)}
+    assert prepare.hampel_bounds(df, ["b"]).count() == prepare.hampel_bounds(df.where("false"), ["a"]).count() == 0
+
+
 def test_repeated_edges_are_an_error(spark):
     df = spark.createDataFrame([(v,) for v in [0.0, 0.0, 0.0, 0.0, 1.0, 2.0]], "x double")
     with pytest.raises(ValueError):
@@ -274,3 +282,30 @@ def test_quantiles_join_by_shuffle_beyond_the_broadcast_bound(spark, monkeypatch
     for g, part in pdf.groupby("g", dropna=False):
         for q in (0.1, 0.5):
             assert got[(None if np.isnan(g) else int(g), q)] == pytest.approx(part["x"].quantile(q))
+
+
+def test_quantiles_read_their_rows_twice(spark, scratch_dir, monkeypatch):
+    import creditlens.operators.quantiles as quantiles
+    source = f"{scratch_dir}/quantile-rows"
+    spark.range(20_000).selectExpr("id % 2 AS g", "CAST(id * 7919 % 20011 AS double) AS x").write.parquet(source)
+    files, cut, reads = set(spark.read.parquet(source).inputFiles()), quantiles.cut_lineage, []
+
+    def counted(df):
+        reads.append(bool(files & set(df.inputFiles())))
+        return cut(df)
+
+    monkeypatch.setattr(quantiles, "cut_lineage", counted)
+    rows = spark.read.parquet(source)
+    found = exact_quantiles(rows, "x", [0.1, 0.5, 0.99], ["g"], accuracy=1000)
+    assert sum(reads) + bool(files & set(found.inputFiles())) == 2
+    for g, part in rows.toPandas().groupby("g"):
+        got = {r.prob: r.value for r in found.where(F.col("g") == g).collect()}
+        assert got == pytest.approx({q: part["x"].quantile(q) for q in (0.1, 0.5, 0.99)})
+
+
+def test_quantiles_when_the_sketch_is_far_off(spark, monkeypatch):
+    """Cut points only guide the search: with useless ones the order statistics are still exact."""
+    monkeypatch.setattr(F, "percentile_approx", lambda column, shares, accuracy: F.array(*[F.min(column) + 1] * len(shares)))
+    df = spark.createDataFrame([(float(i * 7 % 101),) for i in range(101)] * 2, "x double")
+    got = {r.prob: r.value for r in exact_quantiles(df, "x", [0.25, 0.5, 0.9], method="lower").collect()}
+    assert got == {q: float(int(201 * q) // 2) for q in (0.25, 0.5, 0.9)}
