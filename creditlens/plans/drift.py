ratio_drift: count the filings per bin once and take every share from these counts

Symptom: ratio_drift read 3.44 million rows for 0.44 million deliveries on 0.09 GB of tables.
Evidence: the decile edges and the counts per bin were each computed twice within the result's plan, and two more passes over all filings only counted them.
Fix: edges and counts are staged, a few rows per column and period, and the number of filings per period is the sum of one column's counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 602 -> 541 s, shuffle 0.88 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 2.71 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 1993 -> 1540 s, shuffle 5.27 -> 5.32 GB, spill 0.00 -> 0.00 GB, read 26.95 -> 16.27 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 117 -> 135 MB; with hot keys, at 1 GB of input CPU 604 -> 486 s, shuffle 0.74 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.44 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from creditlens.operators.quantiles import long_quantiles, melt
 from creditlens.plans.common import CURRENT_FILINGS_CTE, staged_current
 from creditlens.schema import MEASURE_COLUMNS
+from creditlens.session import cut_lineage
 
 LAST_BASE_YEAR = 2009
 NEW_YEARS = [2010, 2011]
@@ -25,20 +26,23 @@ def stability(rows: DataFrame, columns: list[str], period: str, base: str, other
     below 0.0001 counts as that.  The index is null if a period has no rows or the base no values.
     """
     probs = [i / PARTS for i in range(1, PARTS)]
-    edges = (long_quantiles(rows.where(F.col(period) == base), columns, probs).groupBy("column")
-             .agg(F.transform(F.sort_array(F.collect_list(F.struct("prob", "value"))), lambda x: x["value"]).alias("edges")))
+    edges = cut_lineage(
+        long_quantiles(rows.where(F.col(period) == base), columns, probs).groupBy("column")
+        .agg(F.transform(F.sort_array(F.collect_list(F.struct("prob", "value"))), lambda x: x["value"]).alias("edges")))
     above = reduce(add, ((F.col("value") > F.col("edges")[i]).cast("int") for i in range(PARTS - 1)))
     values = melt(rows, columns, [period]).join(F.broadcast(edges), "column", "left")  # a row per column
-    counts = values.groupBy("column", period, F.when(F.col("value").isNotNull(), above).otherwise(PARTS).alias("bin")).count()
+    # A few rows per column and period, from which all shares follow.
+    counts = cut_lineage(values.groupBy(
+        "column", period, F.when(F.col("value").isNotNull(), above).otherwise(PARTS).alias("bin")).count())
 
     spark = rows.sparkSession
     wanted = spark.createDataFrame([(c, p, i) for c in columns for p in others for i in range(PARTS + 1)],
                                    f"column string, {period} string, bin int")
-    sizes = rows.groupBy(period).agg(F.count("*").alias("rows"))
+    sizes = counts.where(F.col("column") == columns[0]).groupBy(period).agg(F.sum("count").alias("rows"))
     known = counts.where(F.col(period) == base).select("column", "bin", F.col("count").alias("base_count"))
     bins = (wanted.join(counts, ["column", period, "bin"], "left").join(known, ["column", "bin"], "left")
             .join(sizes, period, "left").join(edges.select("column", F.lit(True).alias("known")), "column", "left")
-            .crossJoin(F.broadcast(rows.where(F.col(period) == base).agg(F.count("*").alias("base_rows")))))
+            .crossJoin(F.broadcast(sizes.where(F.col(period) == base).agg(F.sum("rows").alias("base_rows")))))
     a, b = (F.greatest(F.coalesce(F.try_divide(n, total), F.lit(0.0)), F.lit(LEAST_SHARE))
             for n, total in (("count", "rows"), ("base_count", "base_rows")))
     missing = F.sum(F.when(F.col("bin") == PARTS, F.coalesce("count", F.lit(0))))

@@ -91,6 +91,21 @@ def test_drift(spark):
     assert stability(scaled, ["a"], "period", "base", ["moved"]).first().psi == pytest.approx(got["a", "moved"].psi)
 
 
+def test_drift_without_a_base_or_values(spark):
+    rows = spark.createDataFrame([("new", 1.0, None), ("new", None, None), (None, 2.0, 1.0)], "period string, a double, b double")
+    got = {r.column: tuple(r)[2:] for r in stability(rows, ["a", "b"], "period", "base", ["new"]).collect()}
+    assert got == {"a": (2, 0.5, None), "b": (2, 1.0, None)}
+
+
+def test_drift_follows_from_counts_read_once(spark, scratch_dir):
+    source = f"{scratch_dir}/drift-rows"
+    spark.range(400).selectExpr("IF(id < 200, 'base', 'new') AS period", "CAST(id % 100 AS double) AS a").write.parquet(source)
+    rows = spark.read.parquet(source)
+    found = stability(rows, ["a"], "period", "base", ["new"])
+    assert not set(rows.inputFiles()) & set(found.inputFiles())
+    assert found.first()[2:] == (200, 0.0, 0.0)
+
+
 def test_season_scores_survive_restarts(spark, scratch_dir):
     root, work = data_root("odd"), tempfile.mkdtemp(dir=scratch_dir)
     deliveries = Tables(spark, root).ratio_filings
